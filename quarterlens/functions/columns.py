@@ -22,7 +22,7 @@ def parse_period(text: Column | str) -> Column:
     """Year-month-day text to a date; NULL unless the whole text is a real date."""
     text = _c(text)
     return F.when(text.rlike(PERIOD_TEXT_PATTERN),
-                  F.try_to_date(text, F.lit("yyyy-M-d")))
+                  F.try_to_date(text, "yyyy-M-d"))
 
 
 def growth(new: Column | str, old: Column | str) -> Column:
@@ -47,7 +47,7 @@ def all_present(cols: list[str]) -> Column:
 
 def json_type(v: Column, path: str) -> Column:
     """Type name of the JSON value at ``path`` in a VARIANT (e.g. STRING, BIGINT, OBJECT<...>)."""
-    return F.schema_of_variant(F.variant_get(v, path))
+    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
 def json_string(v: Column, path: str) -> Column:

@@ -11,8 +11,11 @@ value cut-off below double precision.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ from quarterlens.functions.columns import all_present
 from quarterlens.operators.features import (ANALYSIS_COLUMNS, FEATURE_COLUMNS, KEY, LABEL,
                                             MODEL_FEATURES, TIME, by_symbol)
 
+# Ship the per-group solver to Python workers by value, so executors need
+# only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Singular values below this fraction of the largest count as zero.
 RCOND = 1e-12
 MIN_ROWS = 10

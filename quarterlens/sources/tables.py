@@ -21,7 +21,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,7 +44,7 @@ def open_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     opened = {}
     for name, schema in schemas.STORED_TABLES.items():
         path = table_path(root, name)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
         opened[name] = spark.read.schema(schema).parquet(path)
     return opened
