@@ -23,12 +23,14 @@ ID_BLOCK_PREFIX = 2
 def batch_facts(rows: DataFrame) -> DataFrame:
     """One fact row per (symbol, period): the earliest response's whole row.
 
-    The minimum of a struct led by (fetched_at, response_id) is a partial
+    Ties on fetched_at go to the smaller response_id; within one response, of
+    two period texts naming the same date the first in text order wins. The
+    minimum of a struct led by (fetched_at, response_id) is a partial
     aggregate, so a symbol refreshed thousands of times collapses map-side to
     one candidate per period before the shuffle; exact copies of a response
     collapse the same way.
     """
-    first = F.min(F.struct("fetched_at", "response_id", "period_type", *MEASURES))
+    first = F.min(F.struct("fetched_at", "response_id", "period_text", "period_type", *MEASURES))
     merged = rows.groupBy("symbol", "period").agg(first.alias("r"))
     return merged.select(F.col("r.response_id").alias("response_id"), "symbol", "period",
                          F.col("r.period_type").alias("period_type"),

@@ -68,11 +68,6 @@ def watchlist_symbols(watchlists: DataFrame, list_name: str) -> DataFrame:
 
 # --- JSON documents ----------------------------------------------------------------------
 
-def with_document(responses: DataFrame) -> DataFrame:
-    """Add ``doc``: the body parsed to VARIANT, NULL when the body is NULL or not JSON."""
-    return responses.withColumn("doc", F.try_parse_json("body"))
-
-
 def _object_with(doc: Column, path: str, key: str) -> Column:
     """Struct holding ``key`` of the JSON object at ``path``: NULL if not an object,
     a NULL field if the key is absent, a VARIANT (possibly JSON null) if present."""
@@ -157,34 +152,41 @@ def metric_names(usable: DataFrame) -> DataFrame:
     return names.where(F.col("metric").isNotNull()).distinct()
 
 
-def _point(el: Column, pos: Column) -> Column:
-    return F.struct(pos.cast("int").alias("pos"),
-                    json_string(el, "$.period").alias("period_text"),
-                    json_number(el, "$.v").alias("value"))
+RESPONSE_KEYS = ["response_id", "fetched_at", "symbol"]
+POINT = "struct<period: variant, v: variant>"
 
 
-def points(lst: Column) -> Column:
-    """A VARIANT list to array<struct<pos, period_text, value>>, keeping list positions.
+def list_points(sections: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """One row per element of the quarterly lists (all, or just ``metrics``) of each response.
 
-    period_text is the point's period when it is a JSON string; value is v
-    when it is a JSON number; each is NULL otherwise. NULL when not a list.
+    Columns: response_id, fetched_at, symbol, metric, pos (0-based list
+    position), period_text (the element's period when it is a JSON string),
+    value (v when it is a JSON number). Elements without a string period are
+    dropped after numbering, so positions still count them. Each list is
+    exploded once into rows; only the response keys travel with the elements,
+    and every field is read by code-generated projections, not lambdas.
+    Copies of a response give copies of its rows.
     """
-    return F.transform(as_list(lst), lambda el, i: _point(el, i))
+    q = F.col("quarterly")
+    if metrics is not None:
+        wanted = F.array(*[F.lit(m) for m in metrics])
+        q = F.map_filter(q, lambda k, _: F.array_contains(wanted, k))
+    per_list = sections.select(*RESPONSE_KEYS, F.explode_outer(q).alias("metric", "lst"))
+    elements = per_list.select(*RESPONSE_KEYS, "metric",
+                               F.posexplode_outer(as_list(F.col("lst"))).alias("pos", "el"))
+    typed = elements.select(*RESPONSE_KEYS, "metric", "pos",
+                            F.try_variant_get("el", "$", POINT).alias("pt"))
+    out = typed.select(*RESPONSE_KEYS, "metric", F.col("pos").cast("int").alias("pos"),
+                       json_string(F.col("pt.period"), "$").alias("period_text"),
+                       json_number(F.col("pt.v"), "$").alias("value"))
+    return out.where(F.col("period_text").isNotNull())
 
 
 def metric_points(usable: DataFrame) -> DataFrame:
-    """One row per listed point of every quarterly metric list, with its 0-based position.
-
-    Points without a string period are dropped, but their positions still count.
-    """
-    per_metric = usable.select("response_id", "symbol", "fetched_at",
-                               F.explode_outer("quarterly").alias("metric", "lst"))
-    pts = per_metric.select("response_id", "symbol", "fetched_at", "metric",
-                            F.explode_outer(points(F.col("lst"))).alias("p"))
-    return (pts.where(F.col("p.period_text").isNotNull())
-            .select("response_id", "symbol", "fetched_at", "metric", "p.pos",
-                    "p.period_text", "p.value")
-            .distinct())
+    """One row per listed point of every quarterly metric list of each distinct response."""
+    pts = list_points(usable)
+    return pts.select("response_id", "symbol", "fetched_at", "metric", "pos", "period_text",
+                      "value").distinct()
 
 
 def duplicate_period_points(pts: DataFrame) -> DataFrame:
@@ -199,21 +201,14 @@ def duplicate_period_points(pts: DataFrame) -> DataFrame:
                     "first_value"))
 
 
-def spine_texts(quarterly: Column) -> Column:
-    """Distinct period texts of the quarterly eps list (in list order); only eps defines rows."""
-    eps = points(F.try_element_at(quarterly, F.lit(SPINE_METRIC)))
-    texts = F.transform(eps, lambda p: p["period_text"])
-    return F.array_distinct(F.filter(texts, lambda t: t.isNotNull()))
-
-
 def period_spine(usable: DataFrame) -> DataFrame:
-    """One row per usable response and distinct eps period text, with the text read as a date."""
-    s = usable.select("response_id", "symbol",
-                      F.explode_outer(spine_texts(F.col("quarterly"))).alias("period_text"))
-    return (s.where(F.col("period_text").isNotNull())
-            .select("response_id", "symbol", "period_text",
-                    parse_period("period_text").alias("period"))
-            .distinct())
+    """One row per usable response and distinct eps period text, with the text read as a date.
+
+    Only the eps list defines periods; an eps point with a null value counts.
+    """
+    texts = list_points(usable, [SPINE_METRIC]).select("response_id", "symbol", "period_text")
+    return texts.distinct().select("response_id", "symbol", "period_text",
+                                   parse_period("period_text").alias("period"))
 
 
 def unparseable_periods(spine: DataFrame) -> DataFrame:
@@ -221,60 +216,49 @@ def unparseable_periods(spine: DataFrame) -> DataFrame:
     return spine.where(F.col("period").isNull()).select("response_id", "symbol", "period_text")
 
 
-def _first_value(pts: Column, text: Column) -> Column:
-    """v of the first point (list order) whose period text equals ``text``; a null v still wins."""
-    return F.get(F.filter(pts, lambda p: p["period_text"] == text), 0)["value"]
-
-
-def _strict_period(text: Column) -> Column:
+def strict_period(text: Column | str) -> Column:
+    """The text read as a date; a text that is not a real date fails the job."""
+    text = F.col(text) if isinstance(text, str) else text
     return F.coalesce(parse_period(text),
                       F.raise_error(F.concat(F.lit("eps period is not a date: "), text)))
 
 
-def dated_spine(quarterly: Column) -> Column:
-    """Spine texts in text order with their dates, keeping the first text of each date.
-
-    A fold over the sorted texts, so the sorted array is evaluated once. A
-    text that is not a date fails the job: one bad period stops a fact load.
-    """
-    texts = F.array_sort(spine_texts(quarterly))
-    init = F.array().cast("array<struct<period_text:string,period:date>>")
-
-    def step(acc: Column, text: Column) -> Column:
-        day = _strict_period(text)
-        seen = F.exists(acc, lambda u: u["period"] == day)
-        entry = F.struct(text.alias("period_text"), day.alias("period"))
-        return F.when(seen, acc).otherwise(F.array_append(acc, entry))
-
-    return F.aggregate(texts, init, step)
+def _first_listed(metric: str) -> Column:
+    """Value of the first listed point of ``metric`` (smallest position); a null value still wins."""
+    hit = F.col("metric") == metric
+    return F.min_by(F.when(hit, F.col("value")), F.when(hit, F.col("pos")))
 
 
 def payload_fact_rows(usable: DataFrame) -> DataFrame:
-    """Pivot each usable metric response into fact rows, one per eps period.
-
-    The pivot runs inside each response, so it needs no shuffle. The four
-    metric lists are decoded once per response, below the explode of the
-    spine; each spine row then looks up the first point of each list with the
-    same period text. Copies of a response give copies of its rows; callers
-    deduplicate per key.
+    """Pivot each usable metric response into rows, one per eps period text.
+
+    The four fact metrics are flattened to points and pivoted by one
+    aggregate keyed by (response, period text): a text is a row only if the
+    eps list has it, and each metric's value is that of its first point with
+    the same text (``min_by`` on list position keeps a null first match).
+    Keys are nearly unique, so a heavily refreshed symbol spreads over all
+    tasks. Every spine text is read as a date, and one that is not a date
+    fails the job. Two texts of one date both remain here; ``payload_facts``
+    and ``keys.batch_facts`` keep the first in text order.
     """
-    q = F.col("quarterly")
-    lists = {col: f"_{col}" for col in METRIC_COLUMNS.values()}
-    decoded = [points(F.try_element_at(q, F.lit(name))).alias(lists[col])
-               for name, col in METRIC_COLUMNS.items()]
-    staged = usable.select("response_id", "fetched_at", "symbol",
-                           dated_spine(q).alias("_spine"), *decoded)
-    rows = staged.select("response_id", "fetched_at", "symbol", *lists.values(),
-                         F.explode_outer("_spine").alias("s")).where(F.col("s").isNotNull())
-    values = [_first_value(F.col(lists[c]), F.col("s.period_text")).alias(c)
-              for c in METRIC_COLUMNS.values()]
-    return rows.select("response_id", "fetched_at", "symbol", F.col("s.period").alias("period"),
-                       F.lit("quarterly").alias("period_type"), *values)
+    pts = list_points(usable, list(METRIC_COLUMNS))
+    per_text = pts.groupBy(*RESPONSE_KEYS, "period_text").agg(
+        F.max(F.col("metric") == SPINE_METRIC).alias("on_spine"),
+        *[_first_listed(name).alias(col) for name, col in METRIC_COLUMNS.items()])
+    return per_text.where("on_spine").select(
+        *RESPONSE_KEYS, "period_text", strict_period("period_text").alias("period"),
+        F.lit("quarterly").alias("period_type"), *METRIC_COLUMNS.values())
 
 
 def payload_facts(usable: DataFrame) -> DataFrame:
-    """Payload fact rows, one per response and period (copies of a response give equal rows)."""
-    return payload_fact_rows(usable).distinct()
+    """One fact row per response and period; of two texts naming one date the first in text order wins."""
+    first = F.min(F.struct("period_text", "fetched_at", "symbol", "period_type",
+                           *METRIC_COLUMNS.values()))
+    rows = payload_fact_rows(usable).groupBy("response_id", "period").agg(first.alias("r"))
+    return rows.select("response_id", F.col("r.fetched_at").alias("fetched_at"),
+                       F.col("r.symbol").alias("symbol"), "period",
+                       F.col("r.period_type").alias("period_type"),
+                       *[F.col(f"r.{c}").alias(c) for c in METRIC_COLUMNS.values()])
 
 
 # --- Quarantine --------------------------------------------------------------------------

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators import keys
 from quarterlens.operators import payloads as pl
-from quarterlens.sources.tables import read_table
+from quarterlens.sources.tables import read_responses, read_table
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "responses")
+    return read_responses(spark, tables_dir)
 
 
 def response_triage(spark: SparkSession, tables_dir: str) -> DataFrame:

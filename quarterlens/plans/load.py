@@ -34,27 +34,29 @@ class LoadPlan:
 def batch_summary(batch: DataFrame) -> DataFrame:
     """Per symbol in the batch: has a valid profile, has a usable metric body, eps dates found.
 
-    One pass over the bodies: each response row yields its flags and eps
-    dates, exploded and reduced twice (per symbol and date, then per symbol)
-    with partial aggregation, so a heavily refreshed symbol never gathers in
-    one task.
+    Profiles and metric bodies are read in separate branches (each body is
+    parsed once); eps points are reduced per (symbol, date) and then per
+    symbol with partial aggregation, so a heavily refreshed symbol never
+    gathers in one task.
     """
-    doc = F.try_parse_json("body")
-    ok = F.col("status") == 200
-    valid_profile = ok & (F.col("endpoint") == pl.PROFILE) & pl.has_key(doc, "name")
-    quarterly = F.when(ok & (F.col("endpoint") == pl.METRIC), pl.quarterly_section(doc))
-    rows = batch.select("symbol", valid_profile.alias("valid_profile"),
-                        quarterly.alias("quarterly"))
-    rows = rows.select("symbol", "valid_profile",
-                       F.col("quarterly").isNotNull().alias("usable_metric"),
-                       F.explode_outer(pl.spine_texts(F.col("quarterly"))).alias("text"))
-    per_date = rows.groupBy("symbol", parse_period("text").alias("period")).agg(
-        F.max("valid_profile").alias("valid_profile"),
-        F.max("usable_metric").alias("usable_metric"))
-    return per_date.groupBy("symbol").agg(
-        F.max("valid_profile").alias("valid_profile"),
-        F.max("usable_metric").alias("usable_metric"),
-        F.count("period").cast("bigint").alias("n_periods"))
+    symbols = batch.select("symbol").distinct()
+    profiles = batch.where((F.col("endpoint") == pl.PROFILE) & (F.col("status") == 200))
+    valid = (profiles.select("symbol", pl.has_key(F.try_parse_json("body"), "name").alias("v"))
+             .groupBy("symbol").agg(F.max("v").alias("valid_profile")))
+    sections = pl.metric_sections(batch)
+    usable = (sections.select("symbol", F.col("quarterly").isNotNull().alias("u"))
+              .groupBy("symbol").agg(F.max("u").alias("usable_metric")))
+    eps = pl.list_points(sections, [pl.SPINE_METRIC])
+    dates = (eps.select("symbol", parse_period("period_text").alias("period"))
+             .where(F.col("period").isNotNull()).distinct()
+             .groupBy("symbol").agg(F.count(F.lit(1)).alias("n_periods")))
+    joined = symbols.join(valid, "symbol", "left").join(usable, "symbol", "left") \
+        .join(dates, "symbol", "left")
+    return joined.select(
+        "symbol",
+        F.coalesce("valid_profile", F.lit(False)).alias("valid_profile"),
+        F.coalesce("usable_metric", F.lit(False)).alias("usable_metric"),
+        F.coalesce("n_periods", F.lit(0)).cast("bigint").alias("n_periods"))
 
 
 def load_report(summary: DataFrame, stored_companies: DataFrame, new_facts: DataFrame) -> DataFrame:

@@ -85,3 +85,22 @@ def workspace(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh, uniquely named folder path under the workspace (not yet created)."""
     return f"{workspace(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least the default parallelism when its files give fewer splits.
+
+    A small table stored as one Parquet row group is read by a single task;
+    JSON decoding downstream is CPU-bound, so such input is dealt round-robin
+    to every core first. Large inputs already have many splits and pass
+    through unchanged (no shuffle).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The landed responses under ``root``, with the declared schema, spread for decoding."""
+    return spread(read_table(spark, root, "responses"))
