@@ -61,7 +61,8 @@ def assign_ids(new: DataFrame, base_id: int) -> DataFrame:
     prefix (prefix order agrees with symbol order), a running sum over the
     few block totals, a running sum over symbols within each block, and
     finally a row number within each symbol. No step orders all rows in one
-    task.
+    task. ``new`` is read twice (for the counts and for the rows), so pass a
+    materialised table rather than a long lazy plan.
     """
     counts = (new.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("block", F.substring("symbol", 1, ID_BLOCK_PREFIX)))
@@ -80,8 +81,12 @@ def assign_ids(new: DataFrame, base_id: int) -> DataFrame:
         "id", (F.lit(base_id) + F.col("offset") + rank).cast("bigint")).drop("offset")
 
 
+def numbered(fresh: DataFrame, base_id: int) -> DataFrame:
+    """New fact rows with ids, in the stored column order."""
+    return assign_ids(fresh, base_id).select("id", "symbol", "period", "period_type", *MEASURES)
+
+
 def new_facts(batch: DataFrame, stored: DataFrame, base_id: int | None = None) -> DataFrame:
-    """Batch facts not yet stored, numbered after the largest stored id."""
+    """Batch facts not yet stored, numbered after the largest stored id (lazy form)."""
     base = max_id(stored) if base_id is None else base_id
-    fresh = unstored_facts(batch, stored)
-    return assign_ids(fresh, base).select("id", "symbol", "period", "period_type", *MEASURES)
+    return numbered(unstored_facts(batch, stored), base)

@@ -92,19 +92,68 @@ def as_list(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def metric_sections(responses: DataFrame) -> DataFrame:
-    """Status-200 metric responses with ``quarterly``: the map of metric name to VARIANT list.
-
-    ``quarterly`` is NULL unless the body is a JSON object with an object at
-    series.quarterly (a usable response). Consumers keep usable rows by
-    filtering on what they generate from the map, never on the map itself: a
-    filter on ``quarterly`` would be pushed below this projection and parse
-    every body a second time. Copies are not removed here; callers make their
-    own results unique per key.
+def decode_batch(responses: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """Parse every body once and keep only what later steps read.
+
+    One row per landed row: the response keys; for status-200 profiles the
+    parsed / valid flags and typed attributes; for status-200 metric
+    responses ``quarterly``, the map of metric name to VARIANT list (only the
+    named ``metrics`` when given; NULL unless the body is an object with an
+    object at series.quarterly); and for every status-200 body the
+    quarantine ``reason`` (NULL when it can feed a load). The parse is its own
+    projection, referenced many times, so Catalyst keeps it to one
+    evaluation per row.
     """
-    m = responses.where((F.col("endpoint") == METRIC) & (F.col("status") == 200))
-    return m.select("response_id", "symbol", "fetched_at",
-                    quarterly_section(F.try_parse_json("body")).alias("quarterly"))
+    parsed = responses.select("response_id", "symbol", "endpoint", "status", "fetched_at",
+                              F.try_parse_json("body").alias("doc"))
+    doc = F.col("doc")
+    ok = F.col("status") == 200
+    is_profile = ok & (F.col("endpoint") == PROFILE)
+    is_metric = ok & (F.col("endpoint") == METRIC)
+    quarterly = quarterly_section(doc)
+    if metrics is not None:
+        wanted = F.array(*[F.lit(m) for m in metrics])
+        quarterly = F.map_filter(quarterly, lambda k, _: F.array_contains(wanted, k))
+    reason = (F.when(~is_object(doc), "not_json")
+              .when(is_profile & ~has_key(doc, "name"), "no_name")
+              .when(is_metric & ~is_object(doc, "$.series"), "no_series")
+              .when(is_metric & ~is_object(doc, "$.series.quarterly"), "no_quarterly")
+              .when(is_metric & F.try_variant_get(doc, "$.series.quarterly.eps",
+                                                  "array<variant>").isNull(), "no_eps"))
+    return parsed.select(
+        "response_id", "symbol", "endpoint", "status", "fetched_at",
+        F.when(is_profile, is_object(doc)).alias("parsed"),
+        F.when(is_profile, has_key(doc, "name")).alias("valid"),
+        F.when(is_profile, json_string(doc, "$.name")).alias("name"),
+        F.when(is_profile, json_string(doc, "$.industry")).alias("industry"),
+        F.when(is_profile, json_number(doc, "$.marketCapitalization")).alias("market_cap"),
+        F.when(is_metric, quarterly).alias("quarterly"),
+        F.when(ok, reason).alias("reason"),
+    )
+
+
+def profiles_of(decoded: DataFrame) -> DataFrame:
+    """The status-200 profile rows of a decoded batch (copies not removed)."""
+    return decoded.where((F.col("endpoint") == PROFILE) & (F.col("status") == 200)).select(
+        "response_id", "symbol", "fetched_at", "parsed", "valid", "name", "industry",
+        "market_cap")
+
+
+def sections_of(decoded: DataFrame) -> DataFrame:
+    """The status-200 metric rows of a decoded batch with their ``quarterly`` map.
+
+    ``quarterly`` is NULL unless the response is usable. Consumers keep
+    usable rows by filtering on what they generate from the map, never on the
+    map itself: such a filter would be pushed below the decoding projection
+    and parse every body a second time. Copies are not removed here.
+    """
+    return decoded.where((F.col("endpoint") == METRIC) & (F.col("status") == 200)).select(
+        "response_id", "fetched_at", "symbol", "quarterly")
+
+
+def metric_sections(responses: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """Status-200 metric responses with ``quarterly`` (see ``sections_of``)."""
+    return sections_of(decode_batch(responses, metrics))
 
 
 # --- Profiles ----------------------------------------------------------------------------
@@ -115,18 +164,7 @@ def decode_profiles(responses: DataFrame) -> DataFrame:
     valid means the body is a JSON object holding the key ``name``, whatever
     its value: ``{}`` is not valid and ``{"name": null}`` is.
     """
-    p = responses.where((F.col("endpoint") == PROFILE) & (F.col("status") == 200))
-    doc = F.try_parse_json("body")
-    p = p.select("response_id", "symbol", "fetched_at", doc.alias("doc"))
-    out = p.select(
-        "response_id", "symbol", "fetched_at",
-        is_object(F.col("doc")).alias("parsed"),
-        has_key(F.col("doc"), "name").alias("valid"),
-        json_string(F.col("doc"), "$.name").alias("name"),
-        json_string(F.col("doc"), "$.industry").alias("industry"),
-        json_number(F.col("doc"), "$.marketCapitalization").alias("market_cap"),
-    )
-    return out.distinct()
+    return profiles_of(decode_batch(responses)).distinct()
 
 
 def company_rows(profiles: DataFrame) -> DataFrame:
@@ -263,19 +301,12 @@ def payload_facts(usable: DataFrame) -> DataFrame:
 
 # --- Quarantine --------------------------------------------------------------------------
 
+def quarantine_of(decoded: DataFrame) -> DataFrame:
+    """Decoded rows with a quarantine reason, one per distinct response."""
+    return (decoded.where(F.col("reason").isNotNull())
+            .select("response_id", "symbol", "endpoint", "fetched_at", "reason").distinct())
+
+
 def quarantine(responses: DataFrame) -> DataFrame:
     """Status-200 responses that cannot feed a load, with the first reason that applies."""
-    ok = responses.where(F.col("status") == 200)
-    d = ok.select("response_id", "symbol", "endpoint", "fetched_at",
-                  F.try_parse_json("body").alias("doc"))
-    doc = F.col("doc")
-    is_profile, is_metric = F.col("endpoint") == PROFILE, F.col("endpoint") == METRIC
-    reason = (F.when(~is_object(doc), "not_json")
-              .when(is_profile & ~has_key(doc, "name"), "no_name")
-              .when(is_metric & ~is_object(doc, "$.series"), "no_series")
-              .when(is_metric & ~is_object(doc, "$.series.quarterly"), "no_quarterly")
-              .when(is_metric & F.try_variant_get(doc, "$.series.quarterly.eps",
-                                                  "array<variant>").isNull(), "no_eps"))
-    return (d.select("response_id", "symbol", "endpoint", "fetched_at", reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .distinct())
+    return quarantine_of(decode_batch(responses))

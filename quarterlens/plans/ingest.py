@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators import keys
 from quarterlens.operators import payloads as pl
-from quarterlens.sources.tables import read_responses, read_table
+from quarterlens.sources.tables import materialize, new_folder, read_responses, read_table
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,9 +91,15 @@ def batch_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch facts whose natural key is not stored yet, numbered after the stored ids."""
+    """Batch facts whose natural key is not stored yet, numbered after the stored ids.
+
+    The unnumbered rows are written once to a scratch table, since numbering
+    reads them twice.
+    """
+    stored = read_table(spark, tables_dir, "financial_metrics")
     batch = keys.batch_facts(pl.payload_fact_rows(usable_metrics(spark, tables_dir)))
-    return keys.new_facts(batch, read_table(spark, tables_dir, "financial_metrics"))
+    fresh = materialize(keys.unstored_facts(batch, stored), new_folder(spark, "new-facts"), "rows")
+    return keys.numbered(fresh, keys.max_id(stored))
 
 
 def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

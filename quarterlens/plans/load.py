@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from quarterlens.functions.columns import parse_period
 from quarterlens.operators import keys
 from quarterlens.operators import payloads as pl
-from quarterlens.sources.tables import append, open_tables, path_exists, read_table, table_path
+from quarterlens.sources.schemas import METRIC_COLUMNS
+from quarterlens.sources.tables import (append, materialize, new_folder, open_tables, path_exists,
+                                       read_table, remove_folder, table_path)
 
 QUARANTINE = "quarantine"
 
@@ -31,31 +33,22 @@ class LoadPlan:
     quarantine: DataFrame
 
 
-def batch_summary(batch: DataFrame) -> DataFrame:
-    """Per symbol in the batch: has a valid profile, has a usable metric body, eps dates found.
+def batch_summary(decoded: DataFrame) -> DataFrame:
+    """Per symbol in a decoded batch: has a valid profile, has a usable metric body, eps dates.
 
-    Profiles and metric bodies are read in separate branches (each body is
-    parsed once); eps points are reduced per (symbol, date) and then per
-    symbol with partial aggregation, so a heavily refreshed symbol never
-    gathers in one task.
+    Flags reduce per symbol and eps dates per (symbol, date) then per symbol,
+    all with partial aggregation, so a heavily refreshed symbol never gathers
+    in one task.
     """
-    symbols = batch.select("symbol").distinct()
-    profiles = batch.where((F.col("endpoint") == pl.PROFILE) & (F.col("status") == 200))
-    valid = (profiles.select("symbol", pl.has_key(F.try_parse_json("body"), "name").alias("v"))
-             .groupBy("symbol").agg(F.max("v").alias("valid_profile")))
-    sections = pl.metric_sections(batch)
-    usable = (sections.select("symbol", F.col("quarterly").isNotNull().alias("u"))
-              .groupBy("symbol").agg(F.max("u").alias("usable_metric")))
-    eps = pl.list_points(sections, [pl.SPINE_METRIC])
+    flags = decoded.groupBy("symbol").agg(
+        F.max(F.coalesce("valid", F.lit(False))).alias("valid_profile"),
+        F.max(F.col("quarterly").isNotNull()).alias("usable_metric"))
+    eps = pl.list_points(pl.sections_of(decoded), [pl.SPINE_METRIC])
     dates = (eps.select("symbol", parse_period("period_text").alias("period"))
              .where(F.col("period").isNotNull()).distinct()
              .groupBy("symbol").agg(F.count(F.lit(1)).alias("n_periods")))
-    joined = symbols.join(valid, "symbol", "left").join(usable, "symbol", "left") \
-        .join(dates, "symbol", "left")
-    return joined.select(
-        "symbol",
-        F.coalesce("valid_profile", F.lit(False)).alias("valid_profile"),
-        F.coalesce("usable_metric", F.lit(False)).alias("usable_metric"),
+    return flags.join(dates, "symbol", "left").select(
+        "symbol", "valid_profile", "usable_metric",
         F.coalesce("n_periods", F.lit(0)).cast("bigint").alias("n_periods"))
 
 
@@ -73,30 +66,47 @@ def load_report(summary: DataFrame, stored_companies: DataFrame, new_facts: Data
 
 def plan_load(batch: DataFrame, companies: DataFrame, facts: DataFrame,
               base_id: int | None = None) -> LoadPlan:
-    """Everything a load would write and report, as lazy DataFrames."""
-    profiles = pl.decode_profiles(batch)
+    """Everything a load would write and report, as lazy DataFrames over the raw batch."""
+    return _plan(pl.decode_batch(batch, list(METRIC_COLUMNS)), companies, facts, base_id)
+
+
+def _plan(decoded: DataFrame, companies: DataFrame, facts: DataFrame,
+          base_id: int | None = None) -> LoadPlan:
+    profiles = pl.profiles_of(decoded)
     new_companies = keys.unstored_companies(pl.company_rows(profiles), companies)
-    merged = keys.batch_facts(pl.payload_fact_rows(pl.metric_sections(batch)))
+    merged = keys.batch_facts(pl.payload_fact_rows(pl.sections_of(decoded)))
     new_facts = keys.new_facts(merged, facts, base_id)
-    report = load_report(batch_summary(batch), companies, new_facts)
-    return LoadPlan(new_companies, new_facts, report, pl.quarantine(batch))
+    report = load_report(batch_summary(decoded), companies, new_facts)
+    return LoadPlan(new_companies, new_facts, report, pl.quarantine_of(decoded))
 
 
 def load(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
     """Load ``batch`` into the tables under ``store_root`` and return the per-symbol report.
 
-    New companies and facts are materialised first (an eps period that is not
-    a date fails the job here, before any write), then the report, then the
-    appends. Quarantined responses are kept apart in their own table.
+    The batch is decoded once and written to a scratch table (the only pass
+    over raw bodies). New facts are materialised next (an eps period that is
+    not a date fails the job here, before any write to the store), then new
+    companies and the report; only then are the stored tables appended.
+    Quarantined responses are kept apart in their own table. Scratch tables
+    live in a fresh folder under the shared checkpoint folder; all but the
+    report are removed once the appends are done.
     """
     tables = open_tables(spark, store_root)
-    plan = plan_load(batch, tables["companies"], tables["financial_metrics"])
-    new_facts = plan.new_facts.checkpoint()
-    new_companies = plan.new_companies.checkpoint()
-    report = load_report(batch_summary(batch), tables["companies"], new_facts).checkpoint()
+    run = new_folder(spark, "load")
+    decoded = materialize(pl.decode_batch(batch, list(METRIC_COLUMNS)), run, "decoded")
+    stored = tables["financial_metrics"]
+    plan = _plan(decoded, tables["companies"], stored)
+    merged = keys.batch_facts(pl.payload_fact_rows(pl.sections_of(decoded)))
+    fresh = materialize(keys.unstored_facts(merged, stored), run, "unstored")
+    new_facts = materialize(keys.numbered(fresh, keys.max_id(stored)), run, "new_facts")
+    new_companies = materialize(plan.new_companies, run, "new_companies")
+    report_dir = new_folder(spark, "load-report")
+    report = materialize(load_report(batch_summary(decoded), tables["companies"], new_facts),
+                         report_dir, "report")
     _keep_quarantine(spark, plan.quarantine, store_root)
     append(new_companies, store_root, "companies")
     append(new_facts, store_root, "financial_metrics")
+    remove_folder(spark, run)
     return report
 
 

@@ -104,3 +104,22 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
     """The landed responses under ``root``, with the declared schema, spread for decoding."""
     return spread(read_table(spark, root, "responses"))
+
+
+def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``folder`` and return the scan of what was written.
+
+    This cuts the lineage (a lost executor recomputes from these files, not
+    from the raw input) and fixes the rows, so later writes elsewhere cannot
+    change them. Unlike ``Dataset.checkpoint``, the plan runs only once.
+    """
+    path = f"{folder}/{name}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder this run created (never a path that came from outside)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
