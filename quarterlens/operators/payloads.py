@@ -167,19 +167,26 @@ def decode_profiles(responses: DataFrame) -> DataFrame:
     return profiles_of(decode_batch(responses)).distinct()
 
 
-def company_rows(profiles: DataFrame) -> DataFrame:
-    """Each symbol's earliest valid profile (ties to the smaller id) as a company row.
+def earliest_profiles(profiles: DataFrame) -> DataFrame:
+    """Each symbol's earliest valid profile (ties to the smaller id), keeping when it was fetched.
 
     The earliest row is the minimum of a struct led by (fetched_at,
     response_id): a partial aggregate, so a symbol fetched thousands of times
-    reduces map-side. ``sector`` and ``industry`` both take the profile's
-    industry value.
+    reduces map-side.
     """
     first = F.min(F.struct("fetched_at", "response_id", "name", "industry", "market_cap"))
     rows = profiles.where(F.col("valid")).groupBy("symbol").agg(first.alias("p"))
-    return rows.select("symbol", F.col("p.name").alias("name"),
-                       F.col("p.industry").alias("sector"), F.col("p.industry").alias("industry"),
-                       F.col("p.market_cap").alias("market_cap"))
+    return rows.select("symbol", "p.fetched_at", "p.response_id", "p.name", "p.industry",
+                       "p.market_cap")
+
+
+def company_rows(profiles: DataFrame) -> DataFrame:
+    """Each symbol's earliest valid profile as a company row.
+
+    ``sector`` and ``industry`` both take the profile's industry value.
+    """
+    return earliest_profiles(profiles).select(
+        "symbol", "name", F.col("industry").alias("sector"), "industry", "market_cap")
 
 
 # --- Metric series -----------------------------------------------------------------------
