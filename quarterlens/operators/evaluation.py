@@ -26,18 +26,19 @@ def scorecard(forecasts: DataFrame) -> DataFrame:
     return out.withColumn("beats_baseline", beats)
 
 
-def unmasked_scorecard(forecasts: DataFrame, fits: DataFrame) -> DataFrame:
+def unmasked_scorecard(predictions: DataFrame) -> DataFrame:
     """The notebook's variant: unmasked MAPE of model and baseline, with train and test counts."""
-    agg = forecasts.groupBy(KEY).agg(
+    actual = F.col("current_eps") * (1 + F.col("target_eps_growth"))
+    predicted = F.col("current_eps") * (1 + F.col("pred_growth"))
+    return predictions.groupBy(KEY).agg(
+        F.max("n_train").cast("bigint").alias("n_train"),
         F.count(F.lit(1)).cast("bigint").alias("n_test"),
-        mape("actual_eps", "pred_eps", mask_zero=False).alias("mape_lr"),
-        mape("actual_eps", "naive_eps", mask_zero=False).alias("mape_naive"),
+        mape(actual, predicted, mask_zero=False).alias("mape_lr"),
+        mape(actual, "current_eps", mask_zero=False).alias("mape_naive"),
     )
-    return (agg.join(fits.select(KEY, "n_train"), KEY, "inner")
-            .select(KEY, "n_train", "n_test", "mape_lr", "mape_naive"))
 
 
-def verdict_summary(features: DataFrame, forecasts: DataFrame, scores: DataFrame) -> DataFrame:
+def verdict_summary(symbols: DataFrame, forecasts: DataFrame, scores: DataFrame) -> DataFrame:
     """One row over all symbols: how many were modelled, how many beat the baseline, pooled RMSE.
 
     Per-symbol partial sums are joined to the symbol list (a keyed left join),
@@ -46,7 +47,7 @@ def verdict_summary(features: DataFrame, forecasts: DataFrame, scores: DataFrame
     sse = forecasts.groupBy(KEY).agg(
         F.sum(squared_error("actual_eps", "pred_eps")).alias("sse_lr"),
         F.sum(squared_error("actual_eps", "naive_eps")).alias("sse_naive"))
-    per_symbol = (features.select(KEY).distinct()
+    per_symbol = (symbols.select(KEY).distinct()
                   .join(scores.select(KEY, "n_test", "beats_baseline"), KEY, "left")
                   .join(sse, KEY, "left"))
     n_rows = F.sum("n_test")

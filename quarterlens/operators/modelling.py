@@ -67,19 +67,46 @@ def time_split(clean: DataFrame, min_rows: int = MIN_ROWS,
                     F.col("row_number").cast("int")))
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(TIME)
-    x = pdf[MODEL_FEATURES].to_numpy(dtype=float)
-    y = pdf[LABEL].to_numpy(dtype=float)
+def _fit(train: pd.DataFrame) -> tuple[np.ndarray, float, int]:
+    """Minimum-norm least squares on centred features: (slopes, intercept, rank)."""
+    x = train[MODEL_FEATURES].to_numpy(dtype=float)
+    y = train[LABEL].to_numpy(dtype=float)
     x_mean = x.mean(axis=0)
     y_mean = y.mean()
     coef, _, rank, _ = np.linalg.lstsq(x - x_mean, y - y_mean, rcond=RCOND)
-    row = {"symbol": pdf[KEY].iloc[0], "n_train": len(pdf),
-           "intercept": float(y_mean - coef @ x_mean), "rank": int(rank)}
+    return coef, float(y_mean - coef @ x_mean), int(rank)
+
+
+def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
+    train = pdf.sort_values(TIME)
+    coef, intercept, rank = _fit(train)
+    row = {"symbol": train[KEY].iloc[0], "n_train": len(train), "intercept": intercept,
+           "rank": rank}
     row.update({name: float(v) for name, v in zip(COEF_COLUMNS, coef)})
     return pd.DataFrame([row])
 
 
+PREDICTION_SCHEMA = ("symbol string, period date, current_eps double, target_eps_growth double, "
+                     "pred_growth double, n_train bigint")
+
+
+def _fit_and_predict(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(TIME)
+    train = pdf[pdf["split"] == "train"]
+    test = pdf[pdf["split"] == "test"]
+    if train.empty or test.empty:
+        return pd.DataFrame(columns=PREDICTION_COLUMNS)
+    coef, intercept, _ = _fit(train)
+    pred = intercept + test[MODEL_FEATURES].to_numpy(dtype=float) @ coef
+    return pd.DataFrame({"symbol": test[KEY].to_numpy(), "period": test[TIME].to_numpy(),
+                         "current_eps": test["current_eps"].to_numpy(dtype=float),
+                         LABEL: test[LABEL].to_numpy(dtype=float), "pred_growth": pred,
+                         "n_train": len(train)})
+
+
+PREDICTION_COLUMNS = [c.split()[0] for c in PREDICTION_SCHEMA.split(", ")]
+
+
 def fit_ols(split: DataFrame) -> DataFrame:
     """One least-squares fit per symbol on its train rows: intercept, four slopes, rank.
 
@@ -95,14 +122,16 @@ def rank_report(fits: DataFrame, n_features: int = len(MODEL_FEATURES)) -> DataF
     return fits.select(KEY, "n_train", "rank", (F.col("rank") < n_features).alias("deficient"))
 
 
-def predict(split: DataFrame, fits: DataFrame) -> DataFrame:
-    """Score each test row with its symbol's fixed model (fitted once, never refitted)."""
-    test = split.where(F.col("split") == "test")
-    pred = F.col("intercept")
-    for feature, coef in zip(MODEL_FEATURES, COEF_COLUMNS):
-        pred = pred + F.col(coef) * F.col(feature)
-    return (test.join(fits, KEY, "inner")
-            .select(KEY, TIME, "current_eps", LABEL, pred.alias("pred_growth")))
+def predict(split: DataFrame) -> DataFrame:
+    """Score each test row with its symbol's model, fitted once on the train rows only.
+
+    Fit and prediction happen in the same per-symbol group, so the test rows
+    need no join back to a coefficient table, and the group reuses the
+    feature windows' partitioning by symbol (no extra exchange). The slopes
+    are the same as ``fit_ols``. Adds ``n_train``.
+    """
+    rows = split.select(KEY, TIME, "current_eps", LABEL, *MODEL_FEATURES, "split")
+    return rows.groupBy(KEY).applyInPandas(_fit_and_predict, PREDICTION_SCHEMA)
 
 
 def to_level(base: str, growth_col) -> F.Column:

@@ -17,6 +17,7 @@ from quarterlens.operators import features as fx
 from quarterlens.operators import modelling as md
 from quarterlens.plans.features import COMPLETE_ROWS_SQL, FEATURES_SQL
 from quarterlens.plans.features import features as read_features
+from quarterlens.sources.tables import read_table
 
 
 @dataclass
@@ -32,7 +33,7 @@ def evaluate(features: DataFrame, min_rows: int = md.MIN_ROWS) -> Evaluation:
     """Complete rows -> gate -> chronological split -> one fit per symbol -> scores."""
     split = md.time_split(fx.complete_rows(features), min_rows=min_rows)
     fits = md.fit_ols(split)
-    predictions = md.predict(split, fits)
+    predictions = md.predict(split)
     forecasts = md.forecast(predictions)
     return Evaluation(split, fits, predictions, forecasts, ev.scorecard(forecasts))
 
@@ -67,7 +68,9 @@ def rank_deficient_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each test row scored with its symbol's fitted model."""
-    return evaluate(read_features(spark, tables_dir)).predictions
+    predictions = evaluate(read_features(spark, tables_dir)).predictions
+    return predictions.select("symbol", "period", "current_eps", "target_eps_growth",
+                              "pred_growth")
 
 
 def naive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,14 +96,14 @@ def forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def notebook_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmasked MAPE of model and baseline per symbol, with no minimum-history gate."""
     result = evaluate(read_features(spark, tables_dir), min_rows=2)
-    return ev.unmasked_scorecard(result.forecasts, result.fits)
+    return ev.unmasked_scorecard(result.predictions)
 
 
 def verdict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: symbols, modelled symbols, wins over the baseline, pooled RMSE."""
-    feats = read_features(spark, tables_dir)
-    result = evaluate(feats)
-    return ev.verdict_summary(feats, result.forecasts, result.scores)
+    result = evaluate(read_features(spark, tables_dir))
+    symbols = fx.quarterly_only(read_table(spark, tables_dir, "financial_metrics")).select("symbol")
+    return ev.verdict_summary(symbols, result.forecasts, result.scores)
 
 
 # --- The same results in SQL (DuckDB dialect), where SQL can state them ------------------

@@ -59,9 +59,9 @@ def test_exact_fit_and_scores(spark):
     want = [0.5, -0.25, 0.1, -0.02]
     got = [getattr(fits, c) for c in md.COEF_COLUMNS]
     assert got == pytest.approx(want, abs=1e-9)
-    forecasts = md.forecast(md.predict(split, md.fit_ols(split))).orderBy("period").toPandas()
+    forecasts = md.forecast(md.predict(split)).orderBy("period").toPandas()
     assert list(forecasts.actual_eps) == pytest.approx([1.9513, 2.232, 2.4171], abs=1e-9)
-    score = ev.scorecard(md.forecast(md.predict(split, md.fit_ols(split)))).first()
+    score = ev.scorecard(md.forecast(md.predict(split))).first()
     assert score.rmse_lr == pytest.approx(0, abs=1e-9)
     assert score.rmse_naive == pytest.approx(0.228771, abs=1e-6)
     assert score.mape_naive == pytest.approx(8.714103, abs=1e-6)
@@ -178,3 +178,16 @@ def test_matches_sql(spark, data_root, tables, query, sql, keys):
             got[c] = got[c].astype("int64")
             want[c] = want[c].astype("int64")
     assert_same_rows(got, want, keys)
+
+
+def test_predictions_use_the_fitted_coefficients(spark, sf001):
+    split = pm.time_split(spark, sf001)
+    fits = md.fit_ols(split).toPandas().set_index("symbol")
+    preds = md.predict(split).toPandas()
+    test = split.where("split = 'test'").toPandas()
+    both = preds.merge(test, on=["symbol", "period"])
+    expected = [fits.loc[r.symbol, "intercept"] + sum(
+        fits.loc[r.symbol, f"coef_{c}"] * getattr(r, c) for c in md.MODEL_FEATURES)
+        for r in both.itertuples()]
+    assert list(both.pred_growth) == pytest.approx(expected, rel=1e-9, abs=1e-12)
+    assert (both.n_train == [fits.loc[s, "n_train"] for s in both.symbol]).all()
