@@ -100,12 +100,15 @@ def decode_batch(responses: DataFrame, metrics: list[str] | None = None) -> Data
     responses ``quarterly``, the map of metric name to VARIANT list (only the
     named ``metrics`` when given; NULL unless the body is an object with an
     object at series.quarterly); and for every status-200 body the
-    quarantine ``reason`` (NULL when it can feed a load). The parse is its own
-    projection, referenced many times, so Catalyst keeps it to one
-    evaluation per row.
+    quarantine ``reason`` (NULL when it can feed a load).
+
+    The parse runs inside a one-element ``explode_outer``: a generator is an
+    operator Catalyst does not push filters through, so a later filter on a
+    decoded field (``reason``, ``valid``) stays above the parse instead of
+    being rewritten into a second parse below it.
     """
     parsed = responses.select("response_id", "symbol", "endpoint", "status", "fetched_at",
-                              F.try_parse_json("body").alias("doc"))
+                              F.explode_outer(F.array(F.try_parse_json("body"))).alias("doc"))
     doc = F.col("doc")
     ok = F.col("status") == 200
     is_profile = ok & (F.col("endpoint") == PROFILE)

@@ -33,7 +33,7 @@ def test_symbol_filter_reaches_the_scan(spark, sf001):
 
 def test_each_body_is_parsed_once(spark, sf001):
     for query in (pi.batch_facts, pi.payload_facts, pi.metric_points, pi.period_spine,
-                  pi.decoded_profiles, pi.metric_names):
+                  pi.decoded_profiles, pi.metric_names, pi.payload_quarantine, pi.company_rows):
         plan = _plan(query(spark, sf001))
         assert plan.count("parseJson") == 1, query.__name__
         assert not any(node in plan for node in PYTHON_NODES), query.__name__
