@@ -14,7 +14,8 @@ from quarterlens.operators import payloads as pl
 from quarterlens.sources import schemas
 from quarterlens.sources.tables import read_table
 from tests import brute_force as bf
-from tests.conftest import assert_same_rows
+from quarterlens.plans import ingest as pi
+from tests.conftest import assert_same_rows, duck
 
 T0 = dt.datetime(2025, 1, 6, 12, 0, 0)
 
@@ -186,3 +187,36 @@ def test_retry_queue_and_watchlist(spark, landed):
     from quarterlens.plans.ingest import watchlist_responses
     got_ids = sorted(x.response_id for x in watchlist_responses(spark, d).collect())
     assert got_ids == sorted(dedup[dedup.symbol.isin(core)].response_id)
+
+
+SQL_CASES = [
+    (pi.response_triage, pi.RESPONSE_TRIAGE_SQL, ["response_id"]),
+    (pi.retry_queue, pi.RETRY_QUEUE_SQL, ["symbol", "endpoint"]),
+    (pi.watchlist_responses, pi.WATCHLIST_RESPONSES_SQL, ["response_id"]),
+    (pi.decoded_profiles, pi.DECODED_PROFILES_SQL, ["response_id"]),
+    (pi.company_rows, pi.COMPANY_ROWS_SQL, ["symbol"]),
+    (pi.new_companies, pi.NEW_COMPANIES_SQL, ["symbol"]),
+    (pi.payload_quarantine, pi.PAYLOAD_QUARANTINE_SQL, ["response_id"]),
+    (pi.metric_names, pi.METRIC_NAMES_SQL, ["symbol", "metric"]),
+    (pi.metric_points, pi.METRIC_POINTS_SQL, ["response_id", "metric", "pos"]),
+    (pi.period_spine, pi.PERIOD_SPINE_SQL, ["response_id", "period_text"]),
+    (pi.unparseable_periods, pi.UNPARSEABLE_PERIODS_SQL, ["response_id", "period_text"]),
+    (pi.duplicate_period_points, pi.DUPLICATE_PERIOD_POINTS_SQL,
+     ["response_id", "metric", "period_text"]),
+    (pi.payload_facts, pi.PAYLOAD_FACTS_SQL, ["response_id", "period"]),
+    (pi.batch_facts, pi.BATCH_FACTS_SQL, ["symbol", "period"]),
+    (pi.new_facts, pi.NEW_FACTS_SQL, ["symbol", "period"]),
+]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql,keys", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_sql(spark, data_root, tables, query, sql, keys):
+    d = f"{data_root}/{tables}"
+    got = query(spark, d).toPandas()
+    want = duck(d, sql)
+    for c in got.columns:
+        if c in want and str(got[c].dtype).startswith(("int", "Int")):
+            got[c] = got[c].astype("int64")
+            want[c] = want[c].astype("int64")
+    assert_same_rows(got, want, keys)
