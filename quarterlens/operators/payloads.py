@@ -293,9 +293,15 @@ def payload_fact_rows(usable: DataFrame) -> DataFrame:
     per_text = pts.groupBy(*RESPONSE_KEYS, "period_text").agg(
         F.max(F.col("metric") == SPINE_METRIC).alias("on_spine"),
         *[_first_listed(name).alias(col) for name, col in METRIC_COLUMNS.items()])
-    return per_text.where("on_spine").select(
-        *RESPONSE_KEYS, "period_text", strict_period("period_text").alias("period"),
-        F.lit("quarterly").alias("period_type"), *METRIC_COLUMNS.values())
+    # The date check is guarded by on_spine inside the expression itself:
+    # Catalyst may push predicates on ``period`` (such as a join's inferred
+    # NOT NULL) below the on_spine filter, and a text of another metric must
+    # never fail the job.
+    period = F.when(F.col("on_spine"), strict_period("period_text"))
+    rows = per_text.select(*RESPONSE_KEYS, "period_text", period.alias("period"),
+                           F.lit("quarterly").alias("period_type"), *METRIC_COLUMNS.values(),
+                           "on_spine")
+    return rows.where("on_spine").drop("on_spine")
 
 
 def payload_facts(usable: DataFrame) -> DataFrame:

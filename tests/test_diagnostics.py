@@ -55,3 +55,19 @@ def test_gap_estimates(spark):
     got = [(r.period_after.isoformat(), r.gap_days, r.missing_quarters)
            for r in dg.gaps(stored).orderBy("period_after").collect()]
     assert got == [("2020-12-31", 184, 1), ("2021-12-31", 365, 3)]
+
+
+def test_bad_dates_outside_eps_never_fail_a_join(spark):
+    t0 = dt.datetime(2025, 1, 6)
+    # Made-up payload for the test: an impossible date only in another metric.
+    body = {"series": {"quarterly": {
+        "eps": [{"period": "2023-03-31", "v": 2.0}],
+        "salesPerShare": [{"period": "2025-02-30", "v": 1.0}, {"period": "2023-03-31", "v": 3.0}]}}}
+    responses = spark.createDataFrame([(1, "AAA", "metric", 200, json.dumps(body), t0)],
+                                      schemas.RESPONSES)
+    stored = spark.createDataFrame(
+        [(1, "AAA", dt.date(2023, 3, 31), "quarterly", 3.0, 1.0, None, None)],
+        schemas.FINANCIAL_METRICS)
+    latest = dg.latest_payload_facts(pl.metric_sections(responses))
+    rows = dg.restatements(stored, latest).collect()
+    assert [(r.metric, r.stored_value, r.latest_value) for r in rows] == [("eps", 1.0, 2.0)]
