@@ -3,9 +3,10 @@
 Bodies are parsed once into Spark's VARIANT type (``try_parse_json``) and
 probed with typed ``try_variant_get`` casts, so "is a JSON object", "has the
 key", "is a string" and "is a number" are decided by JSON type, all inside the
-JVM. Every step here is row-local (projections and generators): no shuffle
-happens until a result has to be made unique per key, and then only the narrow
-decoded rows move, never the raw bodies.
+JVM. Decoding is row-local (projections and generators); the pivot and the
+removal of redelivered copies are aggregates over narrow decoded rows, so raw
+bodies never cross a shuffle (except when a single-split input is first spread
+over the cores, see ``sources.tables.spread``).
 """
 
 from __future__ import annotations

@@ -191,3 +191,20 @@ def test_predictions_use_the_fitted_coefficients(spark, sf001):
         for r in both.itertuples()]
     assert list(both.pred_growth) == pytest.approx(expected, rel=1e-9, abs=1e-12)
     assert (both.n_train == [fits.loc[s, "n_train"] for s in both.symbol]).all()
+
+
+def test_full_rank_fit_matches_mllib(spark, sf001):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    fits = pm.rank_deficient_fits(spark, sf001).where("NOT deficient").orderBy("symbol")
+    symbol = fits.first().symbol
+    train = pm.time_split(spark, sf001).where(
+        (F.col("symbol") == symbol) & (F.col("split") == "train"))
+    data = VectorAssembler(inputCols=md.MODEL_FEATURES, outputCol="x").transform(train)
+    model = LinearRegression(featuresCol="x", labelCol="target_eps_growth", regParam=0.0,
+                             standardization=False, fitIntercept=True, solver="normal").fit(data)
+    ours = pm.ols_coefficients(spark, sf001).where(F.col("symbol") == symbol).first()
+    assert ours.intercept == pytest.approx(model.intercept, rel=1e-6, abs=1e-9)
+    assert [getattr(ours, c) for c in md.COEF_COLUMNS] == pytest.approx(
+        list(model.coefficients), rel=1e-6, abs=1e-9)
