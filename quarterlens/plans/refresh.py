@@ -28,9 +28,8 @@ def feature_table_path(store_root: str) -> str:
 
 def read_feature_table(spark: SparkSession, store_root: str) -> DataFrame:
     """The current feature table: per (symbol, period), the row of its latest version."""
-    path = feature_table_path(store_root)
-    rows = vs.read_versions(spark, path)
-    return vs.latest_by_key(rows, FEATURE_KEY).select(*fx.FEATURE_COLUMNS)
+    rows = vs.read_current(spark, feature_table_path(store_root), FEATURE_KEY)
+    return rows.select(*fx.FEATURE_COLUMNS)
 
 
 def build_feature_table(spark: SparkSession, store_root: str) -> None:
@@ -58,6 +57,7 @@ def merge_features(spark: SparkSession, store_root: str, symbols: DataFrame) ->
     current = read_feature_table(spark, store_root).join(affected, "symbol", "left_semi")
     version = vs.next_version(spark, path)
     vs.write_version(changed_rows(recomputed, current), path, version)
+    vs.maybe_snapshot(spark, path, version, FEATURE_KEY)
     return version
 
 

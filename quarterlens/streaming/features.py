@@ -22,17 +22,21 @@ from quarterlens.sources.tables import table_path
 
 FACTS_SEEN = "facts_seen"
 STREAMED_FEATURES = "features_streamed"
+# A stored fact row is identified by its natural key; a redelivered row replaces itself.
+SEEN_KEY = ["symbol", "period", "period_type"]
 
 
 def write_feature_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
     spark = batch.sparkSession
     seen_path = table_path(store_root, FACTS_SEEN)
+    features_path = table_path(store_root, STREAMED_FEATURES)
     vs.write_version(batch.select(*FINANCIAL_METRICS.fieldNames()), seen_path, batch_id)
-    seen = vs.read_versions(spark, seen_path).drop(vs.VERSION).distinct()
+    vs.maybe_snapshot(spark, seen_path, batch_id, SEEN_KEY)
+    seen = vs.read_current(spark, seen_path, SEEN_KEY, before=batch_id + 1).drop(vs.VERSION)
     touched = batch.select("symbol").distinct()
     history = seen.join(touched, "symbol", "left_semi")
-    vs.write_version(fx.feature_table(history), table_path(store_root, STREAMED_FEATURES),
-                     batch_id)
+    vs.write_version(fx.feature_table(history), features_path, batch_id)
+    vs.maybe_snapshot(spark, features_path, batch_id, group="symbol")
 
 
 def start_feature_refresh(facts: DataFrame, store_root: str, checkpoint: str,
@@ -47,5 +51,5 @@ def start_feature_refresh(facts: DataFrame, store_root: str, checkpoint: str,
 
 def streamed_features(spark: SparkSession, store_root: str) -> DataFrame:
     """The current feature table: each symbol's rows from the latest version that touched it."""
-    log = vs.read_versions(spark, table_path(store_root, STREAMED_FEATURES))
-    return vs.latest_by_group(log, "symbol").select(*fx.FEATURE_COLUMNS)
+    rows = vs.read_current(spark, table_path(store_root, STREAMED_FEATURES), group="symbol")
+    return rows.select(*fx.FEATURE_COLUMNS)

@@ -31,24 +31,23 @@ from quarterlens.sources.tables import (materialize, new_folder, read_table, rem
 STREAMED_FACTS = "financial_metrics_streamed"
 STREAMED_COMPANIES = "companies_streamed"
 ORDER = ["fetched_at", "response_id"]
+FACT_KEY = ["symbol", "period"]
+COMPANY_KEY = ["symbol"]
 
 
 def _improvements(candidates: DataFrame, earlier: DataFrame | None, key: list[str]) -> DataFrame:
-    """Candidates for new keys, or from a response fetched before the one already added."""
+    """Candidates for new keys, or from a response fetched before the one already added.
+
+    ``earlier`` holds the current row per key (the earliest response so far).
+    """
     if earlier is None:
         return candidates
-    best = earlier.groupBy(*key).agg(F.min(F.struct(*ORDER)).alias("_best"))
+    best = earlier.select(*key, F.struct(*ORDER).alias("_best"))
     joined = candidates.join(best, key, "left")
     better = F.col("_best").isNull() | (F.struct(*ORDER) < F.col("_best"))
     return joined.where(better).drop("_best")
 
 
-def _earlier_versions(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not any(v < batch_id for v in vs.versions(spark, path)):
-        return None
-    return vs.read_versions(spark, path).where(F.col(vs.VERSION) < batch_id)
-
-
 def write_fact_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
     """One micro-batch of the fact stream: add or improve fact rows, numbered above all ids."""
     spark = batch.sparkSession
@@ -61,9 +60,9 @@ def write_fact_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
     candidates = best.select("symbol", "period", "r.fetched_at", "r.response_id",
                              "r.period_type", *[f"r.{m}" for m in MEASURES])
     candidates = keys.unstored_facts(candidates, stored)
-    earlier = _earlier_versions(spark, path, batch_id)
+    earlier = vs.read_current(spark, path, FACT_KEY, before=batch_id)
     scratch = new_folder(spark, "fact-stream")
-    fresh = materialize(_improvements(candidates, earlier, ["symbol", "period"]), scratch, "rows")
+    fresh = materialize(_improvements(candidates, earlier, FACT_KEY), scratch, "rows")
     base = keys.max_id(stored)
     if earlier is not None:
         base = max(base, keys.max_id(earlier))
@@ -71,6 +70,7 @@ def write_fact_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
     vs.write_version(numbered.select("id", "symbol", "period", "period_type", *MEASURES,
                                      *ORDER), path, batch_id)
     remove_folder(spark, scratch)
+    vs.maybe_snapshot(spark, path, batch_id, FACT_KEY)
 
 
 def write_company_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
@@ -80,10 +80,11 @@ def write_company_batch(batch: DataFrame, batch_id: int, store_root: str) -> Non
     stored = read_table(spark, store_root, "companies")
     earliest = pl.earliest_profiles(pl.profiles_of(pl.decode_batch(batch)))
     candidates = keys.unstored_companies(earliest, stored)
-    earlier = _earlier_versions(spark, path, batch_id)
-    rows = _improvements(candidates, earlier, ["symbol"])
+    earlier = vs.read_current(spark, path, COMPANY_KEY, before=batch_id)
+    rows = _improvements(candidates, earlier, COMPANY_KEY)
     vs.write_version(rows.select("symbol", "name", F.col("industry").alias("sector"), "industry",
                                  "market_cap", *ORDER), path, batch_id)
+    vs.maybe_snapshot(spark, path, batch_id, COMPANY_KEY)
 
 
 def start_fact_stream(responses: DataFrame, store_root: str, checkpoint: str,
@@ -109,13 +110,11 @@ def start_company_stream(responses: DataFrame, store_root: str, checkpoint: str,
 
 def streamed_facts(spark: SparkSession, store_root: str) -> DataFrame:
     """Fact rows the stream has added so far: per key, the earliest-fetched response's row."""
-    log = vs.read_versions(spark, table_path(store_root, STREAMED_FACTS))
-    return vs.latest_by_key(log, ["symbol", "period"]).select(
-        "id", "symbol", "period", "period_type", *MEASURES)
+    rows = vs.read_current(spark, table_path(store_root, STREAMED_FACTS), FACT_KEY)
+    return rows.select("id", "symbol", "period", "period_type", *MEASURES)
 
 
 def streamed_companies(spark: SparkSession, store_root: str) -> DataFrame:
     """Company rows the stream has added so far: per symbol, the earliest valid profile's row."""
-    log = vs.read_versions(spark, table_path(store_root, STREAMED_COMPANIES))
-    return vs.latest_by_key(log, ["symbol"]).select(
-        "symbol", "name", "sector", "industry", "market_cap")
+    rows = vs.read_current(spark, table_path(store_root, STREAMED_COMPANIES), COMPANY_KEY)
+    return rows.select("symbol", "name", "sector", "industry", "market_cap")
