@@ -39,7 +39,8 @@ def quarterly_only(facts: DataFrame) -> DataFrame:
 
 
 def trailing_mean_fill(c: str, lookback: int = 4) -> Column:
-    """The stored value, else the mean of non-NULL stored values of this row and ``lookback`` before it.
+    """The stored value, else the mean of the non-NULL stored values of this row and the
+    ``lookback`` rows before it.
 
     The frame counts rows, not dates, and reads raw values, so filled values
     are never reused and the fifth NULL in a run stays NULL.
@@ -77,7 +78,7 @@ def preprocess(facts: DataFrame, lookback: int = 4) -> DataFrame:
 
 
 def feature_table(facts: DataFrame, lookback: int = 4) -> DataFrame:
-    """The modelling feature table: label, yearly sales growth, quarterly momentum, filled ratios."""
+    """The modelling feature table: label, yearly growth, quarterly momentum, filled ratios."""
     pre = preprocess(facts, lookback)
     return pre.select(
         "symbol", "period",
@@ -108,7 +109,10 @@ def eps_qoq(facts: DataFrame) -> DataFrame:
 
 
 def register_views(facts: DataFrame, lookback: int = 4) -> DataFrame:
-    """Publish ``v_preprocessed_data`` and ``v_model_features`` for SQL users, replacing older ones."""
+    """Publish ``v_preprocessed_data`` and ``v_model_features`` for SQL users.
+
+    Older definitions of both views are replaced.
+    """
     preprocess(facts, lookback).createOrReplaceTempView("v_preprocessed_data")
     features = feature_table(facts, lookback)
     features.createOrReplaceTempView("v_model_features")

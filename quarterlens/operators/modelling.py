@@ -63,7 +63,8 @@ def time_split(clean: DataFrame, min_rows: int = MIN_ROWS,
     n_train = F.floor(F.col("_n") * train_fraction_num / train_fraction_den)
     return (staged.where(F.col("_n") >= min_rows)
             .select(*FEATURE_COLUMNS,
-                    F.when(F.col("row_number") <= n_train, "train").otherwise("test").alias("split"),
+                    F.when(F.col("row_number") <= n_train, "train")
+                    .otherwise("test").alias("split"),
                     F.col("row_number").cast("int")))
 
 

@@ -273,7 +273,7 @@ def strict_period(text: Column | str) -> Column:
 
 
 def _first_listed(metric: str) -> Column:
-    """Value of the first listed point of ``metric`` (smallest position); a null value still wins."""
+    """Value of the first listed point of ``metric`` (smallest position); a null still wins."""
     hit = F.col("metric") == metric
     return F.min_by(F.when(hit, F.col("value")), F.when(hit, F.col("pos")))
 
@@ -306,7 +306,10 @@ def payload_fact_rows(usable: DataFrame) -> DataFrame:
 
 
 def payload_facts(usable: DataFrame) -> DataFrame:
-    """One fact row per response and period; of two texts naming one date the first in text order wins."""
+    """One fact row per response and period.
+
+    Of two period texts naming one date, the first in text order wins.
+    """
     first = F.min(F.struct("period_text", "fetched_at", "symbol", "period_type",
                            *METRIC_COLUMNS.values()))
     rows = payload_fact_rows(usable).groupBy("response_id", "period").agg(first.alias("r"))

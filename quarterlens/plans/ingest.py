@@ -30,7 +30,8 @@ def retry_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watchlist_responses(spark: SparkSession, tables_dir: str, list_name: str = "core") -> DataFrame:
     """The distinct responses of symbols on one named watchlist (exact text)."""
     lists = read_table(spark, tables_dir, "watchlists")
-    batch = pl.restrict_symbols(responses(spark, tables_dir), pl.watchlist_symbols(lists, list_name))
+    listed = pl.watchlist_symbols(lists, list_name)
+    batch = pl.restrict_symbols(responses(spark, tables_dir), listed)
     return pl.distinct_responses(batch).select(
         "response_id", "symbol", "endpoint", "status", "body", "fetched_at")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,10 +96,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     to every core first. Large inputs already have many splits and pass
     through unchanged (no shuffle).
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return df  # a remote (Spark Connect) session plans splits on the server
+    return df.repartition(target) if splits < target else df
 
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
