@@ -49,6 +49,11 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return _numbers(spark, path, VERSION)
 
 
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every version's rows, with the ``version`` partition column (prunable by filters)."""
+    return spark.read.parquet(path)
+
+
 def next_version(spark: SparkSession, path: str) -> int:
     present = versions(spark, path)
     return present[-1] + 1 if present else 0

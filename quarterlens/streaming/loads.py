@@ -48,8 +48,14 @@ def _improvements(candidates: DataFrame, earlier: DataFrame | None, key: list[st
     return joined.where(better).drop("_best")
 
 
-def write_fact_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
-    """One micro-batch of the fact stream: add or improve fact rows, numbered above all ids."""
+def write_fact_batch(batch: DataFrame, batch_id: int, store_root: str,
+                     stored_max_id: int | None = None) -> None:
+    """One micro-batch of the fact stream: add or improve fact rows, numbered above all ids.
+
+    ``stored_max_id`` is the largest id stored before the stream started (read
+    here when not given); new ids also exceed every id earlier micro-batches
+    wrote, so they stay unique across batches and replays.
+    """
     spark = batch.sparkSession
     path = table_path(store_root, STREAMED_FACTS)
     stored = read_table(spark, store_root, "financial_metrics")
@@ -63,9 +69,10 @@ def write_fact_batch(batch: DataFrame, batch_id: int, store_root: str) -> None:
     earlier = vs.read_current(spark, path, FACT_KEY, before=batch_id)
     scratch = new_folder(spark, "fact-stream")
     fresh = materialize(_improvements(candidates, earlier, FACT_KEY), scratch, "rows")
-    base = keys.max_id(stored)
+    base = keys.max_id(stored) if stored_max_id is None else stored_max_id
     if earlier is not None:
-        base = max(base, keys.max_id(earlier))
+        written = vs.read_versions(spark, path).where(F.col(vs.VERSION) < batch_id)
+        base = max(base, keys.max_id(written.select("id")))
     numbered = keys.assign_ids(fresh, base)
     vs.write_version(numbered.select("id", "symbol", "period", "period_type", *MEASURES,
                                      *ORDER), path, batch_id)
@@ -90,8 +97,10 @@ def write_company_batch(batch: DataFrame, batch_id: int, store_root: str) -> Non
 def start_fact_stream(responses: DataFrame, store_root: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Start loading facts from a stream of landed responses into the store."""
+    stored_max_id = keys.max_id(read_table(responses.sparkSession, store_root,
+                                           "financial_metrics"))
     writer = (responses.writeStream
-              .foreachBatch(lambda df, i: write_fact_batch(df, i, store_root))
+              .foreachBatch(lambda df, i: write_fact_batch(df, i, store_root, stored_max_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
