@@ -4,6 +4,8 @@
 stored; a load keeps the stored row, so restatements are otherwise
 invisible. ``period_gaps`` lists the missing quarters between consecutive
 stored quarters, which is why some growth and momentum values are blank.
+``metric_coverage`` shows, for each symbol's latest usable fetch, how much of
+every quarterly series a load could use.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.operators import features as fx
 from quarterlens.operators import payloads as pl
-from quarterlens.plans.ingest import PAYLOAD_FACTS_SQL
+from quarterlens.plans.ingest import METRIC_POINTS_SQL, PAYLOAD_FACTS_SQL
 from quarterlens.sources.schemas import MEASURES
 from quarterlens.sources.tables import read_responses, read_table
 
@@ -66,6 +68,33 @@ def gaps(stored: DataFrame, max_gap_days: int = MAX_QUARTER_GAP) -> DataFrame:
                     F.greatest(missing, F.lit(1)).alias("missing_quarters")))
 
 
+def coverage(usable: DataFrame) -> DataFrame:
+    """Per symbol and metric of its latest usable fetch: points, numeric values, spine matches.
+
+    The latest fetch per symbol is the max of (fetched_at, response_id), a
+    partial aggregate; its distinct points (a redelivered copy counts once)
+    are counted per metric, and a point is on
+    the spine when its period text is one of the same response's eps texts
+    (a keyed join on response and text).
+    """
+    pts = pl.metric_points(usable)
+    latest = (pts.groupBy("symbol").agg(F.max(F.struct("fetched_at", "response_id")).alias("l"))
+              .select(F.col("l.response_id").alias("response_id")))
+    mine = pts.join(latest, "response_id", "left_semi")
+    spine = (mine.where(F.col("metric") == pl.SPINE_METRIC)
+             .select("response_id", "period_text", F.lit(True).alias("on_spine")).distinct())
+    marked = mine.join(spine, ["response_id", "period_text"], "left")
+    return marked.groupBy("symbol", "response_id", "metric").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_points"),
+        F.count("value").cast("bigint").alias("n_numeric"),
+        F.count("on_spine").cast("bigint").alias("n_on_spine"))
+
+
+def metric_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each quarterly series the latest usable fetch of every symbol carries."""
+    return coverage(pl.metric_sections(read_responses(spark, tables_dir)))
+
+
 def restated_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored quarterly values that the latest fetch of the batch states differently."""
     latest = latest_payload_facts(pl.metric_sections(read_responses(spark, tables_dir)))
@@ -108,3 +137,17 @@ FROM q WHERE period_after - period_before > {MAX_QUARTER_GAP}
 """
 
 
+
+METRIC_COVERAGE_SQL = f"""
+WITH p AS ({METRIC_POINTS_SQL}),
+latest AS (SELECT response_id FROM (
+             SELECT response_id, ROW_NUMBER() OVER (PARTITION BY symbol
+                                                    ORDER BY fetched_at DESC, response_id DESC) AS rn
+             FROM (SELECT DISTINCT symbol, fetched_at, response_id FROM p)) WHERE rn = 1),
+mine AS (SELECT * FROM p WHERE response_id IN (SELECT response_id FROM latest)),
+spine AS (SELECT DISTINCT response_id, period_text FROM mine WHERE metric = 'eps')
+SELECT m.symbol, m.response_id, m.metric, COUNT(*) AS n_points, COUNT(m.value) AS n_numeric,
+       COUNT(s.period_text) AS n_on_spine
+FROM mine m LEFT JOIN spine s ON s.response_id = m.response_id AND s.period_text = m.period_text
+GROUP BY m.symbol, m.response_id, m.metric
+"""

@@ -17,12 +17,14 @@ from tests.conftest import assert_same_rows, duck
 @pytest.mark.parametrize("query,sql,keys", [
     (dg.restated_values, dg.RESTATED_VALUES_SQL, ["symbol", "period", "metric"]),
     (dg.period_gaps, dg.PERIOD_GAPS_SQL, ["symbol", "period_after"]),
-], ids=["restated_values", "period_gaps"])
+    (dg.metric_coverage, dg.METRIC_COVERAGE_SQL, ["symbol", "metric"]),
+], ids=["restated_values", "period_gaps", "metric_coverage"])
 def test_matches_sql(spark, data_root, tables, query, sql, keys):
     d = f"{data_root}/{tables}"
     got = query(spark, d).toPandas()
     want = duck(d, sql)
-    for c in ("gap_days", "missing_quarters", "latest_response_id"):
+    for c in ("gap_days", "missing_quarters", "latest_response_id", "response_id", "n_points",
+              "n_numeric", "n_on_spine"):
         if c in got:
             got[c] = got[c].astype("int64")
             want[c] = want[c].astype("int64")
