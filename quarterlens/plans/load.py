@@ -85,8 +85,10 @@ def load(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
 
     The batch is decoded once and written to a scratch table (the only pass
     over raw bodies). New facts are materialised next (an eps period that is
-    not a date fails the job here, before any write to the store), then new
-    companies and the report; only then are the stored tables appended.
+    not a date fails the job here, before any write to the store), then the
+    report; only then are the stored tables appended. New companies are
+    appended straight from the decoded batch: the anti join reads the stored
+    companies as listed before the append commits.
     Quarantined responses are kept apart in their own table. Scratch tables
     live in a fresh folder under the shared checkpoint folder; all but the
     report are removed once the appends are done.
@@ -99,12 +101,11 @@ def load(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
     merged = keys.batch_facts(pl.payload_fact_rows(pl.sections_of(decoded)))
     fresh = materialize(keys.unstored_facts(merged, stored), run, "unstored")
     new_facts = materialize(keys.numbered(fresh, keys.max_id(stored)), run, "new_facts")
-    new_companies = materialize(plan.new_companies, run, "new_companies")
     report_dir = new_folder(spark, "load-report")
     report = materialize(load_report(batch_summary(decoded), tables["companies"], new_facts),
                          report_dir, "report")
     _keep_quarantine(spark, plan.quarantine, store_root)
-    append(new_companies, store_root, "companies")
+    append(plan.new_companies, store_root, "companies")
     append(new_facts, store_root, "financial_metrics")
     remove_folder(spark, run)
     return report
