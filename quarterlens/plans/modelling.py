@@ -133,3 +133,9 @@ SELECT symbol, period, current_eps, target_eps_growth, sales_growth_yoy, eps_mom
   CAST(rn AS INTEGER) AS row_number
 FROM n WHERE n >= 10
 """
+
+NAIVE_FORECAST_SQL = f"""
+SELECT symbol, period, current_eps, current_eps * (1 + target_eps_growth) AS actual_eps,
+       0.0 AS naive_growth, current_eps * (1 + 0.0) AS naive_eps
+FROM ({TIME_SPLIT_SQL}) WHERE split = 'test'
+"""

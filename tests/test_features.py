@@ -143,3 +143,17 @@ def test_views_are_published(spark, sf001):
     n = spark.sql("SELECT COUNT(*) AS n FROM v_model_features").first().n
     m = spark.sql("SELECT COUNT(*) AS n FROM v_preprocessed_data").first().n
     assert n == m > 0
+
+
+def test_company_history_matches_pandas(spark, data_root):
+    from quarterlens.plans import links
+    d = f"{data_root}/odd"
+    got = links.company_history(spark, d).toPandas()
+    companies = pd.read_parquet(f"{d}/companies.parquet")
+    facts = pd.read_parquet(f"{d}/financial_metrics.parquet")
+    assert sorted(got.symbol) == sorted(companies.symbol)
+    for row in got.itertuples():
+        mine = facts[facts.symbol == row.symbol].sort_values(["period", "period_type"])
+        assert [(h["period"], h["period_type"]) for h in row.history] == \
+            [(p.date() if hasattr(p, "date") else p, t) for p, t in zip(mine.period,
+                                                                        mine.period_type)]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from quarterlens.functions.errors import mape, rmse
 from quarterlens.operators import evaluation as ev
+from quarterlens.operators import features as fx
 from quarterlens.operators import modelling as md
+from quarterlens.plans import features as pf
 from quarterlens.plans import modelling as pm
 from quarterlens.sources import schemas
 from tests.conftest import assert_same_rows, duck
@@ -208,3 +210,55 @@ def test_full_rank_fit_matches_mllib(spark, sf001):
     assert ours.intercept == pytest.approx(model.intercept, rel=1e-6, abs=1e-9)
     assert [getattr(ours, c) for c in md.COEF_COLUMNS] == pytest.approx(
         list(model.coefficients), rel=1e-6, abs=1e-9)
+
+
+def test_naive_forecast_matches_sql(spark, sf001):
+    got = pm.naive_forecast(spark, sf001).toPandas()
+    assert_same_rows(got, duck(sf001, pm.NAIVE_FORECAST_SQL), ["symbol", "period"])
+
+
+def test_ranks_match_numpy(spark, sf001):
+    split = pm.time_split(spark, sf001).toPandas()
+    want = []
+    for symbol, g in split[split.split == "train"].groupby("symbol"):
+        x = g[md.MODEL_FEATURES].to_numpy(float)
+        x = x - x.mean(0)
+        sv = np.linalg.svd(x, compute_uv=False)
+        rank = int((sv > 1e-12 * sv.max()).sum()) if sv.max() > 0 else 0
+        want.append({"symbol": symbol, "n_train": len(g), "rank": rank, "deficient": rank < 4})
+    got = pm.rank_deficient_fits(spark, sf001).toPandas()
+    got["n_train"] = got["n_train"].astype("int64")
+    got["rank"] = got["rank"].astype("int64")
+    assert_same_rows(got, pd.DataFrame(want), ["symbol"])
+
+
+def test_notebook_mape_matches_pandas(spark, odd):
+    split = md.time_split(fx.complete_rows(pf.features(spark, odd)), min_rows=2)
+    preds = md.predict(split).toPandas()
+    rows = []
+    for symbol, g in preds.groupby("symbol"):
+        a = g.current_eps * (1 + g.target_eps_growth)
+        out = {"symbol": symbol, "n_train": int(g.n_train.iloc[0]), "n_test": len(g)}
+        for name, p in (("mape_lr", g.current_eps * (1 + g.pred_growth)),
+                        ("mape_naive", g.current_eps)):
+            with np.errstate(divide="ignore", invalid="ignore"):
+                terms = np.abs((a - p) / a)
+            kept = terms[~np.isnan(terms)]
+            out[name] = 100 * kept.mean() if len(kept) else np.nan
+        rows.append(out)
+    got = pm.notebook_evaluation(spark, odd).toPandas()
+    for c in ("n_train", "n_test"):
+        got[c] = got[c].astype("int64")
+    assert_same_rows(got, pd.DataFrame(rows), ["symbol"], rtol=1e-9)
+
+
+def test_forecast_levels_and_residuals(spark, sf001):
+    preds = pm.test_predictions(spark, sf001).toPandas()
+    comp = pm.forecast_comparison(spark, sf001).toPandas()
+    both = preds.merge(comp, on=["symbol", "period"])
+    assert len(both) == len(preds) == len(comp)
+    assert np.allclose(both.actual_eps, both.current_eps * (1 + both.target_eps_growth))
+    assert np.allclose(both.pred_eps, both.current_eps * (1 + both.pred_growth))
+    assert np.allclose(both.naive_eps, both.current_eps)
+    res = pm.residuals(spark, sf001).toPandas().merge(comp, on=["symbol", "period"])
+    assert np.allclose(res.residual, res.actual_eps - res.pred_eps)
