@@ -1,8 +1,8 @@
 """The load job: one batch of landed responses into the stored tables, insert-if-absent.
 
 ``plan_load`` states every result lazily; ``load`` materialises the new rows
-and the per-symbol report (``checkpoint`` into the shared checkpoint folder)
-*before* anything is written, then appends. Because the new rows are an anti
+and the per-symbol report (Parquet written under the shared checkpoint
+folder) *before* anything is written to the store, then appends. Because the new rows are an anti
 join against what is stored, a load is idempotent and restartable: a run that
 stopped after some appends, started again on the same batch, appends only
 what is missing, with ids above everything already stored.
