@@ -68,8 +68,3 @@ def json_number(v: Column, path: str) -> Column:
     """
     return F.when(_is_number_type(json_type(v, path)),
                   F.try_variant_get(v, path, "string").cast("double"))
-
-
-def earliest(*cols: str) -> Column:
-    """A struct whose minimum picks the earliest row: order by the first columns, whole row kept."""
-    return F.struct(*[F.col(c) for c in cols])
