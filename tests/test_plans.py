@@ -44,3 +44,9 @@ def test_evaluation_computes_features_once(spark, sf001):
     assert plan.count("FileScan parquet") == 1
     assert plan.count("FlatMapGroupsInPandas") == 1
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_preview_is_a_bounded_top_k(spark, sf001):
+    plan = _plan(pf.feature_preview(spark, sf001))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan
