@@ -88,20 +88,27 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
     return f"{workspace(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
+# Inputs read by fewer tasks than this are spread before decoding; above it the
+# scan's own splits already give enough parallel decoding to skip a shuffle.
+SPREAD_BELOW_SPLITS = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least the default parallelism when its files give fewer splits.
+    """Spread a scan that only a handful of tasks would read over every core.
 
     A small table stored as one Parquet row group is read by a single task;
     JSON decoding downstream is CPU-bound, so such input is dealt round-robin
-    to every core first. Large inputs already have many splits and pass
-    through unchanged (no shuffle).
+    to ``min_partitions`` (default: the default parallelism) tasks first.
+    Inputs with at least ``SPREAD_BELOW_SPLITS`` splits, or as many splits as
+    cores, pass through unchanged, so large inputs never pay a shuffle of raw
+    bodies for this.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except PySparkNotImplementedError:
         return df  # a remote (Spark Connect) session plans splits on the server
-    return df.repartition(target) if splits < target else df
+    return df.repartition(target) if splits < min(target, SPREAD_BELOW_SPLITS) else df
 
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
