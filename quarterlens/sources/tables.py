@@ -62,11 +62,21 @@ def describe_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
         rows, "table_name string, position int, column_name string, data_type string")
 
 
+# Rows are sorted by these columns inside each written file, so Parquet's
+# per-row-group min/max statistics let a symbol filter skip most of a table.
+SORT_KEYS = {"companies": ["symbol"], "financial_metrics": ["symbol", "period"]}
+
+
 def append(df: DataFrame, root: str, name: str) -> None:
-    """Append rows to a stored table as new part files; existing files are untouched."""
+    """Append rows to a stored table as new part files; existing files are untouched.
+
+    Each task sorts its own rows before writing (no shuffle), which keeps
+    every file clustered by symbol.
+    """
     schema = schemas.STORED_TABLES[name]
-    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-        .write.mode("append").parquet(table_path(root, name))
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows.sortWithinPartitions(*SORT_KEYS[name]).write.mode("append").parquet(
+        table_path(root, name))
 
 
 def workspace(spark: SparkSession) -> str:
