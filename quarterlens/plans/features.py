@@ -63,6 +63,25 @@ def symbol_history(spark: SparkSession, tables_dir: str, symbol: str = "ZQVTK")
     return fx.symbol_history(features(spark, tables_dir), symbol)
 
 
+# The modelling step's read of one symbol, for SQL users of the published view.
+SYMBOL_HISTORY_VIEW_SQL = """
+SELECT period, current_eps, target_eps_growth, sales_growth_yoy, eps_momentum_qoq, net_margin,
+       total_debt_to_equity
+FROM v_model_features
+WHERE symbol = :symbol
+ORDER BY period
+"""
+
+
+def symbol_history_from_view(spark: SparkSession, symbol: str) -> DataFrame:
+    """One symbol's analysis columns read through the published ``v_model_features`` view.
+
+    The symbol is a named SQL parameter, never spliced into the text; Catalyst
+    pushes it through the view's windows into the scan like the DataFrame form.
+    """
+    return spark.sql(SYMBOL_HISTORY_VIEW_SQL, args={"symbol": symbol})
+
+
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete feature rows with the label and the four model features named."""
     return fx.design_matrix(features(spark, tables_dir))

@@ -157,3 +157,13 @@ def test_company_history_matches_pandas(spark, data_root):
         assert [(h["period"], h["period_type"]) for h in row.history] == \
             [(p.date() if hasattr(p, "date") else p, t) for p, t in zip(mine.period,
                                                                         mine.period_type)]
+
+
+def test_symbol_history_through_the_view(spark, sf001):
+    pf.feature_views(spark, sf001)
+    got = pf.symbol_history_from_view(spark, "ZQVTK")
+    want = pf.symbol_history(spark, sf001)
+    assert_same_rows(got.toPandas(), want.toPandas(), ["period"], ordered=True)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(symbol,ZQVTK)" in plan
+    assert pf.symbol_history_from_view(spark, "NO-SUCH").count() == 0
