@@ -115,3 +115,26 @@ def test_resume_after_partial_write(spark, sf001, store):
     got = new_rows.drop("id").toPandas().sort_values(["symbol", "period"]).reset_index(drop=True)
     want = expected.sort_values(["symbol", "period"]).reset_index(drop=True)
     assert got.equals(want[got.columns])
+
+
+def test_two_time_ordered_batches_equal_one(spark, sf001):
+    from quarterlens.sources.tables import new_folder, read_responses
+    responses = read_responses(spark, sf001)
+    times = sorted(r.fetched_at for r in responses.select("fetched_at").collect())
+    middle = times[len(times) // 2]
+    stores = []
+    for batches in ([responses], [responses.where(F.col("fetched_at") < middle),
+                                  responses.where(F.col("fetched_at") >= middle)]):
+        store = new_folder(spark, "test-store")
+        for name in ("companies", "financial_metrics"):
+            read_table(spark, sf001, name).write.parquet(f"{store}/{name}.parquet")
+        for batch in batches:
+            load(spark, batch, store)
+        stores.append(store)
+    one, two = (read_table(spark, s, "financial_metrics").drop("id").toPandas()
+                .sort_values(["symbol", "period", "period_type"]).reset_index(drop=True)
+                for s in stores)
+    assert one.equals(two)
+    one, two = (read_table(spark, s, "companies").toPandas().sort_values("symbol")
+                .reset_index(drop=True) for s in stores)
+    assert one.equals(two)

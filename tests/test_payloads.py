@@ -220,3 +220,13 @@ def test_matches_sql(spark, data_root, tables, query, sql, keys):
             got[c] = got[c].astype("int64")
             want[c] = want[c].astype("int64")
     assert_same_rows(got, want, keys)
+
+
+def test_order_and_partitioning_do_not_matter(spark, sf001):
+    responses = read_table(spark, sf001, "responses")
+    shuffled = responses.repartition(5, F.rand(seed=7))
+    for build in (lambda r: keys.batch_facts(pl.payload_fact_rows(pl.metric_sections(r))),
+                  lambda r: pl.company_rows(pl.decode_profiles(r))):
+        a = build(responses).toPandas()
+        b = build(shuffled).toPandas()
+        assert_same_rows(b, a, [c for c in ("symbol", "period") if c in a.columns])
