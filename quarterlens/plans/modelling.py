@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterlens.operators import evaluation as ev
 from quarterlens.operators import features as fx
@@ -30,7 +29,13 @@ class Evaluation:
 
 
 def evaluate(features: DataFrame, min_rows: int = md.MIN_ROWS) -> Evaluation:
-    """Complete rows -> gate -> chronological split -> one fit per symbol -> scores."""
+    """Complete rows -> gate -> chronological split -> one fit per symbol -> scores.
+
+    ``fits`` is the coefficient table (one row per symbol). ``predictions``
+    fits and scores inside one per-symbol group with the same solver, so the
+    scorecards never join test rows back to coefficients; each DataFrame is
+    computed only when used.
+    """
     split = md.time_split(fx.complete_rows(features), min_rows=min_rows)
     fits = md.fit_ols(split)
     predictions = md.predict(split)
