@@ -230,3 +230,22 @@ def test_order_and_partitioning_do_not_matter(spark, sf001):
         a = build(responses).toPandas()
         b = build(shuffled).toPandas()
         assert_same_rows(b, a, [c for c in ("symbol", "period") if c in a.columns])
+
+
+def test_retry_queue_where_it_is_not_empty(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    got = pi.retry_queue(spark, d).toPandas()
+    want = duck(d, pi.RETRY_QUEUE_SQL)
+    assert len(want) > 0
+    got["attempts"] = got["attempts"].astype("int64")
+    want["attempts"] = want["attempts"].astype("int64")
+    assert_same_rows(got, want, ["symbol", "endpoint"])
+
+
+def test_retry_queue_ties_go_to_the_larger_id(spark):
+    t0 = dt.datetime(2025, 1, 6)
+    rows = [(1, "AAA", "metric", 429, None, t0), (2, "AAA", "metric", 200, "{}", t0),
+            (3, "BBB", "metric", 200, "{}", t0), (4, "BBB", "metric", 429, None, t0),
+            (5, "BBB", "metric", 429, None, t0 - dt.timedelta(minutes=1))]
+    got = pl.retry_queue(spark.createDataFrame(rows, schemas.RESPONSES)).collect()
+    assert [(r.symbol, r.endpoint, r.attempts) for r in got] == [("BBB", "metric", 2)]
