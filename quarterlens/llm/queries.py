@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlens.llm import language, mixing, pieces, simhash
+from quarterlens.llm import language, licenses, mixing, pieces, sharding, simhash
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,3 +38,20 @@ def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text again."""
     return pieces.encode_documents(documents(spark, sf_dir))
+
+
+SHARDS = 40
+
+
+def even_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents moved from their present files into 40 shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.reshard(sharding.with_old_shard(documents(spark, sf_dir)), SHARDS).select(
+        "doc_id", (F.octet_length(text) + sharding.ROW_BYTES).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every known license notice in the documents, with the share of it that the text holds."""
+    return licenses.scan(documents(spark, sf_dir), licenses.notices(spark))
