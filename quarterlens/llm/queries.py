@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlens.llm import language, licenses, mixing, pieces, sharding, simhash
+from quarterlens.llm import (
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    pieces,
+    sharding,
+    simhash,
+    tokens,
+    walks,
+)
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,3 +65,18 @@ def even_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every known license notice in the documents, with the share of it that the text holds."""
     return licenses.scan(documents(spark, sf_dir), licenses.notices(spark))
+
+
+def line_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document, in all and by line."""
+    return tokens.count_tokens(documents(spark, sf_dir))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 5 nearest embeddings of every fiftieth one, among all others."""
+    return neighbours.nearest(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), "id % 50 = 0")
+
+
+def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form of it, and how alike they are."""
+    return walks.edit_test(documents(spark, sf_dir))
