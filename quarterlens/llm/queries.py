@@ -11,6 +11,7 @@ from quarterlens.llm import (
     mixing,
     neighbours,
     pieces,
+    scoring,
     sharding,
     simhash,
     tokens,
@@ -80,3 +81,11 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it, and how alike they are."""
     return walks.edit_test(documents(spark, sf_dir))
+
+
+def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from nine tenths of them; ``held_out`` marks the rest."""
+    scored = scoring.score_documents(documents(spark, sf_dir), F.expr("crc32(cast(doc_id as string)) % 10 != 0"),
+                                     class_col="lang")
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

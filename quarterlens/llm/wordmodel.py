@@ -1,0 +1,125 @@
+"""Spelling model: logistic mixing of bit predictors over hashed contexts.
+
+A word is spelled as its bytes and a closing space, and each byte as eight
+binary decisions. For every context length there is one predictor: the share
+of ones seen after the same last bytes and the same first bits. Their logits are added
+with weights that depend on the longest context known, and the result is refined
+by how often such predictions came true.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+ORDERS = 6
+SLOT_BITS = 18
+LEVELS = 33
+REACH = 8.0
+RATE = 0.02
+# Bits that are predicted with the same weights before these are adjusted.
+STEP = 4096
+MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0xD3A2646D], np.uint32)
+
+
+@dataclass
+class SpellingModel:
+    """counts: zeros and ones by context length and slot; weights by longest known context; refinement counts."""
+    counts: np.ndarray
+    weights: np.ndarray
+    refined: np.ndarray
+
+
+def empty_model() -> SpellingModel:
+    return SpellingModel(np.zeros((ORDERS, 2, 1 << SLOT_BITS), np.float32),
+                         np.full((ORDERS + 1, ORDERS), 1.5 / ORDERS),
+                         np.zeros((ORDERS + 1, LEVELS, 2)))
+
+
+def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the eight bit places: every byte's slots by context length, and its bits."""
+    data = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint32)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    context = np.zeros((ORDERS, len(data)), np.uint32)
+    for back in range(1, ORDERS):
+        before = np.where(place >= back, np.roll(data, back), 0).astype(np.uint32)
+        context[back] = (context[back - 1] + before + 1) * MULTIPLIERS[back]
+    for bit in range(8):
+        node = (1 << bit) | (data >> np.uint32(8 - bit))
+        slots = ((context + node * MULTIPLIERS[0]) * MULTIPLIERS[3]) >> np.uint32(32 - SLOT_BITS)
+        yield slots, (data >> np.uint32(7 - bit)) & 1
+
+
+def byte_numbers(words: list[bytes]) -> np.ndarray:
+    """The word of each spelled byte."""
+    return np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)) + 1)
+
+
+def count_contexts(counts: np.ndarray, words: list[bytes], times: np.ndarray) -> None:
+    """Add words that occur ``times`` times to the predictors' ``counts``."""
+    weight = times[byte_numbers(words)]
+    for slots, bits in _bits(words):
+        for order in range(ORDERS):
+            for value in (0, 1):
+                own = bits == value
+                counts[order, value] += np.bincount(slots[order][own], weight[own], minlength=1 << SLOT_BITS)
+
+
+def _inputs(model: SpellingModel, slots: np.ndarray, bits: np.ndarray | None,
+            weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Logits of the predictors and the longest known context; ``weight`` leaves out a word's own share."""
+    logits, gate = np.empty(slots.shape, np.float32), np.zeros(slots.shape[1], np.int64)
+    for order in range(ORDERS):
+        zeros, ones = model.counts[order, 0][slots[order]], model.counts[order, 1][slots[order]]
+        if weight is not None:
+            ones = np.maximum(ones - np.where(bits == 1, weight, 0), 0)
+            zeros = np.maximum(zeros - np.where(bits == 0, weight, 0), 0)
+        logits[order] = np.log((ones + 0.05) / (zeros + 0.05))
+        gate[ones + zeros >= 1] = order + 1
+    return np.clip(logits, -REACH, REACH, out=logits), gate
+
+
+def _mixed(model: SpellingModel, logits: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    return np.clip(np.einsum("on,no->n", logits, model.weights[gate]), -REACH, REACH)
+
+
+def _level(logit: np.ndarray) -> np.ndarray:
+    return np.rint((logit + REACH) / (2 * REACH) * (LEVELS - 1)).astype(np.int64)
+
+
+def learn_weights(model: SpellingModel, words: list[bytes], times: np.ndarray) -> None:
+    """Go over the words once, adjusting the weights and noting how predictions came true.
+
+    Each word is predicted without its own counts. Words that occur often count
+    more, by the root of their number.
+    """
+    own = times[byte_numbers(words)].astype(np.float32)
+    for slots, bits in _bits(words):
+        for lo in range(0, len(bits), STEP):
+            part = slice(lo, lo + STEP)
+            logits, gate = _inputs(model, slots[:, part], bits[part], own[part])
+            logit = _mixed(model, logits, gate)
+            value = np.sqrt(own[part])
+            missed = (bits[part] - 1 / (1 + np.exp(-logit))) * value
+            np.add.at(model.refined, (gate, _level(logit), bits[part].astype(np.int64)), value)
+            for known in np.unique(gate):
+                same = gate == known
+                model.weights[known] += RATE * (logits[:, same] @ missed[same]) / value[same].sum()
+
+
+def log10_probabilities(model: SpellingModel, words: list[bytes]) -> np.ndarray:
+    """log10 of the probability that the model spells each word; over all words they add up to 1."""
+    total = np.zeros(sum(map(len, words)) + len(words))
+    rate = (model.refined[..., 1] + 0.5) / (model.refined.sum(axis=2) + 1)
+    for slots, bits in _bits(words):
+        logits, gate = _inputs(model, slots, None, None)
+        logit = _mixed(model, logits, gate)
+        # Where few such predictions were seen, the refinement hardly moves the mixed one.
+        seen = model.refined.sum(axis=2)[gate, _level(logit)]
+        trust = 0.5 * seen / (seen + 100)
+        one = (1 - trust) / (1 + np.exp(-logit)) + trust * rate[gate, _level(logit)]
+        total += np.log10(np.where(bits == 1, one, 1 - one))
+    return np.bincount(byte_numbers(words), total, minlength=len(words))
