@@ -13,11 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlens.sources.schemas import MEASURES, QUARTERLY
-
-# Symbols are numbered in blocks that share their first characters; the block
-# totals are the only rows a single task orders, and there are at most as many
-# blocks as distinct prefixes of this length.
-ID_BLOCK_PREFIX = 2
+from quarterlens.sources.tables import materialize, new_folder
 
 
 def batch_facts(rows: DataFrame) -> DataFrame:
@@ -54,39 +50,30 @@ def max_id(stored: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(new: DataFrame, base_id: int) -> DataFrame:
+def assign_ids(new: DataFrame, base_id: int, folder: str | None = None) -> DataFrame:
     """Number new rows base_id + 1, 2, ... in (symbol, period) order; symbols by UTF-8 bytes.
 
-    Distributed prefix sum: per-symbol counts, then block totals by symbol
-    prefix (prefix order agrees with symbol order), a running sum over the
-    few block totals, a running sum over symbols within each block, and
-    finally a row number within each symbol. No step orders all rows in one
-    task. ``new`` is read twice (for the counts and for the rows), so pass a
-    materialised table rather than a long lazy plan.
+    Rows are dealt by ranges of (symbol, period) and written once under
+    ``folder`` (a new one by default), which fixes the ranges. A row's id is
+    the number of rows in the ranges before, one total for each, plus its place in its own.
     """
-    counts = (new.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("block", F.substring("symbol", 1, ID_BLOCK_PREFIX)))
-    before = Window.unboundedPreceding
-    blocks = counts.groupBy("block").agg(F.sum("n").alias("block_n"))
-    blocks = blocks.select(
-        "block",
-        F.coalesce(F.sum("block_n").over(Window.orderBy("block").rowsBetween(before, -1)),
-                   F.lit(0)).alias("block_offset"))
-    in_block = Window.partitionBy("block").orderBy("symbol").rowsBetween(before, -1)
-    offsets = counts.join(blocks, "block").select(
-        "symbol",
-        (F.col("block_offset") + F.coalesce(F.sum("n").over(in_block), F.lit(0))).alias("offset"))
-    rank = F.row_number().over(Window.partitionBy("symbol").orderBy("period"))
-    return new.join(offsets, "symbol").withColumn(
-        "id", (F.lit(base_id) + F.col("offset") + rank).cast("bigint")).drop("offset")
-
-
-def numbered(fresh: DataFrame, base_id: int) -> DataFrame:
+    spark = new.sparkSession
+    ranged = materialize(new.repartitionByRange("symbol", "period").withColumn("_range", F.spark_partition_id()),
+                         folder or new_folder(spark, "ids"), "ranged")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).select(
+        "_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("symbol", "period"))
+    return ranged.join(offsets, "_range").withColumn(
+        "id", (F.lit(base_id) + F.col("_offset") + place).cast("bigint")).drop("_range", "_offset")
+
+
+def numbered(fresh: DataFrame, base_id: int, folder: str | None = None) -> DataFrame:
     """New fact rows with ids, in the stored column order."""
-    return assign_ids(fresh, base_id).select("id", "symbol", "period", "period_type", *MEASURES)
+    return assign_ids(fresh, base_id, folder).select("id", "symbol", "period", "period_type", *MEASURES)
 
 
 def new_facts(batch: DataFrame, stored: DataFrame, base_id: int | None = None) -> DataFrame:
-    """Batch facts not yet stored, numbered after the largest stored id (lazy form)."""
+    """Batch facts not yet stored, numbered after the largest stored id."""
     base = max_id(stored) if base_id is None else base_id
     return numbered(unstored_facts(batch, stored), base)

@@ -74,7 +74,9 @@ def _fit(train: pd.DataFrame) -> tuple[np.ndarray, float, int]:
     y = train[LABEL].to_numpy(dtype=float)
     x_mean = x.mean(axis=0)
     y_mean = y.mean()
-    coef, _, rank, _ = np.linalg.lstsq(x - x_mean, y - y_mean, rcond=RCOND)
+    # The mean of equal numbers can be rounded, and the rest would look like a signal.
+    centred = np.where(x.min(axis=0) == x.max(axis=0), 0.0, x - x_mean)
+    coef, _, rank, _ = np.linalg.lstsq(centred, y - y_mean, rcond=RCOND)
     return coef, float(y_mean - coef @ x_mean), int(rank)
 
 

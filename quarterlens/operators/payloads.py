@@ -5,8 +5,7 @@ probed with typed ``try_variant_get`` casts, so "is a JSON object", "has the
 key", "is a string" and "is a number" are decided by JSON type, all inside the
 JVM. Decoding is row-local (projections and generators); the pivot and the
 removal of redelivered copies are aggregates over narrow decoded rows, so raw
-bodies never cross a shuffle (except when a single-split input is first spread
-over the cores, see ``sources.tables.spread``).
+bodies never cross a shuffle (unless ``sources.tables.read_responses`` is asked to deal them out first).
 """
 
 from __future__ import annotations
@@ -103,13 +102,20 @@ def decode_batch(responses: DataFrame, metrics: list[str] | None = None) -> Data
     object at series.quarterly); and for every status-200 body the
     quarantine ``reason`` (NULL when it can feed a load).
 
+    A body is read as the only element of a list, so that text after the
+    document, which the parser would pass over, makes it invalid. Of a repeated key the
+    last value holds where the session sets ``spark.sql.variant.allowDuplicateKeys``.
+
     The parse runs inside a one-element ``explode_outer``: a generator is an
     operator Catalyst does not push filters through, so a later filter on a
     decoded field (``reason``, ``valid``) stays above the parse instead of
     being rewritten into a second parse below it.
     """
     parsed = responses.select("response_id", "symbol", "endpoint", "status", "fetched_at",
-                              F.explode_outer(F.array(F.try_parse_json("body"))).alias("doc"))
+                              F.explode_outer(F.array(F.try_parse_json(
+                                  F.concat(F.lit("["), "body", F.lit("]"))))).alias("listed"))
+    only = F.try_variant_get("listed", "$[1]", "variant").isNull()
+    parsed = parsed.withColumn("doc", F.when(only, F.try_variant_get("listed", "$[0]", "variant")))
     doc = F.col("doc")
     ok = F.col("status") == 200
     is_profile = ok & (F.col("endpoint") == PROFILE)

@@ -86,28 +86,28 @@ def load(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
     The batch is decoded once and written to a scratch table (the only pass
     over raw bodies). New facts are materialised next (an eps period that is
     not a date fails the job here, before any write to the store), then the
-    report; only then are the stored tables appended. New companies are
-    appended straight from the decoded batch: the anti join reads the stored
-    companies as listed before the append commits.
+    report; only then are the stored tables appended.
     Quarantined responses are kept apart in their own table. Scratch tables
     live in a fresh folder under the shared checkpoint folder; all but the
-    report are removed once the appends are done.
+    report are removed at the end, also when the load fails.
     """
     tables = open_tables(spark, store_root)
     run = new_folder(spark, "load")
-    decoded = materialize(pl.decode_batch(batch, list(METRIC_COLUMNS)), run, "decoded")
-    stored = tables["financial_metrics"]
-    plan = _plan(decoded, tables["companies"], stored)
-    merged = keys.batch_facts(pl.payload_fact_rows(pl.sections_of(decoded)))
-    fresh = materialize(keys.unstored_facts(merged, stored), run, "unstored")
-    new_facts = materialize(keys.numbered(fresh, keys.max_id(stored)), run, "new_facts")
-    report_dir = new_folder(spark, "load-report")
-    report = materialize(load_report(batch_summary(decoded), tables["companies"], new_facts),
-                         report_dir, "report")
-    _keep_quarantine(spark, plan.quarantine, store_root)
-    append(plan.new_companies, store_root, "companies")
-    append(new_facts, store_root, "financial_metrics")
-    remove_folder(spark, run)
+    try:
+        decoded = materialize(pl.decode_batch(batch, list(METRIC_COLUMNS)), run, "decoded")
+        companies = materialize(keys.unstored_companies(
+            pl.company_rows(pl.profiles_of(decoded)), tables["companies"]), run, "new_companies")
+        merged = keys.batch_facts(pl.payload_fact_rows(pl.sections_of(decoded)))
+        stored = tables["financial_metrics"]
+        fresh = keys.unstored_facts(merged, stored)
+        new_facts = materialize(keys.numbered(fresh, keys.max_id(stored), run), run, "new_facts")
+        report = materialize(load_report(batch_summary(decoded), tables["companies"], new_facts),
+                             new_folder(spark, "load-report"), "report")
+        _keep_quarantine(spark, pl.quarantine_of(decoded), store_root)
+        append(companies, store_root, "companies")
+        append(new_facts, store_root, "financial_metrics")
+    finally:
+        remove_folder(spark, run)
     return report
 
 
@@ -117,6 +117,8 @@ def _keep_quarantine(spark: SparkSession, rows: DataFrame, store_root: str) -> N
     if path_exists(spark, path):
         kept = spark.read.parquet(path).select("response_id")
         rows = rows.join(kept, "response_id", "left_anti")
+        if rows.isEmpty():
+            return
     rows.write.mode("append").parquet(path)
 
 

@@ -10,7 +10,6 @@ deleted, so a merge only replaces or inserts rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterlens.operators import features as fx
 from quarterlens.plans.load import load, stored_facts
@@ -33,9 +32,11 @@ def read_feature_table(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, store_root: str) -> None:
-    """Write the features of all stored facts as the first version of the feature table."""
-    features = fx.feature_table(stored_facts(spark, store_root))
-    vs.write_version(features, feature_table_path(store_root), 0)
+    """Write the features of all stored facts as the newest version of the feature table."""
+    path = feature_table_path(store_root)
+    version = vs.next_version(spark, path)
+    vs.write_version(fx.feature_table(stored_facts(spark, store_root)), path, version)
+    vs.maybe_snapshot(spark, path, version, FEATURE_KEY)
 
 
 def changed_rows(recomputed: DataFrame, current: DataFrame) -> DataFrame:
@@ -62,12 +63,15 @@ def merge_features(spark: SparkSession, store_root: str, symbols: DataFrame) ->
 
 
 def load_and_refresh(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
-    """Load a batch, then merge the feature rows of every symbol that gained facts.
+    """Load a batch, then merge the feature rows of every symbol with a fact that lacks one.
 
-    Returns the current feature table.
+    These are the symbols that gained facts now, or in an earlier run that
+    stopped before its merge. Returns the current feature table.
     """
-    report = load(spark, batch, store_root)
-    merge_features(spark, store_root, report.where(F.col("n_new") > 0))
+    load(spark, batch, store_root)
+    facts = fx.quarterly_only(stored_facts(spark, store_root)).select(*FEATURE_KEY)
+    missing = facts.join(read_feature_table(spark, store_root), FEATURE_KEY, "left_anti")
+    merge_features(spark, store_root, missing)
     return read_feature_table(spark, store_root)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,10 +70,12 @@ def append(df: DataFrame, root: str, name: str) -> None:
     """Append rows to a stored table as new part files; existing files are untouched.
 
     Each task sorts its own rows before writing (no shuffle), which keeps
-    every file clustered by symbol.
+    every file clustered by symbol. Without rows nothing is written.
     """
     schema = schemas.STORED_TABLES[name]
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if rows.isEmpty():
+        return
     rows.sortWithinPartitions(*SORT_KEYS[name]).write.mode("append").parquet(
         table_path(root, name))
 
@@ -98,32 +99,15 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
     return f"{workspace(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
-# Inputs read by fewer tasks than this are spread before decoding; above it the
-# scan's own splits already give enough parallel decoding to skip a shuffle.
-SPREAD_BELOW_SPLITS = 64
+def read_responses(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """The landed responses under ``root``, with the declared schema.
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that only a handful of tasks would read over every core.
-
-    A small table stored as one Parquet row group is read by a single task;
-    JSON decoding downstream is CPU-bound, so such input is dealt round-robin
-    to ``min_partitions`` (default: the default parallelism) tasks first.
-    Inputs with at least ``SPREAD_BELOW_SPLITS`` splits, or as many splits as
-    cores, pass through unchanged, so large inputs never pay a shuffle of raw
-    bodies for this.
+    ``partitions`` deals the rows to that many tasks before they are decoded,
+    at the price of a shuffle of raw bodies: it helps where a table is one
+    large row group, which a single task would read.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        return df  # a remote (Spark Connect) session plans splits on the server
-    return df.repartition(target) if splits < min(target, SPREAD_BELOW_SPLITS) else df
-
-
-def read_responses(spark: SparkSession, root: str) -> DataFrame:
-    """The landed responses under ``root``, with the declared schema, spread for decoding."""
-    return spread(read_table(spark, root, "responses"))
+    rows = read_table(spark, root, "responses")
+    return rows.repartition(partitions) if partitions else rows
 
 
 def materialize(df: DataFrame, folder: str, name: str) -> DataFrame:
