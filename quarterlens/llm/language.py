@@ -188,21 +188,22 @@ def label_texts(texts: list[str | None], model: LanguageModel,
                 penalty: float) -> tuple[list[str], np.ndarray, pa.ListArray]:
     """Language, share of letters in that language, and labelled spans of each text."""
     clean = [t or "" for t in texts]
-    parts = [(lo, *_word_scores(clean[lo:hi], model)) for lo, hi in _blocks(clean)]
     known = len(model.languages)
+    if not known:
+        spans = pa.array([[]] * len(clean), pa.list_(pa.struct(
+            [("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))
+        return [UNKNOWN] * len(clean), np.zeros(len(clean)), spans
+    parts = [(lo, *_word_scores(clean[lo:hi], model)) for lo, hi in _blocks(clean)]
     scores = np.concatenate([p[1] for p in parts] or [np.empty((0, known), np.float32)])
     length, begin, text = (np.concatenate([p[i] + (p[0] if i == 4 else 0) for p in parts]
                                           or [np.empty(0, np.int64)]) for i in (2, 3, 4))
-    if not known:
-        scores, length, begin, text = scores[:0], length[:0], begin[:0], text[:0]
     counts = np.bincount(text, minlength=len(clean))
     path = best_path(scores, counts, penalty)
     letters = np.bincount(text * known + path, length, len(clean) * known).reshape(len(clean), known)
     total = letters.sum(axis=1)
-    top = letters.argmax(axis=1) if known else np.zeros(len(clean), int)
-    share = letters[np.arange(len(clean)), top] / np.maximum(total, 1) if known else np.zeros(len(clean))
-    names = [model.languages[i] if n else UNKNOWN for i, n in zip(top, total)] if known else [
-        UNKNOWN] * len(clean)
+    top = letters.argmax(axis=1)
+    share = letters[np.arange(len(clean)), top] / np.maximum(total, 1)
+    names = [model.languages[i] if n else UNKNOWN for i, n in zip(top, total)]
     opens = (np.diff(text, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0)
     first = np.flatnonzero(opens)
     last = np.append(first[1:], len(text)) - 1 if len(first) else first

@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ORDERS = 6
+ORDERS = 5
 SLOT_BITS = 18
 LEVELS = 33
 REACH = 8.0
 RATE = 0.02
 # Bits that are predicted with the same weights before these are adjusted.
-STEP = 4096
+STEP = 16384
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0xD3A2646D], np.uint32)
 
 
@@ -104,7 +104,8 @@ def learn_weights(model: SpellingModel, words: list[bytes], times: np.ndarray) -
             logit = _mixed(model, logits, gate)
             value = np.sqrt(own[part])
             missed = (bits[part] - 1 / (1 + np.exp(-logit))) * value
-            np.add.at(model.refined, (gate, _level(logit), bits[part].astype(np.int64)), value)
+            place = (gate * LEVELS + _level(logit)) * 2 + bits[part]
+            model.refined += np.bincount(place, value, minlength=model.refined.size).reshape(model.refined.shape)
             for known in np.unique(gate):
                 same = gate == known
                 model.weights[known] += RATE * (logits[:, same] @ missed[same]) / value[same].sum()
