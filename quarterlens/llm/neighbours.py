@@ -1,8 +1,12 @@
-"""Approximate nearest neighbours: a neighbour graph by NN-descent, and greedy search in it."""
+"""Approximate nearest neighbours: a neighbour graph by NN-descent, and greedy search in it.
+
+The vectors are dealt into blocks of bounded size, each with a graph of its
+own. Only ids and links travel between the passes, with one copy of each
+block's vectors; every query is searched in all blocks and the best results win.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,12 +17,19 @@ from pyspark.sql.window import Window
 
 from quarterlens.llm.scratch import stored
 
+BLOCK = 8192
 DEGREE = 16
-GROUP = 48
-BEAM = 320
-DECIDING = 48
-MAX_ROUNDS = 8
-SETTLED = 0.05
+# Nodes of a first cell, in which all are compared, and the number of ways to cut a block into cells.
+CELL = 256
+CUTS = 2
+# The passes end when one adds less than this share to the graph's total nearness.
+SETTLED = 0.02
+# A walk ends when its so many best nodes have been opened.
+DECIDING = 96
+STARTS = 32
+# Single precision leaves an error below this in a cosine of two unit vectors.
+ROUNDING = 1e-5
+LINKS = "block int, node long, other long, near float"
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -27,8 +38,7 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     Left out: null ids and vectors, vectors of another length than the most
     frequent one, zero vectors and those with a null or non-finite component.
     """
-    vectors = rows.select(F.col(id_col).cast("long").alias("id"),
-                          F.col(vector_col).cast("array<double>").alias("vector"))
+    vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     good = vectors.where("id is not null and vector is not null").where(
         ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
     good = good.where(F.exists("vector", lambda x: x != 0))
@@ -37,119 +47,173 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _dot(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
+                       F.lit(0.0), lambda s, x: s + x)
 
 
 def cosine(a, b):
-    """Cosine of two columns of double arrays, in double precision."""
+    """Cosine of two columns of number arrays, in double precision."""
     return _dot(a, b) / (F.sqrt(_dot(a, a)) * F.sqrt(_dot(b, b)))
 
 
-def _top(links: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest different partners of every node; ties to the smaller id."""
-    best = Window.partitionBy("node").orderBy(F.desc("near"), "other")
-    return (links.groupBy("node", "other").agg(F.max("near").alias("near"))
-            .withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= count).drop("_place"))
-
-
-def _compare_batches(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members = batch.column(0)
-        offsets = members.offsets.to_numpy()
-        ids = members.values.field("id").to_numpy()
-        least = members.values.field("least").to_numpy()
-        vectors = members.values.field("unit").values.to_numpy().reshape(len(ids), -1)
-        out = []
-        for lo, hi in zip(offsets[:-1], offsets[1:]):
-            near = vectors[lo:hi] @ vectors[lo:hi].T
-            near[ids[lo:hi, None] == ids[None, lo:hi]] = -2
-            keep = min(count, hi - lo)
-            best = np.argpartition(-near, keep - 1, axis=1)[:, :keep]
-            value = np.take_along_axis(near, best, axis=1)
-            row, col = np.nonzero(value > least[lo:hi, None])
-            out.append((ids[lo + row], ids[lo + best[row, col]], value[row, col]))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [ids[:0], ids[:0], least[:0]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "other", "near"])
-
-
-def _compare_groups(members: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """Compare all members (id, unit, least) of each group; per member its ``count`` best new links.
-
-    A group of more than ``GROUP`` members is dealt by id into parts of about that size.
+def _units(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows of length 1; scaled first, so that no square over- or underflows."""
+    flat = vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    rows = flat.reshape(len(vectors), -1)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+
+
+class Links:
+    """The ``DEGREE`` nearest partners found so far of every node of a block, by place in the block."""
+
+    def __init__(self, units: np.ndarray):
+        self.units = units
+        self.other = np.full((len(units), DEGREE), -1)
+        self.near = np.full((len(units), DEGREE), -2, np.float32)
+        self.waiting: list[tuple[np.ndarray, ...]] = []
+
+    def compare(self, members: np.ndarray) -> None:
+        """Introduce all ``members`` to each other."""
+        near = self.units[members] @ self.units[members].T
+        np.fill_diagonal(near, -2)
+        a, b = np.nonzero(near > self.near[members].min(axis=1)[:, None])
+        self.waiting.append((members[a], members[b], near[a, b]))
+        if sum(len(w[0]) for w in self.waiting) > 1 << 19:
+            self.settle()
+
+    def settle(self) -> None:
+        """Keep the nearest of old and new partners; ties go to the smaller one."""
+        own = np.nonzero(self.other >= 0)
+        node, other, near = map(np.concatenate, zip(*self.waiting, (own[0], self.other[own], self.near[own])))
+        _, first = np.unique(node * len(self.units) + other, return_index=True)
+        node, other, near = node[first], other[first], near[first]
+        order = np.lexsort((other, -near, node))
+        node, other, near = node[order], other[order], near[order]
+        place = np.arange(len(node)) - np.searchsorted(node, node)
+        keep = place < DEGREE
+        self.other[node[keep], place[keep]] = other[keep]
+        self.near[node[keep], place[keep]] = near[keep]
+        self.waiting = []
+
+    def table(self, block: int, ids: np.ndarray) -> pa.Table:
+        self.settle()
+        node, place = np.nonzero(self.other >= 0)
+        return pa.table({"block": pa.array(np.full(len(node), block, np.int32)), "node": ids[node],
+                         "other": ids[self.other[node, place]], "near": self.near[node, place]})
+
+
+def _sorted(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    nodes = nodes.sort_by("id")
+    return nodes["id"].to_numpy(), _units(nodes["vector"])
+
+
+def _first_links(key: tuple, nodes: pa.Table) -> pa.Table:
+    """Links within cells: nodes on the same sides of random planes."""
+    ids, units = _sorted(nodes)
+    links, draw = Links(units), np.random.default_rng(7)
+    planes = max(0, int(np.ceil(np.log2(len(ids) / CELL))))
+    for _ in range(CUTS):
+        side = (units @ draw.normal(size=(units.shape[1], planes)) > 0) @ (1 << np.arange(planes))
+        order = np.argsort(side, kind="stable")
+        for cell in np.array_split(order, -(-len(ids) // CELL)):
+            links.compare(cell)
+    return links.table(key[0].as_py(), ids)
+
+
+def _introduce(key: tuple, nodes: pa.Table, pivots: pa.Table) -> pa.Table:
+    """Compare the partners of every pivot, and the pivot, with each other."""
+    ids, units = _sorted(nodes)
+    links = Links(units)
+    members = pivots["members"].combine_chunks()
+    places = np.searchsorted(ids, members.flatten().to_numpy())
+    ends = np.cumsum(members.value_lengths().to_numpy())
+    for own in np.split(places, ends[:-1]):
+        links.compare(own)
+    return links.table(key[0].as_py(), ids)
+
+
+def neighbour_graph(nodes: DataFrame, blocks: int) -> DataFrame:
+    """(block, node, other, near): about ``DEGREE`` nearest partners of every row (block, id, vector).
+
+    The first links come from small cells. Then a join brings together each node's partners, in
+    both directions, and introduces them to each other, so that neighbours of neighbours become
+    neighbours. This repeats until the graph hardly improves.
     """
-    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / GROUP).alias("_parts"))
-    dealt = members.join(sizes, keys).withColumn("_part", F.pmod(F.xxhash64("id", *keys), "_parts"))
-    groups = dealt.groupBy(*keys, "_part").agg(F.collect_list(F.struct("id", "unit", "least")).alias("members"))
-    return groups.where("size(members) > 1").select("members").mapInArrow(
-        partial(_compare_batches, count=count), "node long, other long, near float")
-
-
-def neighbour_graph(nodes: DataFrame, seed: int = 7) -> DataFrame:
-    """(node, other, near): about ``DEGREE`` nearest partners of every row (id, unit) of ``nodes``.
-
-    ``unit`` is a float array of length 1. The first links come from groups on the same
-    side of random planes. Then every node introduces its partners, in both
-    directions, to each other, and each keeps the nearest, until fewer than
-    one link in twenty changes.
-    """
-    count = nodes.count()
-    if count < 2:
-        return nodes.sparkSession.createDataFrame([], "node long, other long, near float")
-    size = nodes.select(F.size("unit")).first()[0]
-    planes = np.random.default_rng(seed).normal(size=(3, max(1, int(np.log2(count / GROUP + 2))), size))
-    first = None
-    for number, table in enumerate(planes):
-        sides = F.concat(*[F.when(_dot(F.col("unit").cast("array<double>"),
-                                       F.array(*[F.lit(float(x)) for x in plane])) > 0, "1").otherwise("0")
-                           for plane in table])
-        part = nodes.select("id", "unit", F.lit(-2.0).cast("float").alias("least"),
-                            F.concat(F.lit(f"{number}:"), sides).alias("side"))
-        first = part if first is None else first.unionByName(part)
-    graph = stored(_top(_compare_groups(first, ["side"], DEGREE), DEGREE), "graph")
-    for _ in range(MAX_ROUNDS):
-        pairs = graph.select(F.col("node").alias("pivot"), F.col("other").alias("id")).unionByName(
-            graph.select(F.col("other").alias("pivot"), F.col("node").alias("id"))).distinct()
-        worst = graph.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("near")).alias("least"))
-        known = stored(nodes.join(worst, F.col("id") == F.col("node"), "left").select(
-            "id", "unit", F.coalesce("least", F.lit(-2.0)).cast("float").alias("least")), "graph-nodes")
-        found = _compare_groups(pairs.join(known, "id"), ["pivot"], DEGREE // 2)
-        after = stored(_top(graph.unionByName(found), DEGREE), "graph")
-        changed = after.join(graph, ["node", "other"], "left_anti").count()
-        graph = after
-        if changed < SETTLED * DEGREE * count:
-            break
-    return graph
-
-
-def greedy_search(graph: DataFrame, nodes: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query, other, near): the ``BEAM`` nearest nodes that a greedy walk finds for each query.
-
-    ``queries`` has (query, unit, start): the walk starts at the node
-    ``start`` and follows links in both directions. In every step each query
-    visits the partners of its best nodes that it has not opened yet; the walk
-    ends when the ``DECIDING`` best nodes of every query are open.
-    """
-    unit = nodes.select(F.col("id").alias("other"), F.col("unit").cast("array<double>").alias("_there"))
-    asked = queries.select("query", F.col("unit").cast("array<double>").alias("_here"))
-    edges = stored(graph.select(F.col("node").alias("at"), "other").unionByName(
-        graph.select(F.col("other").alias("at"), F.col("node").alias("other"))).distinct(), "edges")
-    best = Window.partitionBy("query").orderBy(F.desc("near"), "other")
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        return pairs.join(unit, "other").join(asked, "query").select(
-            "query", "other", _dot("_here", "_there").alias("near"), F.lit(False).alias("open"))
-
-    beam = stored(measured(queries.select("query", F.col("start").alias("other")))
-                  .withColumn("place", F.lit(1)), "beam")
+    graph = stored(_dealt(nodes, blocks).groupBy("block").applyInArrow(_first_links, LINKS), "graph")
+    total = graph.agg(F.sum("near")).first()[0] or 0.0
     while True:
-        closed = beam.where("not open")
-        if closed.where(F.col("place") <= DECIDING).isEmpty():
-            return beam.select("query", "other", "near")
-        reached = (closed.select("query", F.col("other").alias("at")).join(edges, "at")
-                   .select("query", "other").distinct().join(beam, ["query", "other"], "left_anti"))
-        everything = beam.drop("place").withColumn("open", F.lit(True)).unionByName(measured(reached))
-        beam = stored(everything.withColumn("place", F.row_number().over(best))
-                      .where(F.col("place") <= BEAM), "beam")
+        partners = graph.select("block", F.col("node").alias("pivot"), F.array("node", "other").alias("pair")).unionByName(
+            graph.select("block", F.col("other").alias("pivot"), F.array("node", "other").alias("pair")))
+        # A pivot has at most as many partners as its block has nodes.
+        pivots = (partners.select("block", "pivot", F.explode("pair").alias("id"))
+                  .groupBy("block", "pivot").agg(F.collect_set("id").alias("members")))
+        graph = stored(_dealt(nodes, blocks).groupBy("block").cogroup(
+            _dealt(pivots.select("block", "members"), blocks).groupBy("block")).applyInArrow(_introduce, LINKS), "graph")
+        before, total = total, graph.agg(F.sum("near")).first()[0] or 0.0
+        if total - before <= SETTLED * abs(total):
+            return graph
+
+
+def _dealt(rows: DataFrame, blocks: int) -> DataFrame:
+    """Rows by block, over enough partitions that few blocks share one."""
+    return rows.repartition(4 * blocks, "block")
+
+
+def walk(units: np.ndarray, partners: list[np.ndarray], query: np.ndarray, starts: np.ndarray,
+         count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest nodes that a greedy walk finds, at least ``count`` of them if there are, and their nearness."""
+    seen, opened = np.zeros(len(units), bool), np.zeros(len(units), bool)
+    seen[starts] = True
+    pool, near = starts, units[starts] @ query
+    while True:
+        best = np.argsort(-near, kind="stable")[:max(DECIDING, count)]
+        pool, near = pool[best], near[best]
+        closed = pool[~opened[pool]]
+        if not len(closed):
+            border = near[min(count, len(near)) - 1] - ROUNDING
+            return pool[near >= border], near[near >= border]
+        opened[closed] = True
+        reached = np.concatenate([partners[i] for i in closed])
+        reached = np.unique(reached[~seen[reached]])
+        seen[reached] = True
+        pool, near = np.concatenate((pool, reached)), np.concatenate((near, units[reached] @ query))
+
+
+def both_ways(node: np.ndarray, other: np.ndarray, size: int) -> list[np.ndarray]:
+    """Each node's partners over links in either direction."""
+    start, end = np.concatenate((node, other)), np.concatenate((other, node))
+    order = np.argsort(start, kind="stable")
+    return np.split(end[order], np.searchsorted(start[order], np.arange(1, size)))
+
+
+def _search(key: tuple, nodes: pa.Table, links: pa.Table, count: int) -> pa.Table:
+    """Walk through one block for every query; those come as rows of ``nodes`` that are marked as asked."""
+    asked = nodes.filter(nodes["asked"])
+    ids, units = _sorted(nodes.filter(pa.compute.invert(nodes["asked"])))
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+    if len(asked) and len(ids):
+        partners = both_ways(*(np.searchsorted(ids, links[c].to_numpy()) for c in ("node", "other")), len(ids))
+        starts = np.unique(np.linspace(0, len(ids) - 1, STARTS).astype(np.int64))
+        for query, unit in zip(asked["id"].to_numpy(), _units(asked["vector"])):
+            found, near = walk(units, partners, unit, starts, count)
+            out.append((np.full(len(found), query), ids[found], near))
+    return pa.table(dict(zip(("node", "other", "near"), map(np.concatenate, zip(*out)))))
+
+
+def greedy_search(graph: DataFrame, nodes: DataFrame, asked: DataFrame, blocks: int, count: int) -> DataFrame:
+    """(node, other, near): the ``count`` nearest nodes, and ties, that greedy walks find for each row of ``asked``."""
+    everywhere = asked.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "id", "vector",
+                              F.lit(True).alias("asked"))
+    rows = nodes.select("block", "id", "vector", F.lit(False).alias("asked")).unionByName(everywhere)
+    found = _dealt(rows, blocks).groupBy("block").cogroup(
+        _dealt(graph.select("block", "node", "other"), blocks).groupBy("block")).applyInArrow(
+        lambda key, left, right: _search(key, left, right, count), "node long, other long, near float")
+    best = Window.partitionBy("node").orderBy(F.desc("near"), "other")
+    placed = found.withColumn("_place", F.row_number().over(best))
+    border = F.min(F.when(F.col("_place") <= count, F.col("near"))).over(Window.partitionBy("node"))
+    return placed.withColumn("_border", border).where(F.col("near") >= F.col("_border") - ROUNDING).select(
+        "node", "other", "near")
 
 
 def nearest(rows: DataFrame, is_query, count: int = 5, id_col: str = "vec_id",
@@ -158,23 +222,29 @@ def nearest(rows: DataFrame, is_query, count: int = 5, id_col: str = "vec_id",
 
     ``is_query`` is a condition on ``id``. The score is the cosine in double
     precision; ties go to the smaller id. Rows without a direction take no
-    part (see ``usable_vectors``). Rows with the same vector are one node
-    of the graph, for which the ``count + 1`` smallest ids stand: no more can be among the nearest.
+    part (see ``usable_vectors``), and an id that repeats counts once. Rows with the same vector are one node of
+    the graph, for which the ``count + 1`` smallest ids stand: no more can be among the nearest.
     """
-    vectors = stored(usable_vectors(rows, id_col, vector_col).distinct(), "vectors")
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    members = stored(vectors.withColumn("_place", place).where(F.col("_place") <= count + 1), "members")
-    length = F.sqrt(_dot("vector", "vector"))
-    nodes = stored(members.where("_place = 1").select(
-        "id", "vector", F.transform("vector", lambda x: x / length).cast("array<float>").alias("unit")), "nodes")
-    queries = stored(vectors.where(is_query).join(nodes.select("vector", "unit", F.col("id").alias("start")), "vector")
-                     .select(F.col("id").alias("query"), "vector", "unit", "start"), "queries")
-    found = greedy_search(neighbour_graph(nodes.select("id", "unit")), nodes, queries)
-    same = nodes.select(F.col("id").alias("other"), "vector").join(
-        members.select("vector", F.col("id").alias("vec_id")), "vector")
-    scored = (found.select("query", "other").join(same, "other").where("query != vec_id")
-              .join(queries.select("query", F.col("vector").alias("_own")), "query")
-              .withColumn("score", cosine(F.col("_own"), F.col("vector"))))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return (scored.withColumn("rank", rank).where(F.col("rank") <= count)
-            .select(F.col("query").alias("query_id"), "rank", "vec_id", "score"))
+    vectors = stored(usable_vectors(rows, id_col, vector_col).withColumn(
+        "same", F.struct(F.xxhash64("vector"), F.xxhash64("vector", F.lit(1)))), "vectors")
+    known = vectors.groupBy("id").agg(F.min("same").alias("same"))
+    first = Window.partitionBy("same").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    members = stored(known.withColumn("place", F.row_number().over(first)).withColumn("node", F.first("id").over(first))
+                     .where(F.col("place") <= count + 1), "members")
+    heads = members.where("place = 1").select("id", "same")
+    blocks = max(1, -(-heads.count() // BLOCK))
+    nodes = stored(vectors.join(heads, ["id", "same"], "left_semi").dropDuplicates(["id"]).select(
+        F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id", "vector"), "nodes")
+    queries = stored(known.where(is_query).join(heads.withColumnRenamed("id", "node"), "same")
+                     .select(F.col("id").alias("query_id"), "node"), "queries")
+    asked = nodes.join(queries.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    found = stored(greedy_search(neighbour_graph(nodes, blocks), nodes, asked, blocks, count + 1), "found")
+    head = nodes.select("id", "vector")
+    scored = stored(found.join(head.toDF("node", "_own"), "node").join(head.toDF("other", "_there"), "other")
+                    .select("node", "other", cosine(F.col("_own"), F.col("_there")).alias("score")), "scores")
+    pairs = (queries.join(scored, "node")
+             .join(members.select(F.col("node").alias("other"), F.col("id").alias("vec_id")), "other")
+             .where("query_id != vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return (pairs.withColumn("rank", rank).where(F.col("rank") <= count)
+            .select("query_id", "rank", "vec_id", "score"))
