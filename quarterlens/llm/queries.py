@@ -85,7 +85,6 @@ def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model score of every document, learned from nine tenths of them; ``held_out`` marks the rest."""
-    scored = scoring.score_documents(documents(spark, sf_dir), F.expr("crc32(cast(doc_id as string)) % 10 != 0"),
-                                     class_col="lang")
+    scored = scoring.score_documents(documents(spark, sf_dir), F.expr("crc32(cast(doc_id as string)) % 10 != 0"))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")

@@ -1,8 +1,8 @@
-"""Language-model scores of documents from corpus-wide word counts and a spelling model."""
+"""Language-model scores of documents from corpus-wide word counts and a byte model."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -12,207 +12,215 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlens.llm import wordmodel
+from quarterlens.llm import bytemodel
 from quarterlens.llm.scratch import stored
 
 SMOOTHING = 0.1
-# Words that make up at least this share of all tokens are broadcast: at most a million.
+# Words and windows that make up at least this share of all are broadcast: at most
+# a million words and four million windows.
 FREQUENT = 1e-6
+FREQUENT_WINDOWS = 2.5e-7
 HELD_WORDS = 500_000
-BLOCK_WORDS = 50_000
-# What each seen word gives up of its count, for words and spellings not seen.
-DISCOUNT = 0.75
-# The most frequent classes get word counts of their own, and the rest share one.
-CLASSES = 15
+HELD_WINDOWS = 1 << 24
+BLOCK_BYTES = 1 << 20
+BLOCK_WINDOWS = 1 << 16
+PASSES = 5
 END = b""  # the end of a text counts as a token; no word is empty
 
 
-def _words(text: bytes | None) -> list[bytes]:
+def _words(text: bytes) -> list[bytes]:
     """Words up to ASCII white space, A-Z in lower case, and the end."""
-    return [*(text or b"").lower().split(), END]
+    return [*text.lower().split(), END]
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count words by class; texts that are not learned from have the class -1, and their words count 0."""
-    counts: dict[int, Counter[bytes]] = defaultdict(Counter)
+def _texts(column: pa.Array) -> list[bytes]:
+    return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        for kind, own in counts.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own.keys(), pa.binary()), pa.array([kind] * len(own), pa.int32()),
-                 pa.array(own.values() if kind >= 0 else [0] * len(own), pa.int64())], names=["word", "kind", "n"])
-        counts.clear()
 
-    for batch in batches:
-        for text, kind in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
-            counts[kind].update(_words(text.as_py()))
-            if sum(map(len, counts.values())) > HELD_WORDS:
-                yield from flush()
-    yield from flush()
+def _blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Consecutive runs of texts of about ``BLOCK_BYTES`` bytes; a longer text stands alone."""
+    lo = size = 0
+    for i, text in enumerate(texts):
+        if i > lo and size + len(text) > BLOCK_BYTES:
+            yield texts[lo:i]
+            lo, size = i, 0
+        size += len(text)
+    if texts:
+        yield texts[lo:]
+
 
+def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter[bytes] = Counter()
+
+    def flush() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.ndarray]]:
     for batch in batches:
-        for lo in range(0, batch.num_rows, BLOCK_WORDS):
-            part = batch.slice(lo, BLOCK_WORDS)
-            yield part, part.column(0).to_pylist(), part.column(1).to_numpy()
+        for text in _texts(batch.column(0)):
+            counts.update(_words(text))
+            if len(counts) > HELD_WORDS:
+                yield flush()
+                counts.clear()
+    yield flush()
 
 
-def _context_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((wordmodel.ORDERS, 2, 1 << wordmodel.SLOT_BITS))
-    for _, words, times in _blocks(batches):
-        wordmodel.count_contexts(counts, words, times)
-    flat = counts.reshape(-1)
-    used = np.flatnonzero(flat)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(flat[used])], names=["slot", "n"])
+def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count windows: ``n`` in the texts that are learned from, ``uses`` in all."""
+    held: dict[bool, list[np.ndarray]] = {True: [], False: []}
 
+    def flush(learned: bool) -> Iterator[pa.RecordBatch]:
+        if held[learned]:
+            found, uses = np.unique(np.concatenate(held[learned]), return_counts=True)
+            held[learned].clear()
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(uses * learned), pa.array(uses)],
+                                             names=["window", "n", "uses"])
 
-def _weight_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    own = wordmodel.empty_model()
-    own.counts = model.value.counts
-    total = 0
-    for _, words, times in _blocks(batches):
-        wordmodel.learn_weights(own, words, times)
-        total += len(words)
-    if total:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([total], pa.int64()), pa.array([own.weights.ravel().tolist()]),
-             pa.array([own.refined.ravel().tolist()])], names=["words", "weights", "refined"])
+    for batch in batches:
+        for learned in held:
+            own = batch.column(0).filter(pa.array(np.array(batch.column(1).to_pylist(), bool) == learned))
+            for texts in _blocks(_texts(own)):
+                found, inside, _ = bytemodel.windows(texts)
+                held[learned].append(found[inside])
+                if sum(map(len, held[learned])) > HELD_WINDOWS:
+                    yield from flush(learned)
+    for learned in held:
+        yield from flush(learned)
 
 
-def _spell_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    for part, words, _ in _blocks(batches):
-        spelled = wordmodel.log10_probabilities(model.value, words)
-        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(spelled)], names=[*part.schema.names, "spelled"])
+def _group_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put sorted windows (near, window, n) into rows of whole groups: all windows with the same ``near``."""
+    near, found, times = (np.empty(0, np.int64) for _ in range(3))
 
+    def row(hi: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([found[:hi]]), pa.array([times[:hi]])], names=["windows", "times"])
 
-def train_spelling(words: DataFrame) -> wordmodel.SpellingModel:
-    """Fit the spelling model to all training words, those with a count ``n``, on the executors.
+    for batch in batches:
+        near, found, times = (np.concatenate((old, new.to_numpy())) for old, new in zip((near, found, times), batch.columns))
+        opens = int(np.searchsorted(near, near[-1])) if len(near) else 0
+        if opens >= BLOCK_WINDOWS:
+            yield row(opens)
+            near, found, times = near[opens:], found[opens:], times[opens:]
+    if len(found):
+        yield row(len(found))
 
-    Each different word counts once: spelling matters for words that are rare or new.
 
-    Each task runs online over its words; the tasks' weights are averaged by
-    their numbers of words. What reaches the driver has a fixed size.
-    """
-    context = words.sparkSession.sparkContext
-    learned = words.where("n > 0").select("word", F.lit(1).cast("long").alias("n"))
-    model = wordmodel.empty_model()
-    slots = (learned.mapInArrow(_context_batches, "slot int, n double")
-             .groupBy("slot").agg(F.sum("n").cast("float").alias("n")).toArrow())
-    model.counts.reshape(-1)[slots["slot"].to_numpy()] = slots["n"].to_numpy()
-    runs = learned.mapInArrow(partial(_weight_batches, model=context.broadcast(model)),
-                              "words long, weights array<double>, refined array<double>")
-    places = runs.select("words", F.posexplode(F.concat("weights", F.transform(
-        "refined", lambda x: x / F.col("words")))).alias("place", "value"))
-    mean = (places.groupBy("place").agg((F.sum(F.col("value") * F.col("words"))).alias("value"),
-                                        F.sum("words").alias("words")).orderBy("place").collect())
-    if mean:
-        size = model.weights.size
-        model.weights = np.array([r["value"] / r["words"] for r in mean[:size]]).reshape(model.weights.shape)
-        model.refined = np.array([r["value"] for r in mean[size:]]).reshape(model.refined.shape)
-    return model
-
-
-def word_scores(words: DataFrame, totals: list[tuple[int, int]]) -> DataFrame:
-    """``words`` (word, n, kinds) with log10 probabilities: by counts alone, and by the model in each class.
-
-    ``totals`` has the tokens and the different words of all training texts, then those of each class.
-    A class leaves part of its probability to the whole corpus, and that leaves part of its own to the spelling.
-    """
-    model = words.sparkSession.sparkContext.broadcast(train_spelling(words))
-    spelled = stored(words.select("word", "n", "kinds").mapInArrow(
-        partial(_spell_batches, model=model),
-        "word binary, n long, kinds array<long>, spelled double"), "spelled-words")
+def _sum_batches(batches: Iterator[pa.RecordBatch], model, measure) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in batches:
+        for found, times in zip(*batch.columns):
+            total = total + measure(model.value, found.values.to_numpy(), times.values.to_numpy())
+    if np.ndim(total):
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], names=["total"])
+
+
+def _log_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for found, times in zip(*batch.columns):
+            found, times = found.values.to_numpy(), times.values.to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array(bytemodel.log10_probabilities(model.value, found, times))],
+                names=["window", "score"])
 
-    def backed(count, total: tuple[int, int], rest):
-        tokens, types = total
-        return F.greatest(count - DISCOUNT, F.lit(0.0)) / tokens + DISCOUNT * types / tokens * rest if tokens else rest
 
-    anywhere = backed(F.col("n"), totals[0], F.pow(F.lit(10.0), "spelled"))
-    tokens, types = totals[0]
-    base = F.log10((F.col("n") + SMOOTHING) / (tokens + SMOOTHING * (types + 1)))
-    return spelled.withColumn("_anywhere", anywhere).select(
-        "word", "n", F.array(base, *[F.log10(backed(F.col("kinds")[i], total, F.col("_anywhere")))
-                                     for i, total in enumerate(totals[1:])]).alias("scores"))
+def window_scores(windows: DataFrame) -> DataFrame:
+    """(window, score): log10 probability of each window's byte, learned from the counts ``n`` of all windows.
+
+    The weights come from Newton steps whose sums run over all windows on the
+    executors. The driver gets these sums and the counts of short contexts.
+    """
+    context = windows.sparkSession.sparkContext
+    byte, near = F.shiftright("window", 8 * bytemodel.BEFORE), F.shiftright("window", 8 * (bytemodel.BEFORE - 3))
+    short = (windows.groupBy((near.bitwiseAND(0xFFFF00) + byte).alias("key"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    model = bytemodel.empty_model(short["key"].to_numpy(), short["n"].to_numpy())
+    groups = stored(windows.select(near.bitwiseAND(0xFFFFFF).alias("near"), "window", "n")
+                    .repartition("near").sortWithinPartitions("near")
+                    .mapInArrow(_group_batches, "windows array<long>, times array<long>"), "windows")
+
+    def summed(measure, shape: tuple[int, ...]) -> np.ndarray:
+        rows = groups.mapInArrow(partial(_sum_batches, model=context.broadcast(model), measure=measure),
+                                 "total array<double>").collect()
+        return sum((np.array(r.total) for r in rows), np.zeros(int(np.prod(shape)))).reshape(shape)
+
+    for _ in range(PASSES):
+        bytemodel.step(model, summed(bytemodel.slopes, (*model.weights.shape, bytemodel.LENGTHS + 1)))
+    model.refined = summed(bytemodel.outcomes, model.refined.shape)
+    return groups.mapInArrow(partial(_log_batches, model=context.broadcast(model)), "window long, score double")
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
-    """Sum up the scores of frequent words in each text; list the others, which a join looks up."""
-    places, scores = frequent.value
-    row = TaskContext.get().partitionId() << 40
+    """Sum up the counts and scores of what is frequent in each text; list the rest, which joins look up."""
+    known_words, lookup = frequent.value
+    number = TaskContext.get().partitionId() << 40
     for batch in batches:
-        sums, tokens, known, rare_words, rare_times, ends = [], [], [], [], [], [0]
-        for text in batch.column(2).cast(pa.binary()):
-            counts = Counter(_words(text.as_py()))
-            place = np.fromiter((places.get(w, -1) for w in counts), np.int64, len(counts))
-            times = np.fromiter(counts.values(), np.int64, len(counts))
-            found = place >= 0
-            sums.append((times[found] @ scores[place[found]]).tolist())
-            tokens.append(counts.total())
-            known.append(int(times[found].sum()))
-            rare_words += [w for w, hit in zip(counts, found.tolist()) if not hit]
-            rare_times.append(times[~found])
-            ends.append(len(rare_words))
-        rare = pa.StructArray.from_arrays(
-            [pa.array(rare_words, pa.binary()), pa.array(np.concatenate(rare_times or [np.zeros(0, np.int64)]))],
-            ["word", "times"])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(row, row + batch.num_rows)), batch.column(0), batch.column(1),
-             pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(sums, pa.list_(pa.float64())),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)],
-            names=["row", "doc_id", "learned", "tokens", "known", "sums", "rare"])
-        row += batch.num_rows
-
-
-def score_documents(docs: DataFrame, learn, class_col: str | None = None, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+        at = 0
+        for texts in _blocks(_texts(batch.column(2))):
+            tokens, known, gains, rare_words, word_ends = [], [], [], [], [0]
+            for text in texts:
+                words = _words(text)
+                hits = [known_words[w] for w in words if w in known_words]
+                tokens.append(len(words))
+                known.append(len(hits))
+                gains.append(sum(hits))
+                if len(hits) < len(words):
+                    rare_words += [w for w in words if w not in known_words]
+                word_ends.append(len(rare_words))
+            found, inside, starts = bytemodel.windows(texts)
+            scores, missed = lookup.get(found)
+            missed = missed[inside[missed]]
+            scores[~inside] = 0
+            ends = np.append(np.searchsorted(missed, starts), len(missed))
+            rows = batch.slice(at, len(texts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(number, number + len(texts))), rows.column(0), rows.column(1),
+                 pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(gains, pa.float64()),
+                 pa.array(np.add.reduceat(scores, starts)),
+                 pa.ListArray.from_arrays(pa.array(word_ends, pa.int32()), pa.array(rare_words, pa.binary())),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[missed]))],
+                names=["row", "doc_id", "learned", "tokens", "known", "gain", "score", "words", "windows"])
+            number += len(texts)
+            at += len(texts)
+
+
+def score_documents(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, learned, n_tokens, n_known, train_tokens, base_score, score) of every row.
 
     Texts of the rows that meet the condition ``learn`` are counted; all are
-    scored. ``base_score`` comes from smoothed word counts, ``score`` from the
-    model, both as log10 probabilities of the whole text. With ``class_col``,
-    a language for instance, words are also counted by its values. It is only read from
-    rows that are learned from: a text's score weighs all classes by how well they explain it.
-    A null text counts as an empty one, whose only token is its end. If no row is
-    learned from, every word is spelled.
+    scored. ``base_score`` comes from smoothed word counts, whatever the words' order. ``score``
+    comes from the byte model, which reads the text as it is written. Both are
+    log10 probabilities of the whole text. A null text counts as an empty one,
+    whose only token is its end. If no row is learned from, all bytes are equally likely.
     """
-    kind = F.col(class_col).cast("string") if class_col else F.lit(None).cast("string")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learned"),
-                       F.col(text_col).alias("text"), kind.alias("_class"))
-    frequent_classes = [r[0] for r in rows.where("learned and _class is not null").groupBy("_class").count()
-                        .orderBy(F.desc("count"), "_class").limit(CLASSES).collect()]
-    number = F.coalesce(F.array_position(F.array(*map(F.lit, frequent_classes)).cast("array<string>"),
-                                         F.col("_class")), F.lit(0)).cast("int")
-    kinds = range(len(frequent_classes) + 1)
-    words = stored(rows.select("text", F.when(F.col("learned"), number).otherwise(-1).alias("kind"))
-                   .mapInArrow(_count_batches, "word binary, kind int, n long").groupBy("word")
-                   .agg(F.sum("n").alias("n"), F.array(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0))
-                                                         for k in kinds]).alias("kinds")), "words")
-    counted = [F.col("n"), *[F.col("kinds")[k] for k in kinds]]
-    found = words.agg(*[F.sum(c) for c in counted], *[F.count_if(c > 0) for c in counted],
-                      *[F.sum(F.when(F.col("word") == F.lit(END), c)) for c in counted]).first()
-    size = len(counted)
-    used = [0, *[k + 1 for k in kinds if found[k + 1]]] if found[0] else [0, 1]
-    totals = [(found[i] or 0, found[size + i]) for i in used]
-    texts = [found[2 * size + i] or 1 for i in used]
-    words = words.withColumn("kinds", F.array(*[F.col("kinds")[i - 1] for i in used[1:]]))
-    scores = stored(word_scores(words, totals), "word-scores")
-    top = scores.where(F.col("n") > FREQUENT * totals[0][0]).select("word", "scores").toArrow()
+                       F.col(text_col).alias("text"))
+    words = stored(rows.where("learned").select("text").mapInArrow(_word_batches, "word binary, n long")
+                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    windows = stored(rows.select("text", "learned").mapInArrow(_window_batches, "window long, n long, uses long")
+                     .groupBy("window").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "window-counts")
+    scores = stored(window_scores(windows), "window-scores")
+    total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # What a word's count adds to the score of an unseen word.
+    gains = words.select("word", "n", (F.log10(F.col("n") + SMOOTHING) - float(np.log10(SMOOTHING))).alias("_gain"))
+    top = gains.where(F.col("n") > FREQUENT * total).toArrow()
+    uses = windows.agg(F.sum("uses")).first()[0] or 0
+    common = windows.where(F.col("uses") > FREQUENT_WINDOWS * uses).select("window").join(scores, "window").toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast((
-        {word: i for i, word in enumerate(top["word"].to_pylist())},
-        np.array(top["scores"].to_pylist(), float).reshape(-1, len(used))))
+        dict(zip(top["word"].to_pylist(), top["_gain"].to_pylist())),
+        bytemodel.Lookup(common["window"].to_numpy(), common["score"].to_numpy())))
     summed = stored(rows.select("doc_id", "learned", "text").mapInArrow(
         partial(_score_batches, frequent=frequent),
-        "row long, doc_id long, learned boolean, tokens long, known long, sums array<double>, "
-        "rare array<struct<word: binary, times: long>>"), "text-scores")
-    rare = (summed.select("row", F.inline("rare")).join(scores, "word").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("_known"),
-        *[F.sum(F.col("times") * F.col("scores")[i]).alias(f"_{i}") for i in range(len(used))]))
-    total = [F.col("sums")[i] + F.coalesce(f"_{i}", F.lit(0.0)) for i in range(len(used))]
-    each = [t + float(np.log10(n / sum(texts[1:]))) for t, n in zip(total[1:], texts[1:])]
-    best = F.array_max(F.array(*each))
-    score = best + F.log10(sum((F.pow(F.lit(10.0), e - best) for e in each), F.lit(0.0)))
-    return summed.join(rare, "row", "left").select(
+        "row long, doc_id long, learned boolean, tokens long, known long, gain double, score double, "
+        "words array<binary>, windows array<long>"), "text-scores")
+    rare_words = (summed.select("row", F.explode("words").alias("word")).join(gains, "word")
+                  .groupBy("row").agg(F.count("*").alias("_known"), F.sum("_gain").alias("_gain")))
+    rare_windows = (summed.select("row", F.explode("windows").alias("window"))
+                    .join(scores.withColumnRenamed("score", "_score"), "window")
+                    .groupBy("row").agg(F.sum("_score").alias("_score")))
+    unseen = float(np.log10(SMOOTHING / (total + SMOOTHING * (types + 1))))
+    return summed.join(rare_words, "row", "left").join(rare_windows, "row", "left").select(
         "doc_id", "learned", F.col("tokens").alias("n_tokens"),
         (F.col("known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        F.lit(totals[0][0]).cast("long").alias("train_tokens"), total[0].alias("base_score"), score.alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("tokens") * unseen + F.col("gain") + F.coalesce("_gain", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"))
