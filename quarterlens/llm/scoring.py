@@ -21,9 +21,9 @@ SMOOTHING = 0.1
 FREQUENT = 1e-6
 FREQUENT_WINDOWS = 2.5e-7
 HELD_WORDS = 500_000
-HELD_WINDOWS = 1 << 24
-BLOCK_BYTES = 1 << 20
-BLOCK_WINDOWS = 1 << 16
+HELD_WINDOWS = 1 << 20
+BLOCK_BYTES = 1 << 19
+BLOCK_WINDOWS = 1 << 15
 PASSES = 5
 END = b""  # the end of a text counts as a token; no word is empty
 
@@ -33,20 +33,19 @@ def _words(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def _texts(column: pa.Array) -> list[bytes]:
-    return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
-
-
-def _blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
+def _blocks(column: pa.Array) -> Iterator[list[bytes]]:
     """Consecutive runs of texts of about ``BLOCK_BYTES`` bytes; a longer text stands alone."""
-    lo = size = 0
-    for i, text in enumerate(texts):
-        if i > lo and size + len(text) > BLOCK_BYTES:
-            yield texts[lo:i]
-            lo, size = i, 0
+    block: list[bytes] = []
+    size = 0
+    for value in column.cast(pa.binary()):
+        text = value.as_py() or b""
+        if block and size + len(text) > BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+        block.append(text)
         size += len(text)
-    if texts:
-        yield texts[lo:]
+    if block:
+        yield block
 
 
 def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,8 +56,9 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
     for batch in batches:
-        for text in _texts(batch.column(0)):
-            counts.update(_words(text))
+        for texts in _blocks(batch.column(0)):
+            for text in texts:
+                counts.update(_words(text))
             if len(counts) > HELD_WORDS:
                 yield flush()
                 counts.clear()
@@ -67,25 +67,39 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count windows: ``n`` in the texts that are learned from, ``uses`` in all."""
+    none = np.empty(0, np.int64)
+    counted = {True: (none, none), False: (none, none)}
     held: dict[bool, list[np.ndarray]] = {True: [], False: []}
 
-    def flush(learned: bool) -> Iterator[pa.RecordBatch]:
+    def count(learned: bool) -> None:
+        """Add the held windows to those that are counted."""
         if held[learned]:
             found, uses = np.unique(np.concatenate(held[learned]), return_counts=True)
             held[learned].clear()
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(uses * learned), pa.array(uses)],
-                                             names=["window", "n", "uses"])
+            old, before = counted[learned]
+            merged, place = np.unique(np.concatenate((old, found)), return_inverse=True)
+            total = np.bincount(place, np.concatenate((before, uses)), len(merged))
+            counted[learned] = merged, total.astype(np.int64)
+
+    def flush(learned: bool) -> pa.RecordBatch:
+        found, uses = counted[learned]
+        counted[learned] = none, none
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(uses * learned), pa.array(uses)],
+                                          names=["window", "n", "uses"])
 
     for batch in batches:
         for learned in held:
             own = batch.column(0).filter(pa.array(np.array(batch.column(1).to_pylist(), bool) == learned))
-            for texts in _blocks(_texts(own)):
+            for texts in _blocks(own):
                 found, inside, _ = bytemodel.windows(texts)
                 held[learned].append(found[inside])
                 if sum(map(len, held[learned])) > HELD_WINDOWS:
-                    yield from flush(learned)
+                    count(learned)
+                    if len(counted[learned][0]) > HELD_WINDOWS:
+                        yield flush(learned)
     for learned in held:
-        yield from flush(learned)
+        count(learned)
+        yield flush(learned)
 
 
 def _group_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +169,7 @@ def _score_batches(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.R
     number = TaskContext.get().partitionId() << 40
     for batch in batches:
         at = 0
-        for texts in _blocks(_texts(batch.column(2))):
+        for texts in _blocks(batch.column(2)):
             tokens, known, gains, rare_words, word_ends = [], [], [], [], [0]
             for text in texts:
                 words = _words(text)
