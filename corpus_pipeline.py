@@ -22,11 +22,15 @@ def _attach(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a language, and name it where ``lang`` is null.
 
-    Texts without a letter go, null and empty ones too, and so do rows without
-    an id, which later stages couldn't tell apart.
+    Texts without a letter go, null and empty ones too, and so do texts in a script that no
+    known language uses, and rows without an id, which later stages couldn't tell apart.
+    If no document names its language, none can be learned, and all texts with letters stay as they are.
     """
     docs = docs.where("doc_id is not null")
-    found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(r"text rlike '\\p{L}'")
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     decided = found.groupBy("doc_id").agg(F.min("lang_pred").alias("_lang"))
     return (_attach(docs, decided).where(r"text rlike '\\p{L}'")
             .withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns))

@@ -131,12 +131,12 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
 
 
 def _word_scores(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, ...]:
-    """Per word of the texts: scores by language, letters, start in its text, text number."""
+    """Per word of the texts: scores by language, letters, start in its text, text number, if a language fits."""
     letters, starts = _letters(texts)
     at = np.flatnonzero(letters)
     if not len(at):
         none = np.empty(0, np.int64)
-        return np.empty((0, len(model.languages)), np.float32), none, none, none
+        return np.empty((0, len(model.languages)), np.float32), none, none, none, none.astype(bool)
     first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
     begin = at[first]
     length = np.diff(np.append(first, len(at)))
@@ -145,9 +145,10 @@ def _word_scores(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, ..
     # unseen script, and then the word says nothing.
     fits = model.candidates[_tables()[1][letters[begin]]]
     scores = np.where(fits, scores, OUT_OF_SCRIPT * length[:, None])
-    scores[~fits.any(axis=1)] = 0
+    fitting = fits.any(axis=1)
+    scores[~fitting] = 0
     text = np.searchsorted(starts, begin, side="right") - 1
-    return scores.astype(np.float32), length, begin - starts[text], text
+    return scores.astype(np.float32), length, begin - starts[text], text, fitting
 
 
 def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
@@ -197,16 +198,19 @@ def label_texts(texts: list[str | None], model: LanguageModel,
     scores = np.concatenate([p[1] for p in parts] or [np.empty((0, known), np.float32)])
     length, begin, text = (np.concatenate([p[i] + (p[0] if i == 4 else 0) for p in parts]
                                           or [np.empty(0, np.int64)]) for i in (2, 3, 4))
+    fitting = np.concatenate([p[5] for p in parts] or [np.empty(0, bool)])
     counts = np.bincount(text, minlength=len(clean))
     path = best_path(scores, counts, penalty)
-    letters = np.bincount(text * known + path, length, len(clean) * known).reshape(len(clean), known)
-    total = letters.sum(axis=1)
+    letters = np.bincount(text * known + path, length * fitting, len(clean) * known).reshape(len(clean), known)
+    total = np.bincount(text, length, len(clean))
     top = letters.argmax(axis=1)
     share = letters[np.arange(len(clean)), top] / np.maximum(total, 1)
-    names = [model.languages[i] if n else UNKNOWN for i, n in zip(top, total)]
+    names = [model.languages[i] if n else UNKNOWN for i, n in zip(top, letters.max(axis=1))]
+    path = np.where(fitting, path, -1)
     opens = (np.diff(text, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0)
     first = np.flatnonzero(opens)
     last = np.append(first[1:], len(text)) - 1 if len(first) else first
+    first, last = first[fitting[first]], last[fitting[first]]
     spans = pa.StructArray.from_arrays(
         [pa.array(begin[first], pa.int32()), pa.array(begin[last] + length[last], pa.int32()),
          pa.array(model.languages, pa.string()).take(pa.array(path[first]))], ["start", "end", "lang"])
@@ -227,8 +231,9 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 8.0, id_col
 
     ``spans`` lists the stretches of one language in order, as character
     offsets; ``lang_pred`` is the language with most letters and ``score`` its
-    share of them. A text without a letter (null and empty ones too), and any
-    text under a model without languages, gives "und", score 0 and no span.
+    share of all letters. Words in a script that no language of the model uses
+    belong to none. A text without any other word (null and empty ones too), and
+    any text under a model without languages, gives "und", score 0 and no span.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
