@@ -71,23 +71,31 @@ def gaps(stored: DataFrame, max_gap_days: int = MAX_QUARTER_GAP) -> DataFrame:
 def coverage(usable: DataFrame) -> DataFrame:
     """Per symbol and metric of its latest usable fetch: points, numeric values, spine matches.
 
-    The latest fetch per symbol is the max of (fetched_at, response_id), a
-    partial aggregate; its distinct points (a redelivered copy counts once)
-    are counted per metric, and a point is on
+    The latest fetch per symbol is the max of (fetched_at, response_id) over
+    all usable responses, with points or without, a partial aggregate. Every series
+    it names is listed, an empty one with 0 points; its distinct points (a
+    redelivered copy counts once) are counted per metric, and a point is on
     the spine when its period text is one of the same response's eps texts
     (a keyed join on response and text).
     """
-    pts = pl.metric_points(usable)
-    latest = (pts.groupBy("symbol").agg(F.max(F.struct("fetched_at", "response_id")).alias("l"))
+    # A null before the names keeps usable responses without any series.
+    names = F.concat(F.array(F.lit(None).cast("string")), F.map_keys("quarterly"))
+    listed = (usable.select("response_id", "fetched_at", "symbol", F.posexplode_outer(names).alias("place", "metric"))
+              .where(F.col("place").isNotNull()))
+    latest = (listed.groupBy("symbol").agg(F.max(F.struct("fetched_at", "response_id")).alias("l"))
               .select(F.col("l.response_id").alias("response_id")))
-    mine = pts.join(latest, "response_id", "left_semi")
+    series = (listed.where(F.col("metric").isNotNull()).join(latest, "response_id", "left_semi")
+              .select("symbol", "response_id", "metric").distinct())
+    mine = pl.metric_points(usable).join(latest, "response_id", "left_semi")
     spine = (mine.where(F.col("metric") == pl.SPINE_METRIC)
              .select("response_id", "period_text", F.lit(True).alias("on_spine")).distinct())
     marked = mine.join(spine, ["response_id", "period_text"], "left")
-    return marked.groupBy("symbol", "response_id", "metric").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_points"),
-        F.count("value").cast("bigint").alias("n_numeric"),
-        F.count("on_spine").cast("bigint").alias("n_on_spine"))
+    counts = marked.groupBy("symbol", "response_id", "metric").agg(
+        F.count(F.lit(1)).alias("n_points"), F.count("value").alias("n_numeric"),
+        F.count("on_spine").alias("n_on_spine"))
+    return series.join(counts, ["symbol", "response_id", "metric"], "left").select(
+        "symbol", "response_id", "metric",
+        *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_points", "n_numeric", "n_on_spine")])
 
 
 def metric_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,14 +148,18 @@ FROM q WHERE period_after - period_before > {MAX_QUARTER_GAP}
 
 METRIC_COVERAGE_SQL = f"""
 WITH p AS ({METRIC_POINTS_SQL}),
-latest AS (SELECT response_id FROM (
-             SELECT response_id, ROW_NUMBER() OVER (PARTITION BY symbol
-                                                    ORDER BY fetched_at DESC, response_id DESC) AS rn
-             FROM (SELECT DISTINCT symbol, fetched_at, response_id FROM p)) WHERE rn = 1),
-mine AS (SELECT * FROM p WHERE response_id IN (SELECT response_id FROM latest)),
-spine AS (SELECT DISTINCT response_id, period_text FROM mine WHERE metric = 'eps')
-SELECT m.symbol, m.response_id, m.metric, COUNT(*) AS n_points, COUNT(m.value) AS n_numeric,
+r AS (SELECT DISTINCT response_id, symbol, fetched_at, CASE WHEN json_valid(body) THEN body END AS doc
+      FROM responses WHERE endpoint = 'metric' AND status = 200),
+latest AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, response_id DESC) AS rn
+           FROM r WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.series') = 'OBJECT'
+             AND json_type(doc, '$.series.quarterly') = 'OBJECT'),
+names AS (SELECT DISTINCT symbol, response_id, UNNEST(json_keys(doc, '$.series.quarterly')) AS metric
+          FROM latest WHERE rn = 1),
+spine AS (SELECT DISTINCT response_id, period_text FROM p WHERE metric = 'eps')
+SELECT n.symbol, n.response_id, n.metric, COUNT(p.period_text) AS n_points, COUNT(p.value) AS n_numeric,
        COUNT(s.period_text) AS n_on_spine
-FROM mine m LEFT JOIN spine s ON s.response_id = m.response_id AND s.period_text = m.period_text
-GROUP BY m.symbol, m.response_id, m.metric
+FROM names n
+LEFT JOIN p ON p.response_id = n.response_id AND p.symbol = n.symbol AND p.metric = n.metric
+LEFT JOIN spine s ON s.response_id = p.response_id AND s.period_text = p.period_text
+GROUP BY n.symbol, n.response_id, n.metric
 """

@@ -73,3 +73,15 @@ def test_bad_dates_outside_eps_never_fail_a_join(spark):
     latest = dg.latest_payload_facts(pl.metric_sections(responses))
     rows = dg.restatements(stored, latest).collect()
     assert [(r.metric, r.stored_value, r.latest_value) for r in rows] == [("eps", 1.0, 2.0)]
+
+
+def test_coverage_lists_empty_series_of_the_latest_fetch(spark):
+    t0 = dt.datetime(2025, 1, 6)
+    # Made-up payloads for the test: the later fetch lists its series without points.
+    bodies = [{"series": {"quarterly": {"eps": [{"period": "2023-03-31", "v": 1.0}]}}},
+              {"series": {"quarterly": {"eps": [], "netMargin": []}}}]
+    responses = spark.createDataFrame(
+        [(i, "AAA", "metric", 200, json.dumps(b), t0 + dt.timedelta(days=i)) for i, b in enumerate(bodies)],
+        schemas.RESPONSES)
+    rows = dg.coverage(pl.metric_sections(responses)).collect()
+    assert sorted(map(tuple, rows)) == [("AAA", 1, "eps", 0, 0, 0), ("AAA", 1, "netMargin", 0, 0, 0)]
