@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.llm import (
+    alignment,
+    collocations,
     language,
     licenses,
     mixing,
@@ -15,6 +17,7 @@ from quarterlens.llm import (
     sharding,
     simhash,
     tokens,
+    urls,
     walks,
 )
 
@@ -88,3 +91,27 @@ def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = scoring.score_documents(documents(spark, sf_dir), F.expr("crc32(cast(doc_id as string)) % 10 != 0"))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.collocations(documents(spark, sf_dir))
+
+
+URL_RULES = [
+    urls.Rule("org", "/", urls.ALLOW),
+    urls.Rule("example.org", "/es/", urls.BLOCK),
+    urls.Rule("example.org", "/en/1", urls.BLOCK),
+    urls.Rule("com", "/fr/", urls.ALLOW),
+    urls.Rule("com", "/de/", urls.BLOCK),
+]
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return urls.judge(spark.read.parquet(f"{sf_dir}/pages.parquet"), URL_RULES)
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer meet in every document."""
+    return alignment.align_tokenizers(documents(spark, sf_dir))
