@@ -16,8 +16,8 @@ from quarterlens.sources.schemas import MEASURES, QUARTERLY
 from quarterlens.sources.tables import materialize, new_folder
 
 
-def batch_facts(rows: DataFrame) -> DataFrame:
-    """One fact row per (symbol, period): the earliest response's whole row.
+def earliest_facts(rows: DataFrame) -> DataFrame:
+    """One fact row per (symbol, period), the earliest response's whole row, with when it was fetched.
 
     Ties on fetched_at go to the smaller response_id; within one response, of
     two period texts naming the same date the first in text order wins. The
@@ -28,9 +28,13 @@ def batch_facts(rows: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("fetched_at", "response_id", "period_text", "period_type", *MEASURES))
     merged = rows.groupBy("symbol", "period").agg(first.alias("r"))
-    return merged.select(F.col("r.response_id").alias("response_id"), "symbol", "period",
-                         F.col("r.period_type").alias("period_type"),
-                         *[F.col(f"r.{m}").alias(m) for m in MEASURES])
+    return merged.select("r.response_id", "symbol", "period", "r.period_type", *[f"r.{m}" for m in MEASURES],
+                         "r.fetched_at")
+
+
+def batch_facts(rows: DataFrame) -> DataFrame:
+    """One fact row per (symbol, period) of a batch: the earliest response's whole row."""
+    return earliest_facts(rows).drop("fetched_at")
 
 
 def unstored_facts(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -50,20 +54,21 @@ def max_id(stored: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(new: DataFrame, base_id: int, folder: str | None = None) -> DataFrame:
-    """Number new rows base_id + 1, 2, ... in (symbol, period) order; symbols by UTF-8 bytes.
+def assign_ids(new: DataFrame, base_id: int, folder: str | None = None,
+               order: tuple[str, ...] = ("symbol", "period")) -> DataFrame:
+    """Number new rows base_id + 1, 2, ... by ``order``; texts by their UTF-8 bytes.
 
-    Rows are dealt by ranges of (symbol, period) and written once under
+    Rows are dealt by ranges of ``order`` and written once under
     ``folder`` (a new one by default), which fixes the ranges. A row's id is
     the number of rows in the ranges before, one total for each, plus its place in its own.
     """
     spark = new.sparkSession
-    ranged = materialize(new.repartitionByRange("symbol", "period").withColumn("_range", F.spark_partition_id()),
+    ranged = materialize(new.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()),
                          folder or new_folder(spark, "ids"), "ranged")
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).select(
         "_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy("symbol", "period"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return ranged.join(offsets, "_range").withColumn(
         "id", (F.lit(base_id) + F.col("_offset") + place).cast("bigint")).drop("_range", "_offset")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterlens.operators.features import MODEL_FEATURES
+from quarterlens.operators.medians import exact_medians
 from quarterlens.sources.schemas import MEASURES
 
 HISTORY_FIELDS = ["period", "period_type", *MEASURES]
@@ -40,3 +42,21 @@ def orphan_facts(facts: DataFrame, companies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"))
+
+
+def sector_trends(features: DataFrame, companies: DataFrame, folder: str) -> DataFrame:
+    """Number of facts and symbols, and the median of each model feature, by sector and calendar quarter.
+
+    Sectors are compared without case and surrounding white space; facts
+    without a company or a sector belong to the sector ``""``. Scratch tables go under ``folder``.
+    """
+    sector = F.lower(F.regexp_replace(F.coalesce("sector", F.lit("")), r"(?U)^\s+|\s+$", ""))
+    group = ["sector", "quarter_start"]
+    rows = features.join(companies.select("symbol", "sector"), "symbol", "left").select(
+        sector.alias("sector"), F.trunc("period", "quarter").alias("quarter_start"), "symbol", *MODEL_FEATURES)
+    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n_facts"), F.count_distinct("symbol").alias("n_symbols"))
+    values = rows.select(*group, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in MODEL_FEATURES])).alias("m")).select(*group, "m.*")
+    medians = exact_medians(values, [*group, "measure"], "value", folder).groupBy(*group).agg(
+        *[F.max(F.when(F.col("measure") == c, F.col("median"))).alias(f"median_{c}") for c in MODEL_FEATURES])
+    return sizes.join(medians, group, "left")

@@ -137,6 +137,81 @@ def predict(split: DataFrame) -> DataFrame:
     return rows.groupBy(KEY).applyInPandas(_fit_and_predict, PREDICTION_SCHEMA)
 
 
+BACKTEST_SCHEMA = ("symbol string, period date, n_train bigint, current_eps double, target_eps_growth double, "
+                   "pred_growth double")
+
+
+def _refit_each_quarter(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(TIME).reset_index(drop=True)
+    asked = np.flatnonzero(pdf["split"] == "test")
+    x, found = pdf[MODEL_FEATURES].to_numpy(dtype=float), []
+    for k in asked:
+        coef, intercept, _ = _fit(pdf.iloc[:k])
+        found.append(intercept + x[k] @ coef)
+    rows = pdf.iloc[asked]
+    return pd.DataFrame({"symbol": rows[KEY], "period": rows[TIME], "n_train": asked, "current_eps": rows["current_eps"],
+                         LABEL: rows[LABEL], "pred_growth": np.array(found, float)})
+
+
+def walk_forward(split: DataFrame) -> DataFrame:
+    """Score each test row with a model fitted on all complete rows of its symbol before it.
+
+    A row's own target is not among them, nor is any later one, so what
+    follows a quarter never changes its forecast. A symbol has one row for each quarter, so refitting stays small.
+    """
+    rows = split.select(KEY, TIME, "current_eps", LABEL, *MODEL_FEATURES, "split")
+    scored = rows.groupBy(KEY).applyInPandas(_refit_each_quarter, BACKTEST_SCHEMA)
+    return scored.select(KEY, TIME, "n_train", "current_eps", "pred_growth",
+                         to_level("current_eps", "pred_growth").alias("pred_eps"),
+                         to_level("current_eps", LABEL).alias("actual_eps"))
+
+
+def _line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float, float] | None:
+    """Least-squares line of y on x: (slope, sum of squares of x, of y, of the errors); None if x is constant.
+
+    Errors too small to tell from rounding count as none.
+    """
+    if len(x) == 0 or x.min() == x.max():
+        return None
+    dx, dy = x - x.mean(), np.zeros(len(y)) if y.min() == y.max() else y - y.mean()
+    slope = (dx @ dy) / (dx @ dx)
+    errors = dy - slope * dx
+    errors = errors if np.abs(errors).max() > RCOND * np.abs(y).max() else np.zeros(len(y))
+    return float(slope), float(dx @ dx), float(dy @ dy), float(errors @ errors)
+
+
+def _assumptions(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(TIME)
+    y = pdf[LABEL].to_numpy(dtype=float)
+    fuller = pagan = None
+    line = _line(y[:-1], np.diff(y))
+    if line and line[3] > 0:
+        fuller = line[0] / np.sqrt(line[3] / (len(y) - 3) / line[1])
+    test = pdf[pdf["split"] == "test"]
+    coef, intercept, _ = _fit(pdf[pdf["split"] == "train"])
+    miss = test[LABEL].to_numpy(dtype=float) - intercept - test[MODEL_FEATURES].to_numpy(dtype=float) @ coef
+    squares = (test["current_eps"].to_numpy(dtype=float) * miss) ** 2
+    days = pd.to_datetime(test[TIME]).to_numpy().astype("datetime64[D]").astype(float)
+    line = _line(days, squares)
+    if line and line[2] > 0:
+        pagan = len(test) * min(1.0, max(0.0, 1 - line[3] / line[2]))
+    return pd.DataFrame({"symbol": [pdf[KEY].iloc[0]], "n_rows": [len(pdf)], "n_test": [len(test)],
+                         "dickey_fuller": [fuller], "breusch_pagan": [pagan]})
+
+
+def assumptions(split: DataFrame) -> DataFrame:
+    """Per symbol, a statistic for stationary growth and one for evenly spread residuals.
+
+    ``dickey_fuller`` is the slope of the growth target's change on its value
+    before, divided by the slope's standard error. ``breusch_pagan`` is the
+    number of test rows times the R squared of their squared residuals on the
+    date. Either is NULL where it would divide by zero.
+    """
+    rows = split.select(KEY, TIME, "current_eps", LABEL, *MODEL_FEATURES, "split")
+    return rows.groupBy(KEY).applyInPandas(
+        _assumptions, "symbol string, n_rows bigint, n_test bigint, dickey_fuller double, breusch_pagan double")
+
+
 def to_level(base: str, growth_col) -> F.Column:
     """Rebuild a level from a base and a growth rate: base * (1 + growth)."""
     g = F.col(growth_col) if isinstance(growth_col, str) else growth_col

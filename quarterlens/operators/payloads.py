@@ -102,8 +102,9 @@ def decode_batch(responses: DataFrame, metrics: list[str] | None = None) -> Data
     object at series.quarterly); and for every status-200 body the
     quarantine ``reason`` (NULL when it can feed a load).
 
-    A body is read as the only element of a list, so that text after the
-    document, which the parser would pass over, makes it invalid. Of a repeated key the
+    A body is read as the first of two elements of a list, and its own hash as
+    the second, so that text after the document, which the parser would pass
+    over, makes it invalid even if it closes the list. Of a repeated key the
     last value holds where the session sets ``spark.sql.variant.allowDuplicateKeys``.
 
     The parse runs inside a one-element ``explode_outer``: a generator is an
@@ -111,11 +112,12 @@ def decode_batch(responses: DataFrame, metrics: list[str] | None = None) -> Data
     decoded field (``reason``, ``valid``) stays above the parse instead of
     being rewritten into a second parse below it.
     """
-    parsed = responses.select("response_id", "symbol", "endpoint", "status", "fetched_at",
+    mark = F.xxhash64("body").cast("string")
+    parsed = responses.select("response_id", "symbol", "endpoint", "status", "fetched_at", mark.alias("mark"),
                               F.explode_outer(F.array(F.try_parse_json(
-                                  F.concat(F.lit("["), "body", F.lit("]"))))).alias("listed"))
-    only = F.try_variant_get("listed", "$[1]", "variant").isNull()
-    parsed = parsed.withColumn("doc", F.when(only, F.try_variant_get("listed", "$[0]", "variant")))
+                                  F.concat(F.lit("["), "body", F.lit(","), mark, F.lit("]"))))).alias("listed"))
+    whole = F.try_variant_get("listed", "$[1]", "string") == F.col("mark")
+    parsed = parsed.withColumn("doc", F.when(whole, F.try_variant_get("listed", "$[0]", "variant")))
     doc = F.col("doc")
     ok = F.col("status") == 200
     is_profile = ok & (F.col("endpoint") == PROFILE)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlens.operators import keys
+from quarterlens.operators import history, keys
 from quarterlens.operators import payloads as pl
 from quarterlens.sources.tables import materialize, new_folder, read_responses, read_table
 
@@ -103,6 +103,16 @@ def new_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keys.numbered(fresh, keys.max_id(stored))
 
 
+def fact_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every restatement of each quarterly fact, with the time in which it was the latest statement."""
+    return history.fact_versions(pl.payload_facts(usable_metrics(spark, tables_dir)))
+
+
+def fetch_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request followed through its rate-limited tries to its answer."""
+    return history.fetch_calls(responses(spark, tables_dir))
+
+
 def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful responses whose bodies cannot feed a load, with the reason."""
     return pl.quarantine(responses(spark, tables_dir))

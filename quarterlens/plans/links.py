@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators import links
-from quarterlens.sources.tables import describe_tables, open_tables, read_table
+from quarterlens.operators.features import feature_table
+from quarterlens.plans.features import FEATURES_SQL
+from quarterlens.sources.tables import describe_tables, new_folder, open_tables, read_table
 
 
 def open_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open (creating when absent) both stored tables and list their declared columns."""
-    return describe_tables(spark, open_tables(spark, tables_dir))
+    """Open (creating when absent) both stored tables and list their columns as the files hold them."""
+    open_tables(spark, tables_dir)
+    return describe_tables(spark, tables_dir)
+
+
+def sector_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical growth, momentum, margin and debt of each sector's companies per calendar quarter."""
+    features = feature_table(read_table(spark, tables_dir, "financial_metrics"))
+    return links.sector_trends(features, read_table(spark, tables_dir, "companies"), new_folder(spark, "sectors"))
 
 
 def facts_with_company(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +52,12 @@ FROM financial_metrics f
 WHERE NOT EXISTS (SELECT 1 FROM companies c WHERE c.symbol = f.symbol)
 GROUP BY symbol
 """
+
+SECTOR_TRENDS_SQL = f"""
+SELECT LOWER(TRIM(COALESCE(c.sector, ''), E' \\t\\n\\r')) AS sector, CAST(DATE_TRUNC('quarter', f.period) AS DATE) AS quarter_start,
+  COUNT(*) AS n_facts, COUNT(DISTINCT f.symbol) AS n_symbols,
+  MEDIAN(f.sales_growth_yoy) AS median_sales_growth_yoy, MEDIAN(f.eps_momentum_qoq) AS median_eps_momentum_qoq,
+  MEDIAN(f.net_margin) AS median_net_margin, MEDIAN(f.total_debt_to_equity) AS median_total_debt_to_equity
+FROM ({FEATURES_SQL}) f LEFT JOIN companies c ON f.symbol = c.symbol
+GROUP BY ALL
+"""

@@ -1,6 +1,7 @@
 """The load job: one batch of landed responses into the stored tables, insert-if-absent.
 
-``plan_load`` states every result lazily; ``load`` materialises the new rows
+``plan_load`` states every result over the raw batch (numbering new facts decodes it once and writes their ranges to a
+scratch folder); ``load`` materialises the new rows
 and the per-symbol report (Parquet written under the shared checkpoint
 folder) *before* anything is written to the store, then appends. Because the new rows are an anti
 join against what is stored, a load is idempotent and restartable: a run that
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from quarterlens.functions.columns import parse_period
 from quarterlens.operators import keys
 from quarterlens.operators import payloads as pl
+from quarterlens.plans.fetching import keep_fetch_queue
+from quarterlens.sources.checks import require_declared_schema
 from quarterlens.sources.schemas import METRIC_COLUMNS
 from quarterlens.sources.tables import (append, materialize, new_folder, open_tables, path_exists,
                                        read_table, remove_folder, table_path)
@@ -66,7 +69,11 @@ def load_report(summary: DataFrame, stored_companies: DataFrame, new_facts: Data
 
 def plan_load(batch: DataFrame, companies: DataFrame, facts: DataFrame,
               base_id: int | None = None) -> LoadPlan:
-    """Everything a load would write and report, as lazy DataFrames over the raw batch."""
+    """Everything a load would write and report, without writing to the store.
+
+    Numbering the new facts runs at once and leaves a folder of their ranges,
+    which the returned DataFrames read, in the shared scratch space.
+    """
     return _plan(pl.decode_batch(batch, list(METRIC_COLUMNS)), companies, facts, base_id)
 
 
@@ -83,27 +90,35 @@ def _plan(decoded: DataFrame, companies: DataFrame, facts: DataFrame,
 def load(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
     """Load ``batch`` into the tables under ``store_root`` and return the per-symbol report.
 
-    The batch is decoded once and written to a scratch table (the only pass
-    over raw bodies). New facts are materialised next (an eps period that is
-    not a date fails the job here, before any write to the store), then the
-    report; only then are the stored tables appended.
-    Quarantined responses are kept apart in their own table. Scratch tables
-    live in a fresh folder under the shared checkpoint folder; all but the
-    report are removed at the end, also when the load fails.
+    The load stops before it writes if a stored table lacks a declared column
+    or holds another type. The batch is decoded once and written to a scratch
+    table (the only pass over raw bodies), which is removed at the end, also when the load fails.
+    """
+    require_declared_schema(spark, store_root)
+    run = new_folder(spark, "load")
+    try:
+        return load_decoded(spark, materialize(pl.decode_batch(batch, list(METRIC_COLUMNS)), run, "decoded"), store_root)
+    finally:
+        remove_folder(spark, run)
+
+
+def load_decoded(spark: SparkSession, decoded: DataFrame, store_root: str) -> DataFrame:
+    """Load responses that are decoded and stored already.
+
+    New facts are materialised first (an eps period that is not a date fails
+    the job here, before any write to the store), then the report; only then
+    are the stored tables appended. Quarantined responses are kept apart in
+    their own table, and so are the calls that were rate limited and have no answer yet.
     """
     tables = open_tables(spark, store_root)
     run = new_folder(spark, "load")
     try:
-        decoded = materialize(pl.decode_batch(batch, list(METRIC_COLUMNS)), run, "decoded")
-        companies = materialize(keys.unstored_companies(
-            pl.company_rows(pl.profiles_of(decoded)), tables["companies"]), run, "new_companies")
-        merged = keys.batch_facts(pl.payload_fact_rows(pl.sections_of(decoded)))
-        stored = tables["financial_metrics"]
-        fresh = keys.unstored_facts(merged, stored)
-        new_facts = materialize(keys.numbered(fresh, keys.max_id(stored), run), run, "new_facts")
+        companies = materialize(new_company_rows(decoded, tables["companies"]), run, "new_companies")
+        new_facts = materialize(new_fact_rows(decoded, tables["financial_metrics"], run), run, "new_facts")
         report = materialize(load_report(batch_summary(decoded), tables["companies"], new_facts),
                              new_folder(spark, "load-report"), "report")
-        _keep_quarantine(spark, pl.quarantine_of(decoded), store_root)
+        keep_quarantine(spark, pl.quarantine_of(decoded), store_root)
+        keep_fetch_queue(spark, decoded, store_root)
         append(companies, store_root, "companies")
         append(new_facts, store_root, "financial_metrics")
     finally:
@@ -111,7 +126,18 @@ def load(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
     return report
 
 
-def _keep_quarantine(spark: SparkSession, rows: DataFrame, store_root: str) -> None:
+def new_company_rows(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+    """Company rows of a decoded batch whose symbol is not stored yet."""
+    return keys.unstored_companies(pl.company_rows(pl.profiles_of(decoded)), stored)
+
+
+def new_fact_rows(decoded: DataFrame, stored: DataFrame, folder: str) -> DataFrame:
+    """Numbered fact rows of a decoded batch whose key is not stored yet; ranges are written under ``folder``."""
+    merged = keys.batch_facts(pl.payload_fact_rows(pl.sections_of(decoded)))
+    return keys.numbered(keys.unstored_facts(merged, stored), keys.max_id(stored), folder)
+
+
+def keep_quarantine(spark: SparkSession, rows: DataFrame, store_root: str) -> None:
     """Append quarantined responses not already kept (by response_id)."""
     path = table_path(store_root, QUARANTINE)
     if path_exists(spark, path):

@@ -111,6 +111,16 @@ def verdict_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.verdict_summary(symbols, result.forecasts, result.scores)
 
 
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each test quarter forecast by a model of all outcomes known by then."""
+    return md.walk_forward(md.time_split(fx.complete_rows(read_features(spark, tables_dir))))
+
+
+def model_assumptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each modelled symbol's growth is stationary and its residuals evenly spread, in numbers."""
+    return md.assumptions(md.time_split(fx.complete_rows(read_features(spark, tables_dir))))
+
+
 # --- The same results in SQL (DuckDB dialect), where SQL can state them ------------------
 
 SAMPLE_SIZES_SQL = f"""

@@ -15,7 +15,7 @@ from quarterlens.operators import features as fx
 from quarterlens.plans.load import load, stored_facts
 from quarterlens.sources import versions as vs
 
-from quarterlens.sources.tables import table_path
+from quarterlens.sources.tables import read_table, table_path
 
 FEATURE_TABLE = "features"
 FEATURE_KEY = ["symbol", "period"]
@@ -62,17 +62,28 @@ def merge_features(spark: SparkSession, store_root: str, symbols: DataFrame) ->
     return version
 
 
-def load_and_refresh(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
-    """Load a batch, then merge the feature rows of every symbol with a fact that lacks one.
+def refresh_features(spark: SparkSession, store_root: str) -> None:
+    """Merge the feature rows of every symbol with a stored fact that lacks one; build an absent table.
 
-    These are the symbols that gained facts now, or in an earlier run that
-    stopped before its merge. Returns the current feature table.
+    These are the symbols that gained facts since the last refresh, also in a run that stopped before its own.
     """
-    load(spark, batch, store_root)
+    if not vs.versions(spark, feature_table_path(store_root)):
+        build_feature_table(spark, store_root)
+        return
     facts = fx.quarterly_only(stored_facts(spark, store_root)).select(*FEATURE_KEY)
     missing = facts.join(read_feature_table(spark, store_root), FEATURE_KEY, "left_anti")
     merge_features(spark, store_root, missing)
-    return read_feature_table(spark, store_root)
 
 
+def load_and_refresh(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
+    """Load a batch, bring the feature table up to date and return it."""
+    load(spark, batch, store_root)
+    refresh_features(spark, store_root)
+    return read_feature_table(spark, store_root)
+
 
+def company_features(spark: SparkSession, store_root: str) -> DataFrame:
+    """The current feature table with each company's name and sector, NULL where there is no company."""
+    companies = read_table(spark, store_root, "companies").select("symbol", "name", "sector")
+    return read_feature_table(spark, store_root).join(companies, "symbol", "left").select(
+        "symbol", "name", "sector", *fx.FEATURE_COLUMNS[1:])

@@ -50,13 +50,12 @@ def open_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return opened
 
 
-def describe_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table and column, in declared order, with Spark's type names."""
-    rows = [
-        (name, pos, field.name, field.dataType.simpleString())
-        for name, df in tables.items()
-        for pos, field in enumerate(df.schema.fields, start=1)
-    ]
+def describe_tables(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stored table and declared column, with the type that the stored files hold."""
+    rows = []
+    for name, declared in schemas.STORED_TABLES.items():
+        held = {f.name.lower(): f.dataType.simpleString() for f in spark.read.parquet(table_path(root, name)).schema}
+        rows += [(name, pos, column, held.get(column)) for pos, column in enumerate(declared.fieldNames(), start=1)]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string")
 
@@ -99,14 +98,19 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
     return f"{workspace(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
+DECODE_PARTITIONS = "quarterlens.decode.partitions"
+
+
 def read_responses(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """The landed responses under ``root``, with the declared schema.
 
-    ``partitions`` deals the rows to that many tasks before they are decoded,
-    at the price of a shuffle of raw bodies: it helps where a table is one
-    large row group, which a single task would read.
+    ``partitions``, or else the session's ``quarterlens.decode.partitions``,
+    deals the rows to that many tasks before they are decoded, at the price of
+    a shuffle of raw bodies: it helps where a table is one large row group,
+    which a single task would read. Tables of many files need neither.
     """
     rows = read_table(spark, root, "responses")
+    partitions = partitions or int(spark.conf.get(DECODE_PARTITIONS, "0"))
     return rows.repartition(partitions) if partitions else rows
 
 

@@ -262,3 +262,61 @@ def test_forecast_levels_and_residuals(spark, sf001):
     assert np.allclose(both.naive_eps, both.current_eps)
     res = pm.residuals(spark, sf001).toPandas().merge(comp, on=["symbol", "period"])
     assert np.allclose(res.residual, res.actual_eps - res.pred_eps)
+
+
+def _complete(spark, sf001):
+    rows = pm.time_split(spark, sf001).toPandas().sort_values(["symbol", "period"])
+    return {symbol: group.reset_index(drop=True) for symbol, group in rows.groupby("symbol")}
+
+
+def _minimum_norm(train):
+    """Intercept and slopes by the pseudo-inverse of the centred features."""
+    x, y = train[md.MODEL_FEATURES].to_numpy(float), train["target_eps_growth"].to_numpy(float)
+    slopes = np.linalg.pinv(x - x.mean(axis=0), rcond=1e-12) @ (y - y.mean())
+    return y.mean() - x.mean(axis=0) @ slopes, slopes
+
+
+def test_backtest_knows_only_the_past(spark, sf001):
+    found = pm.walk_forward_backtest(spark, sf001).toPandas().set_index(["symbol", "period"])
+    groups, seen = _complete(spark, sf001), 0
+    for symbol, rows in groups.items():
+        for k in np.flatnonzero(rows["split"] == "test"):
+            row, got = rows.iloc[k], found.loc[(symbol, rows["period"][k])]
+            intercept, slopes = _minimum_norm(rows.iloc[:k])
+            want = intercept + row[md.MODEL_FEATURES].to_numpy(float) @ slopes
+            assert got.n_train == k and np.isclose(got.pred_growth, want, rtol=1e-6, atol=1e-9)
+            assert np.isclose(got.actual_eps, row.current_eps * (1 + row.target_eps_growth))
+            seen += 1
+    assert seen == len(found)
+    first = found.reset_index().sort_values("period").drop_duplicates("symbol").set_index(["symbol", "period"])
+    fixed = pm.test_predictions(spark, sf001).toPandas().set_index(["symbol", "period"]).loc[first.index]
+    assert np.allclose(first.pred_growth, fixed.pred_growth, rtol=1e-9)
+
+
+def test_assumption_statistics_equal_plain_regressions(spark, sf001):
+    found = pm.model_assumptions(spark, sf001).toPandas().set_index("symbol")
+    groups = _complete(spark, sf001)
+    assert set(found.index) == set(groups)
+    for symbol, rows in groups.items():
+        y = rows["target_eps_growth"].to_numpy(float)
+        design = np.column_stack([np.ones(len(y) - 1), y[:-1]])
+        beta = np.linalg.solve(design.T @ design, design.T @ np.diff(y))
+        errors = np.diff(y) - design @ beta
+        error = np.sqrt(errors @ errors / (len(y) - 3) * np.linalg.inv(design.T @ design)[1, 1])
+        test = rows[rows["split"] == "test"]
+        intercept, slopes = _minimum_norm(rows[rows["split"] == "train"])
+        squares = (test["current_eps"] * (test["target_eps_growth"] - intercept - test[md.MODEL_FEATURES].to_numpy(float) @ slopes)) ** 2
+        days = pd.to_datetime(test["period"]).map(pd.Timestamp.toordinal)
+        got = found.loc[symbol]
+        assert (got.n_rows, got.n_test) == (len(rows), len(test))
+        assert np.isclose(got.dickey_fuller, beta[1] / error, rtol=1e-6)
+        assert np.isclose(got.breusch_pagan, len(test) * np.corrcoef(days, squares)[0, 1] ** 2, rtol=1e-5, atol=1e-7)
+
+
+def test_constant_series_have_no_statistic():
+    import datetime as dt
+    n = 12
+    rows = pd.DataFrame({"symbol": "AAA", "period": [dt.date(2000 + i, 3, 31) for i in range(n)], "current_eps": 1.0,
+                         "target_eps_growth": 0.1, "split": ["train"] * 9 + ["test"] * 3} | {c: 0.3 for c in md.MODEL_FEATURES})
+    got = md._assumptions(rows).iloc[0]
+    assert got.dickey_fuller is None and got.breusch_pagan is None
