@@ -1,14 +1,17 @@
 """Phrases whose words keep together, counted inside the distinct chunks of a corpus.
 
-Texts are parsed into chunks that end where the words themselves say so: a window of words whose
-hash is a multiple of ``PERIOD`` closes one chunk and opens the next, so equal passages give equal
-chunks. Windows are one word shorter than the longest phrase, so each occurrence lies whole in the
-chunk that holds its first word outside the closing window, and is counted there alone. Each
-distinct chunk is then read once, with the number of times it occurs.
+Texts are parsed into chunks that end where their own words say so, so equal passages give equal
+chunks. No phrase crosses a stop; a chunk ends at one if the hash of the words before it is a
+multiple of ``PIECES_A_CHUNK``. A long stretch without stops also ends where the hash of a window of words is a
+multiple of ``PERIOD``, and the next chunk opens with that window. Windows are one word shorter
+than the longest phrase, so each occurrence lies whole in the chunk that holds its first word
+outside the closing window, and is counted there alone. Each distinct chunk is then read once,
+with the number of times it occurs.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -20,20 +23,24 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from quarterlens.llm.scratch import stored
 
 LONGEST = 5
-PERIOD = 16
+PERIOD = 32
+LONG_PIECE = 32
+PIECES_A_CHUNK = 8
 STEP_CHARS = 1 << 23
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 3 << 19
 UNKNOWN = "und"
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Stops and line breaks end a piece, which no phrase crosses; spaces and tabs part its words.
 PIECES = str.maketrans(dict.fromkeys(".,;:!?\v\f\r", "\n") | {"\t": " "} | dict(zip(ascii_uppercase, ascii_lowercase)))
 
 
-def chunks(words: list[str], overlap: int) -> Iterator[tuple[str, bool]]:
-    """The chunks of one piece, each with whether its last ``overlap`` words open the next one."""
+def windows(words: list[str], overlap: int) -> Iterator[tuple[str, bool]]:
+    """The parts of one long piece, each with whether its last ``overlap`` words open the next one."""
     start = 0
     for i in range(1, len(words) - overlap):
         if crc32(" ".join(words[i:i + overlap]).encode()) % PERIOD == 0:
@@ -42,6 +49,31 @@ def chunks(words: list[str], overlap: int) -> Iterator[tuple[str, bool]]:
     yield " ".join(words[start:]), False
 
 
+def chunks(text: str, overlap: int) -> Iterator[tuple[str, bool]]:
+    """The chunks of a text: pieces joined by line breaks, and whether the last ``overlap`` words open the next chunk."""
+    text = text.translate(PIECES)
+    if "  " in text:
+        text = re.sub("  +", " ", text)
+    held = []
+    for piece in text.split("\n"):
+        piece = piece.strip(" ")
+        if not piece:
+            continue
+        if piece.count(" ") < LONG_PIECE:
+            held.append(piece)
+        else:
+            for part, shared in windows(piece.split(" "), overlap):
+                held.append(part)
+                if shared:
+                    yield "\n".join(held), True
+                    held = []
+        if crc32(piece.encode()) % PIECES_A_CHUNK == 0:
+            yield "\n".join(held), False
+            held = []
+    if held:
+        yield "\n".join(held), False
+
+
 CHUNK_SCHEMA = "lang string, chunk string, shared boolean, n long"
 
 
@@ -58,13 +90,8 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py() or ""
-            for piece in text.translate(PIECES).split("\n"):
-                words = [w for w in piece.split(" ") if w]
-                if len(words) > overlap + 1:
-                    for chunk, shared in chunks(words, overlap):
-                        found[lang, chunk, shared] += 1
-                elif words:
-                    found[lang, " ".join(words), False] += 1
+            for chunk, shared in chunks(text, overlap):
+                found[lang, chunk, shared] += 1
             chars += len(text)
             if chars >= STEP_CHARS and found:
                 yield rows()
@@ -75,56 +102,59 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[
 
 
 class Block:
-    """Chunks of one language as arrays of word codes, for counting phrases of any length."""
+    """Pieces of one language as arrays, for counting phrases of any length.
+
+    ``left`` is the number of words from each position to the end of its
+    piece, ``times`` how often the position counts: not at all in closing
+    words. Line breaks between pieces have a position too.
+    """
 
-    def __init__(self, text: str, shared: np.ndarray, times: np.ndarray, overlap: int):
+    def __init__(self, lang: str, text: str, shared: np.ndarray, times: np.ndarray, overlap: int):
         self.words = text.replace("\n", " \n ").split(" ")
         vocabulary: dict[str, int] = {"\n": 0}
         self.codes = np.array([vocabulary.setdefault(w, len(vocabulary)) for w in self.words], np.int64)
-        self.vocabulary = vocabulary
-        ends = np.append(np.flatnonzero(self.codes == 0), len(self.codes))
-        chunk = np.cumsum(self.codes == 0)
-        self.left = ends[np.minimum(chunk, len(ends) - 1)] - np.arange(len(self.codes))
-        self.left[self.codes == 0] = 0
-        owned = self.left > np.where(shared, overlap, 0)[np.minimum(chunk, len(shared) - 1)]
-        self.times = np.where(owned, times[np.minimum(chunk, len(times) - 1)], 0)
-
-    def pairs(self) -> np.ndarray:
-        """The key of the two words from each position on."""
-        return self.codes * len(self.vocabulary) + np.append(self.codes[1:], 0)
-
-    def count(self, keys: np.ndarray, at: np.ndarray, length: int) -> tuple[list[str], np.ndarray]:
-        """The phrases that start at the positions ``at``, and their occurrences."""
-        _, first, place = np.unique(keys[at], return_index=True, return_inverse=True)
-        n = np.zeros(len(first), np.int64)
-        np.add.at(n, place, self.times[at])
-        starts = at[first].tolist()
-        return [" ".join(self.words[i:i + length]) for i in starts], n
-
-
-BLOCK_SCHEMA = ("block long, lang string, text string, shared array<boolean>, times array<long>, "
-                "phrase string, n long")
+        breaks = self.codes == 0
+        piece = np.minimum(np.cumsum(breaks), len(times) - 1)
+        self.left = np.append(np.flatnonzero(breaks), len(self.codes))[piece] - np.arange(len(self.codes))
+        self.left[breaks] = 0
+        self.times = np.where(self.left > np.where(shared, overlap, 0)[piece], times[piece], 0)
+        seed = crc32(lang.encode())
+        hashes = np.array([xxh64_intdigest(w.encode(), seed) for w in vocabulary], np.uint64)[self.codes]
+        self.word_hashes = hashes.view(np.int64)
+        self.pair_hashes = (hashes * FACTOR + np.append(hashes[1:], np.uint64(0))).view(np.int64)
+        self.size = len(vocabulary)
+
+    def sums(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A position of each different key at the positions ``at``, and how often the key counts."""
+        order = at[np.argsort(keys[at])]
+        starts = np.flatnonzero(np.diff(keys[order], prepend=0) | (np.arange(len(order)) == 0))
+        return order[starts], np.add.reduceat(self.times[order], starts) if len(starts) else starts
+
+
+BLOCK_SCHEMA = ("block long, lang string, text string, shared array<boolean>, times array<long>, words long, "
+                "hash long, n long")
 ARROW_BLOCK = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("text", pa.string()),
-                         ("shared", pa.list_(pa.bool_())), ("times", pa.list_(pa.int64())),
-                         ("phrase", pa.string()), ("n", pa.int64())])
+                         ("shared", pa.list_(pa.bool_())), ("times", pa.list_(pa.int64())), ("words", pa.int64()),
+                         ("hash", pa.int64()), ("n", pa.int64())])
 
 
 def _close(number: int, lang: str, rows: list[tuple], overlap: int) -> Iterator[pa.RecordBatch]:
-    """One row that holds the block's chunks, then its words and word pairs with their occurrences."""
-    found, shared, times = zip(*rows)
+    """One row that holds the block's chunks, then the hashes of its words and word pairs with their occurrences."""
+    found, closing, n = zip(*rows)
     text = "\n".join(found)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([v], f.type) for v, f in zip((number, lang, text, shared, times, None, None), ARROW_BLOCK)],
-        schema=ARROW_BLOCK)
-    block = Block(text, np.array(shared), np.array(times), overlap)
+    pieces = np.array([chunk.count("\n") + 1 for chunk in found])
+    times = np.repeat(n, pieces)
+    shared = np.zeros(len(times), bool)
+    shared[np.cumsum(pieces) - 1] = closing
+    block = Block(lang, text, shared, times, overlap)
+    row = (number, lang, text, shared, times, int(block.times.sum()), None, None)
+    yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, ARROW_BLOCK)], schema=ARROW_BLOCK)
     # Pairs in closing words count elsewhere, but longer phrases of this block need to know them too.
-    for length, keys, counted in ((1, block.codes, block.times > 0), (2, block.pairs(), block.left > 1)):
-        phrases, n = block.count(keys, np.flatnonzero(counted), length)
-        size = len(phrases)
+    for keys, at in ((block.word_hashes, block.times > 0), (block.pair_hashes, block.left > 1)):
+        first, n = block.sums(keys, np.flatnonzero(at))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(size, number)), pa.array([lang] * size, pa.string()),
-             *[pa.nulls(size, f.type) for f in list(ARROW_BLOCK)[2:5]], pa.array(phrases, pa.string()), pa.array(n)],
-            schema=ARROW_BLOCK)
+            [pa.array(np.full(len(n), number)), *[pa.nulls(len(n), f.type) for f in list(ARROW_BLOCK)[1:6]],
+             pa.array(keys[first]), pa.array(n)], schema=ARROW_BLOCK)
 
 
 def _block_batches(batches: Iterator[pa.RecordBatch], overlap: int, block_words: int) -> Iterator[pa.RecordBatch]:
@@ -134,7 +164,7 @@ def _block_batches(batches: Iterator[pa.RecordBatch], overlap: int, block_words:
     for batch in batches:
         for lang, chunk, shared, n in zip(*(c.to_pylist() for c in batch.columns)):
             rows[lang].append((chunk, shared, n))
-            words[lang] += chunk.count(" ") + 1
+            words[lang] += chunk.count(" ") + chunk.count("\n") + 1
             if words[lang] >= block_words:
                 yield from _close(number, lang, rows.pop(lang), overlap)
                 number += 1
@@ -147,31 +177,27 @@ def _block_batches(batches: Iterator[pa.RecordBatch], overlap: int, block_words:
 PHRASE_SCHEMA = "lang string, phrase string, n long"
 
 
-def _longer_phrases(chunk_rows: pa.Table, pairs: pa.Table, longest: int) -> pa.Table:
-    """Phrases of three words and more all of whose word pairs are frequent, in one block."""
+def _frequent_phrases(chunk_rows: pa.Table, frequent: pa.Table, longest: int) -> pa.Table:
+    """The phrases of one block whose words and word pairs are all frequent, with their occurrences."""
     row = {c: chunk_rows[c][0].as_py() for c in ("lang", "text", "shared", "times")}
-    block = Block(row["text"], np.array(row["shared"]), np.array(row["times"]), longest - 1)
-    size = len(block.vocabulary)
-    known = [p.split(" ") for p in pairs["phrase"].to_pylist()]
-    frequent = np.array([block.vocabulary[a] * size + block.vocabulary[b] for a, b in known], np.int64)
-    keys = block.pairs()
-    follows = np.isin(keys, frequent)
-    going = follows.copy()
-    phrases, counts = [], []
-    for length in range(3, longest + 1):
-        going = going & np.append(follows[length - 2:], np.zeros(min(length - 2, len(follows)), bool)) & (block.left >= length)
-        at = np.flatnonzero(going)
-        if not len(at):
-            break
-        _, place = np.unique(keys[at], return_inverse=True)
-        keys = np.zeros_like(keys)
-        keys[at] = place * size + block.codes[at + length - 1]
-        found, n = block.count(keys, at[block.times[at] > 0], length)
-        phrases += found
+    block = Block(row["lang"], row["text"], np.array(row["shared"]), np.array(row["times"]), longest - 1)
+    known = frequent["hash"].to_numpy()
+    follows = (block.left > 1) & np.isin(block.pair_hashes, known)
+    going = (block.left > 0) & np.isin(block.word_hashes, known)
+    keys, phrases, counts = block.codes, [], []
+    for length in range(1, longest + 1):
+        if length > 1:
+            # A phrase goes on where its last two words are a frequent pair.
+            going = going & (block.left >= length) & np.append(follows[length - 2:], np.zeros(length - 2, bool))[:len(going)]
+            at = np.flatnonzero(going)
+            _, place = np.unique(keys[at], return_inverse=True)
+            keys = np.zeros_like(keys)
+            keys[at] = place * block.size + block.codes[at + length - 1]
+        starts, n = block.sums(keys, np.flatnonzero(going & (block.times > 0)))
+        phrases += [" ".join(block.words[i:i + length]) for i in starts.tolist()]
         counts.append(n)
-    n = np.concatenate(counts) if counts else np.zeros(0, np.int64)
     return pa.table({"lang": pa.array([row["lang"]] * len(phrases), pa.string()),
-                     "phrase": pa.array(phrases, pa.string()), "n": pa.array(n, pa.int64())})
+                     "phrase": pa.array(phrases, pa.string()), "n": pa.array(np.concatenate(counts), pa.int64())})
 
 
 def phrase_counts(docs: DataFrame, minimum: int, longest: int = LONGEST, text_col: str = "text",
@@ -179,23 +205,24 @@ def phrase_counts(docs: DataFrame, minimum: int, longest: int = LONGEST, text_co
     """(lang, phrase, a) of all phrases of 1 to ``longest`` words that occur ``minimum`` times or more
     in a language, and (lang, n) with the number of all its words.
 
-    Word pairs are counted first. A longer phrase can only be frequent if all
-    its pairs are, so each block gets its frequent pairs back and counts no others.
+    Hashes of words and word pairs are counted first. A longer phrase can only
+    be frequent if all its pairs are, so each block gets the frequent hashes
+    back and counts no other phrases. Equal hashes of different pairs cost
+    time only: what is returned is counted by the words themselves.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
     dictionary = (texts.mapInArrow(partial(_parse_batches, overlap=longest - 1), CHUNK_SCHEMA)
                   .groupBy("lang", "chunk", "shared").agg(F.sum("n").alias("n")))
     into_blocks = partial(_block_batches, overlap=longest - 1, block_words=BLOCK_WORDS)
     blocks = stored(dictionary.mapInArrow(into_blocks, BLOCK_SCHEMA), "chunk-blocks")
-    rows = blocks.where("phrase is not null").select("block", "lang", "phrase", "n")
-    total = F.sum("n").over(Window.partitionBy("lang", "phrase"))
-    short = stored(rows.withColumn("a", total).where(F.col("a") >= minimum).drop("n"), "short-phrases")
-    pairs = short.where(F.col("phrase").contains(" ")).select("block", "phrase")
-    longer = (blocks.where("phrase is null").groupBy("block").cogroup(pairs.groupBy("block"))
-              .applyInArrow(lambda left, right: _longer_phrases(left, right, longest), PHRASE_SCHEMA)
+    total = F.sum("n").over(Window.partitionBy("hash"))
+    frequent = (blocks.where("hash is not null").select("block", "hash", total.alias("total"))
+                .where(F.col("total") >= minimum).select("block", "hash"))
+    texts_of_blocks = blocks.where("hash is null").select("block", "lang", "text", "shared", "times")
+    counts = (texts_of_blocks.groupBy("block").cogroup(frequent.groupBy("block"))
+              .applyInArrow(lambda left, right: _frequent_phrases(left, right, longest), PHRASE_SCHEMA)
               .groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= minimum))
-    counts = short.groupBy("lang", "phrase").agg(F.max("a").alias("a")).unionByName(longer)
-    words = rows.where(~F.col("phrase").contains(" ")).groupBy("lang").agg(F.sum("n").alias("n"))
+    words = blocks.where("hash is null").groupBy("lang").agg(F.sum("words").alias("n"))
     return stored(counts, "phrase-counts"), stored(words, "word-totals")
 
 

@@ -44,6 +44,7 @@ def phrases(spark):
     rows = [(" ".join(rng.choices("a A b c dé e\xa0 of the in".split(" "), k=rng.randint(0, 60))) + rng.choice(". ,x\n\t"),
              rng.choice(["aa", "bb", None])) for _ in range(150)]
     rows += [(t, "aa") for t in (None, "", " \t", ".", "ab " * 3000, "one two three four five six. " * 40)]
+    rows += [(" ".join(rng.choices("p q r s".split(), k=900)), "aa")]
     rows += [("to be or not to be that is the question for one and all", "bb")] * 30
     return rows
 
@@ -58,11 +59,12 @@ def test_collocations_equal_plain_counts(spark, phrases, nothing, monkeypatch, b
 
 
 def test_chunks_share_only_their_closing_words():
-    words = sentence(random.Random(1), 500).split()
-    found = list(collocations.chunks(words, 4))
-    assert len(found) > 10 and [s for _, s in found] == [True] * (len(found) - 1) + [False]
-    own = [w for chunk, shared in found for w in (chunk.split()[:-4] if shared else chunk.split())]
-    assert own == words
+    rng = random.Random(1)
+    text = ". ".join(sentence(rng, n) for n in (500, 3, 8, 2000, 1, 1, 4, 9, 33))
+    found = list(collocations.chunks(text, 4))
+    own = [re.split(r"[ \n]", chunk)[:-4 if shared else None] for chunk, shared in found]
+    assert len(found) > 20 and {s for _, s in found} == {True, False}
+    assert [w for words in own for w in words] == text.replace(".", "").split()
 
 
 def plain_verdict(url, rules):
