@@ -3,9 +3,9 @@
     python -m quarterlens query forecast_evaluation --tables /data/fundamentals --out /out/scores
     python -m quarterlens load --responses /data/landed --store /data/fundamentals --out /out/report
 
-``refresh``, ``score``, ``backfill`` and ``stream`` take the same arguments as
-``load``: they also merge the feature table, fit and score the models, load month by month,
-or load what has landed since the last run as a stream.
+``refresh``, ``score``, ``forecast``, ``backfill`` and ``stream`` take the same arguments as
+``load``: they also merge the feature table, fit and score the models, forecast the next quarter,
+load month by month, or load what has landed since the last run as a stream.
 
 The session comes from the environment (``spark-submit`` sets the master);
 ``spark.checkpoint.dir`` must name a shared folder for jobs that write.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.plans import diagnostics, features, ingest, links, modelling
 from quarterlens.plans.backfill import backfill
-from quarterlens.plans.end_to_end import run_end_to_end
+from quarterlens.plans.end_to_end import forecast_next_quarter, run_end_to_end
 from quarterlens.plans.load import load
 from quarterlens.plans.refresh import company_features, load_and_refresh, refresh_features
 from quarterlens.sources import checks
@@ -64,6 +64,7 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str, str], DataFrame], str]] = {
     "load": (lambda s, r, d: load(s, read_responses(s, r), d), "load a batch of landed responses into a store"),
     "refresh": (lambda s, r, d: load_and_refresh(s, read_responses(s, r), d), "load a batch and merge the feature table"),
     "score": (lambda s, r, d: run_end_to_end(s, read_responses(s, r), d), "load a batch, rebuild the features, fit and score the models"),
+    "forecast": (lambda s, r, d: forecast_next_quarter(s, read_responses(s, r), d), "load a batch and forecast the next quarter"),
     "backfill": (lambda s, r, d: backfill(s, read_responses(s, r), d), "load landed history month by month"),
     "stream": (stream, "load newly landed responses as a stream and publish them"),
 }

@@ -137,6 +137,21 @@ def predict(split: DataFrame) -> DataFrame:
     return rows.groupBy(KEY).applyInPandas(_fit_and_predict, PREDICTION_SCHEMA)
 
 
+def forecast_latest(features: DataFrame, fits: DataFrame) -> DataFrame:
+    """The quarter after each modelled symbol's latest one, by its fitted model.
+
+    The latest quarter counts even if some of its values are missing; the
+    forecast is then NULL. ``current_eps`` is also the no-change forecast.
+    """
+    newest = F.max(F.struct(TIME, "current_eps", *MODEL_FEATURES)).alias("r")
+    latest = features.groupBy(KEY).agg(newest).select(KEY, "r.*")
+    growth = F.col("intercept")
+    for coefficient, feature in zip(COEF_COLUMNS, MODEL_FEATURES):
+        growth = growth + F.col(coefficient) * F.col(feature)
+    return (latest.join(fits, KEY).withColumn("pred_growth", growth)
+            .select(KEY, TIME, "current_eps", "pred_growth", to_level("current_eps", "pred_growth").alias("pred_eps")))
+
+
 BACKTEST_SCHEMA = ("symbol string, period date, n_train bigint, current_eps double, target_eps_growth double, "
                    "pred_growth double")
 

@@ -320,3 +320,21 @@ def test_constant_series_have_no_statistic():
                          "target_eps_growth": 0.1, "split": ["train"] * 9 + ["test"] * 3} | {c: 0.3 for c in md.MODEL_FEATURES})
     got = md._assumptions(rows).iloc[0]
     assert got.dickey_fuller is None and got.breusch_pagan is None
+
+
+def test_next_quarter_uses_the_latest_row_whatever_it_lacks(spark, sf001):
+    features = pf.feature_views(spark, sf001)
+    found = md.forecast_latest(features, pm.evaluate(features).fits).toPandas().set_index("symbol")
+    latest = features.toPandas().sort_values("period").drop_duplicates("symbol", keep="last").set_index("symbol")
+    groups = _complete(spark, sf001)
+    assert set(found.index) == set(groups)
+    missing = 0
+    for symbol, rows in groups.items():
+        row, got = latest.loc[symbol], found.loc[symbol]
+        intercept, slopes = _minimum_norm(rows[rows["split"] == "train"])
+        want = intercept + row[md.MODEL_FEATURES].to_numpy(float) @ slopes
+        missing += bool(np.isnan(want))
+        assert got.period == row.period
+        assert np.isclose(got.pred_growth, want, rtol=1e-6, atol=1e-9, equal_nan=True)
+        assert np.isclose(got.pred_eps, row.current_eps * (1 + want), rtol=1e-6, atol=1e-9, equal_nan=True)
+    assert 0 < missing < len(groups)
