@@ -17,17 +17,32 @@ SPACE = "▁"
 # A literal U+2581 must not read as a space: it takes this code, which no piece has, and so its bytes.
 ESCAPED = 0x110000
 BASE = np.uint64(0x9E3779B97F4A7C15)
-# Units that no piece spans: a tab or line break (but not "\r", which pieces hold), a run of spaces
-# up to the last one before a word, and runs of Latin letters or of other characters, each with
-# the space before it.
+# This fills up shorter units of a batch; no piece has it either.
+PADDING = 0x110001
 LATIN = "A-Za-zÀ-ɏ"
-UNITS = re.compile(rf"[\t-\f]| +(?= [^ \t-\f])| ?[{LATIN}]+| ?[^ \t-\f{LATIN}]+| +")
 SPANS_UNITS = re.compile(rf"[ \t-\f]|[{LATIN}][^{LATIN}]|[^{LATIN}][{LATIN}]")
+# Longer units are encoded in windows of twice this length. Many small numbers divide it, so that
+# the windows of a repeated pattern split it alike.
+HALF_WINDOW = 480
 BLOCK_CHARS = 1 << 22
 MEMO_UNITS = 700_000
 MEMO_PAIRS = 4_000_000
 
 
+def unit_pattern(pieces: list[str]) -> re.Pattern:
+    """Matches the units of a text that no piece spans.
+
+    They are a tab or line break (but not "\\r", which pieces may hold), a run of spaces
+    up to the last one before a word, runs of Latin letters, runs of the other
+    characters that longer pieces join, and single characters that none joins,
+    such as most Chinese ones; each with the space before it.
+    """
+    joined = set().union(*[p for p in pieces if len(p) > 1]) - {SPACE}
+    others = "".join(re.escape(c) for c in sorted(joined) if not re.match(f"[{LATIN}]", c))
+    runs = f"| ?[{others}]+" if others else ""
+    return re.compile(rf"[\t-\f]| +(?= [^ \t-\f])| ?[{LATIN}]+{runs}| ?[^ \t-\f]| +")
+
+
 def default_model() -> str:
     """The merge model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -64,6 +79,7 @@ class PieceCodec:
         words = {p: i for p, i in plain.items() if p == SPACE or p.strip(SPACE)}
         if any(len(p) > 1 and (SPACE in p[1:] or SPANS_UNITS.search(p.removeprefix(SPACE))) for p in words):
             raise ValueError("the model has pieces that span words, white space or kinds of characters")
+        self.units = unit_pattern([p.removeprefix(SPACE) for p in words])
         self.rank = {i: -model.get_score(i) for i in words.values()}
         self.ids = words
         self.parts: dict[int, tuple[int, int]] = {}
@@ -163,18 +179,55 @@ class PieceCodec:
             out[row].reverse()
         return out
 
+    def _encode_long(self, codes: np.ndarray, shift: int = 0) -> list[int]:
+        """Piece ids of one long unit from overlapping windows, which advance together.
+
+        Two windows are joined where both end a piece and the pieces on the two
+        sides stay apart, so the result is the unit's own split. If some windows
+        never meet, as in one letter repeated, all but the first move by the
+        length of the first piece; if that fails too, the unit is encoded in one go.
+        """
+        starts = np.arange(0, len(codes) - HALF_WINDOW, HALF_WINDOW)
+        starts[1:] += shift
+        padded = np.append(codes, np.full(2 * HALF_WINDOW, PADDING, np.uint64))
+        found = []
+        for start, ids in zip(starts, self._encode_equal(padded[starts[:, None] + np.arange(2 * HALF_WINDOW)])):
+            ends = start + np.cumsum([len(self.texts[i]) if i >= 0 else 1 for i in ids])
+            ids = np.array(ids)
+            found.append((np.where(ids < 0, -ends, ids), ends))
+        out, done = [], 0
+        for (ids, ends), (after, after_ends) in zip(found, found[1:]):
+            _, left, right = np.intersect1d(ends, after_ends[:-1], return_indices=True)
+            pair = ids[left], after[right + 1]
+            fits = np.flatnonzero(self._all_apart(*[np.where(i < 0, self.unknown, i) for i in pair]))
+            if not len(fits):
+                return self._encode_equal(codes[None])[0] if shift else self._encode_long(codes, int(found[0][1][0]))
+            cut = ends[left[fits[len(fits) // 2]]]
+            out += ids[(ends > done) & (ends <= cut)].tolist()
+            done = cut
+        ids, ends = found[-1]
+        return out + ids[(ends > done) & (ends <= len(codes))].tolist()
+
     def _learn(self, units: list[str]) -> None:
-        """Add the encodings of new units to the memo."""
+        """Add the encodings of new units to the memo; units of similar length are filled up to one."""
         by_length: dict[int, list[str]] = {}
         for unit in units:
             if not unit.strip(" "):
                 self.memo[unit] = np.array(self._run(len(unit)), np.int32).tobytes()
             else:
-                by_length.setdefault(len(unit), []).append(unit)
-        for length, same in by_length.items():
-            codes = np.frombuffer("".join(same).encode("utf-32-le"), np.uint32).reshape(-1, length)
-            codes = np.where(codes == ord(SPACE), ESCAPED, np.where(codes == 32, ord(SPACE), codes))
-            for unit, ids in zip(same, self._encode_equal(codes.astype(np.uint64))):
+                step = 1 << max(len(unit).bit_length() - 4, 0)
+                by_length.setdefault(-(-len(unit) // step) * step, []).append(unit)
+        for length, alike in by_length.items():
+            text = "".join(alike).encode("utf-32-le")
+            sizes = np.array(list(map(len, alike)))
+            codes = np.full((len(alike), length), PADDING, np.uint64)
+            codes[np.arange(length) < sizes[:, None]] = np.frombuffer(text, np.uint32)
+            codes = np.where(codes == ord(SPACE), ESCAPED, np.where(codes == 32, ord(SPACE), codes)).astype(np.uint64)
+            if length > 2 * HALF_WINDOW:
+                found = [self._encode_long(row[:size]) for row, size in zip(codes, sizes)]
+            else:
+                found = [ids[:len(ids) - length + size] for ids, size in zip(self._encode_equal(codes), sizes)]
+            for unit, ids in zip(alike, found):
                 if min(ids) < 0:  # a character without a piece: its UTF-8 bytes
                     ids = list(chain.from_iterable(
                         self.bytes[list(unit[-i - 1].encode())].tolist() if i < 0 else [i] for i in ids))
@@ -203,7 +256,7 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; one space is put before a text that is not empty."""
-        split = [UNITS.findall(" " + t) if t else [] for t in texts]
+        split = [self.units.findall(" " + t) if t else [] for t in texts]
         new = set().union(*split).difference(self.memo)
         if len(self.memo) + len(new) > MEMO_UNITS or len(self.apart) > MEMO_PAIRS:
             self._reset()

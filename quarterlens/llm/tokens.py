@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LINE = r"[^\n]*\n|[^\n]+"
+# Long white space, but for the last character if something follows. The split pattern makes this
+# one word too, but looking ahead from so many characters exhausts its stack.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}(?=[^\S\x1c-\x1f]|\Z)")
 
 
 def default_ranks() -> str:
@@ -29,12 +32,29 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Encoder:
+    """Token ids of whole texts, however long their white space is."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.words, self.spaces = [
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for name, pattern in (("words", PATTERN), ("spaces", r"\s+"))]
+
+    def encode(self, text: str) -> np.ndarray:
+        found, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            found += [self.words.encode_to_numpy(text[done:run.start()], disallowed_special=()),
+                      self.spaces.encode_to_numpy(run[0], disallowed_special=())]
+            done = run.end()
+        return np.concatenate([*found, self.words.encode_to_numpy(text[done:], disallowed_special=())])
+
+
 @cache
-def _encoder(key: str, ranks) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding and each token's length in bytes; built once in each Python process."""
+def _encoder(key: str, ranks) -> tuple[Encoder, np.ndarray]:
+    """The encoder and each token's length in bytes; built once in each Python process."""
     lengths = np.zeros(max(ranks.value.values()) + 1, np.int64)
     lengths[list(ranks.value.values())] = list(map(len, ranks.value))
-    return tiktoken.Encoding(key, pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={}), lengths
+    return Encoder(ranks.value), lengths
 
 
 def attribute(ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -53,7 +73,7 @@ def attribute(ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return first
 
 
-def section_counts(text: str, encoder: tiktoken.Encoding, lengths: np.ndarray,
+def section_counts(text: str, encoder: Encoder, lengths: np.ndarray,
                    section: re.Pattern) -> tuple[np.ndarray, np.ndarray]:
     """Character bounds of the text's sections (one more than sections) and their token counts."""
     if not text:
@@ -65,7 +85,7 @@ def section_counts(text: str, encoder: tiktoken.Encoding, lengths: np.ndarray,
     else:
         data = np.frombuffer(text.encode(), np.uint8)
         bounds = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))[chars]
-    ends = np.cumsum(lengths[encoder.encode_to_numpy(text, disallowed_special=())])
+    ends = np.cumsum(lengths[encoder.encode(text)])
     return chars, np.bincount(attribute(ends, bounds), minlength=len(chars) - 1)
 
 
