@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.plans import diagnostics, features, ingest, links, modelling
 from quarterlens.plans.backfill import backfill
-from quarterlens.plans.end_to_end import forecast_next_quarter, run_end_to_end
+from quarterlens.plans.end_to_end import forecast_next_quarter, forecast_peers, run_end_to_end
 from quarterlens.plans.load import load
 from quarterlens.plans.refresh import company_features, load_and_refresh, refresh_features
 from quarterlens.sources import checks
@@ -65,6 +65,7 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str, str], DataFrame], str]] = {
     "refresh": (lambda s, r, d: load_and_refresh(s, read_responses(s, r), d), "load a batch and merge the feature table"),
     "score": (lambda s, r, d: run_end_to_end(s, read_responses(s, r), d), "load a batch, rebuild the features, fit and score the models"),
     "forecast": (lambda s, r, d: forecast_next_quarter(s, read_responses(s, r), d), "load a batch and forecast the next quarter"),
+    "peers": (lambda s, r, d: forecast_peers(s, read_responses(s, r), d), "load a batch and forecast short histories by sector"),
     "backfill": (lambda s, r, d: backfill(s, read_responses(s, r), d), "load landed history month by month"),
     "stream": (stream, "load newly landed responses as a stream and publish them"),
 }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.operators.features import MODEL_FEATURES
 from quarterlens.operators.medians import exact_medians
+from quarterlens.operators.peers import sector_name
 from quarterlens.sources.schemas import MEASURES
 
 HISTORY_FIELDS = ["period", "period_type", *MEASURES]
@@ -50,10 +51,9 @@ def sector_trends(features: DataFrame, companies: DataFrame, folder: str) -> Dat
     Sectors are compared without case and surrounding white space; facts
     without a company or a sector belong to the sector ``""``. Scratch tables go under ``folder``.
     """
-    sector = F.lower(F.regexp_replace(F.coalesce("sector", F.lit("")), r"(?U)^\s+|\s+$", ""))
     group = ["sector", "quarter_start"]
     rows = features.join(companies.select("symbol", "sector"), "symbol", "left").select(
-        sector.alias("sector"), F.trunc("period", "quarter").alias("quarter_start"), "symbol", *MODEL_FEATURES)
+        sector_name(F.col("sector")).alias("sector"), F.trunc("period", "quarter").alias("quarter_start"), "symbol", *MODEL_FEATURES)
     sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n_facts"), F.count_distinct("symbol").alias("n_symbols"))
     values = rows.select(*group, F.explode(F.array(*[
         F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in MODEL_FEATURES])).alias("m")).select(*group, "m.*")

@@ -68,10 +68,10 @@ def time_split(clean: DataFrame, min_rows: int = MIN_ROWS,
                     F.col("row_number").cast("int")))
 
 
-def _fit(train: pd.DataFrame) -> tuple[np.ndarray, float, int]:
+def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float, int]:
     """Minimum-norm least squares on centred features: (slopes, intercept, rank)."""
-    x = train[MODEL_FEATURES].to_numpy(dtype=float)
-    y = train[LABEL].to_numpy(dtype=float)
+    if not x.shape[1]:
+        return np.zeros(0), float(y.mean()), 0
     x_mean = x.mean(axis=0)
     y_mean = y.mean()
     # The mean of equal numbers can be rounded, and the rest would look like a signal.
@@ -80,6 +80,10 @@ def _fit(train: pd.DataFrame) -> tuple[np.ndarray, float, int]:
     return coef, float(y_mean - coef @ x_mean), int(rank)
 
 
+def _fit(train: pd.DataFrame) -> tuple[np.ndarray, float, int]:
+    return least_squares(train[MODEL_FEATURES].to_numpy(dtype=float), train[LABEL].to_numpy(dtype=float))
+
+
 def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
     train = pdf.sort_values(TIME)
     coef, intercept, rank = _fit(train)
@@ -148,7 +152,7 @@ def forecast_latest(features: DataFrame, fits: DataFrame) -> DataFrame:
     growth = F.col("intercept")
     for coefficient, feature in zip(COEF_COLUMNS, MODEL_FEATURES):
         growth = growth + F.col(coefficient) * F.col(feature)
-    return (latest.join(fits, KEY).withColumn("pred_growth", growth)
+    return (latest.join(fits.select(KEY, "intercept", *COEF_COLUMNS), KEY).withColumn("pred_growth", growth)
             .select(KEY, TIME, "current_eps", "pred_growth", to_level("current_eps", "pred_growth").alias("pred_eps")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators import features as fx
 from quarterlens.operators import modelling as md
+from quarterlens.operators.peers import forecast_by_sector
 from quarterlens.plans.load import load, stored_facts
 from quarterlens.plans.modelling import evaluate
 from quarterlens.sources.tables import read_table
@@ -33,3 +34,12 @@ def forecast_next_quarter(spark: SparkSession, batch: DataFrame, store_root: str
     forecasts = md.forecast_latest(features, evaluate(features).fits)
     return forecasts.join(names, "symbol", "left").select(
         "symbol", "name", "period", "current_eps", "pred_growth", "pred_eps")
+
+
+def forecast_peers(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
+    """Load a batch and forecast the next quarter of symbols too short of history for a model of their own.
+
+    Each uses the model of its whole sector (see ``forecast_by_sector``).
+    """
+    load(spark, batch, store_root)
+    return forecast_by_sector(fx.feature_table(stored_facts(spark, store_root)), read_table(spark, store_root, "companies"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlens.operators import evaluation as ev
 from quarterlens.operators import features as fx
 from quarterlens.operators import modelling as md
+from quarterlens.operators.selection import select_features
 from quarterlens.plans.features import COMPLETE_ROWS_SQL, FEATURES_SQL
 from quarterlens.plans.features import features as read_features
 from quarterlens.sources.tables import read_table
@@ -121,6 +122,11 @@ def model_assumptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.assumptions(md.time_split(fx.complete_rows(read_features(spark, tables_dir))))
 
 
+def feature_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features forecast each modelled symbol best, and whether they beat the no-change baseline."""
+    return select_features(md.time_split(fx.complete_rows(read_features(spark, tables_dir))))
+
+
 # --- The same results in SQL (DuckDB dialect), where SQL can state them ------------------
 
 SAMPLE_SIZES_SQL = f"""
