@@ -3,9 +3,7 @@
     python -m quarterlens query forecast_evaluation --tables /data/fundamentals --out /out/scores
     python -m quarterlens load --responses /data/landed --store /data/fundamentals --out /out/report
 
-``refresh``, ``score``, ``forecast``, ``backfill`` and ``stream`` take the same arguments as
-``load``: they also merge the feature table, fit and score the models, forecast the next quarter,
-load month by month, or load what has landed since the last run as a stream.
+The other jobs take the same arguments as ``load``; ``python -m quarterlens --help`` lists what each does.
 
 The session comes from the environment (``spark-submit`` sets the master);
 ``spark.checkpoint.dir`` must name a shared folder for jobs that write.
@@ -24,6 +22,8 @@ from quarterlens.plans import diagnostics, features, ingest, links, modelling
 from quarterlens.plans.backfill import backfill
 from quarterlens.plans.end_to_end import forecast_next_quarter, forecast_peers, run_end_to_end
 from quarterlens.plans.load import load
+from quarterlens.plans.restate import refresh_store
+from quarterlens.plans.track_record import track_record
 from quarterlens.plans.refresh import company_features, load_and_refresh, refresh_features
 from quarterlens.sources import checks
 from quarterlens.sources.schemas import RESPONSES
@@ -66,6 +66,8 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str, str], DataFrame], str]] = {
     "score": (lambda s, r, d: run_end_to_end(s, read_responses(s, r), d), "load a batch, rebuild the features, fit and score the models"),
     "forecast": (lambda s, r, d: forecast_next_quarter(s, read_responses(s, r), d), "load a batch and forecast the next quarter"),
     "peers": (lambda s, r, d: forecast_peers(s, read_responses(s, r), d), "load a batch and forecast short histories by sector"),
+    "restate": (lambda s, r, d: refresh_store(s, read_responses(s, r), d), "replace stored values by those of a newer batch, and add new ones"),
+    "track": (lambda s, r, d: track_record(s, read_responses(s, r), d), "load month by month and compare each month's forecasts with what was reported"),
     "backfill": (lambda s, r, d: backfill(s, read_responses(s, r), d), "load landed history month by month"),
     "stream": (stream, "load newly landed responses as a stream and publish them"),
 }

@@ -63,6 +63,10 @@ def _write_plan(spark: SparkSession, responses: DataFrame, store_root: str, plan
         remove_folder(spark, run)
 
 
+def plan_folder(store_root: str, name: str) -> str:
+    return f"{store_root.rstrip('/')}/backfills/{name}"
+
+
 def backfill(spark: SparkSession, responses: DataFrame, store_root: str, name: str = "history") -> DataFrame:
     """Load ``responses`` month by month into the tables under ``store_root``; report what each month adds.
 
@@ -72,7 +76,7 @@ def backfill(spark: SparkSession, responses: DataFrame, store_root: str, name: s
     The tables must have no other writer meanwhile.
     """
     require_declared_schema(spark, store_root)
-    plan = f"{store_root.rstrip('/')}/backfills/{name}"
+    plan = plan_folder(store_root, name)
     if not path_exists(spark, f"{plan}/report/_SUCCESS"):
         _write_plan(spark, responses, store_root, plan)
     report = spark.read.parquet(f"{plan}/report")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quarterlens.sources.schemas import STORED_TABLES
-from quarterlens.sources.tables import path_exists, table_path
+from quarterlens.sources.tables import path_exists, stored_path
 
 MATCH, DIFFERS, EXTRA, MISSING, ABSENT = "match", "type_differs", "extra", "missing", "absent"
 READERS = 16
@@ -45,7 +45,7 @@ def compare_schema(name: str, declared: T.StructType, files: list[dict[str, str]
 
 def _compare_tables(spark: SparkSession, root: str) -> list[tuple]:
     return [row for name, declared in STORED_TABLES.items()
-            for row in compare_schema(name, declared, file_schemas(spark, table_path(root, name), declared))]
+            for row in compare_schema(name, declared, file_schemas(spark, stored_path(spark, root, name), declared))]
 
 
 def stored_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:

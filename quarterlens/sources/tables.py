@@ -4,6 +4,10 @@ A table named ``t`` under a root folder lives at ``{root}/{t}.parquet`` (a
 Parquet file or a folder of part files; Spark reads both). Stored rows are
 never updated or deleted: writes are appends of new part files, so a rerun
 that appends nothing leaves the table byte-for-byte unchanged.
+
+A job that must change stored rows writes all tables anew with
+``replace_tables``, beside the old files. Every function here reads and
+appends to the newest complete set.
 """
 
 from __future__ import annotations
@@ -28,11 +32,51 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def folder_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers N of the folders ``prefix=N`` under ``path``, in order; none if it is absent."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    statuses = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    names = [s.getPath().getName() for s in statuses if s.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{prefix}="))
+
+
+REPLACED = "replaced"
+COMPLETE = "complete"
+
+
+def stored_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the current files of a table are: in the newest complete replacement, or directly under ``root``."""
+    base = f"{root.rstrip('/')}/{REPLACED}"
+    for number in reversed(folder_numbers(spark, base, "set") if name in schemas.STORED_TABLES else []):
+        if path_exists(spark, f"{base}/set={number}/{COMPLETE}/_SUCCESS"):
+            return table_path(f"{base}/set={number}", name)
+    return table_path(root, name)
+
+
+def replace_tables(spark: SparkSession, root: str, rows: dict[str, DataFrame]) -> None:
+    """Replace the rows of all stored tables at once.
+
+    The tables are written beside the current ones, and a marker at the end
+    puts them in force, so a run that stops before it changes nothing. Older
+    files stay for those who still read them. There must be no other writer meanwhile.
+    """
+    base = f"{root.rstrip('/')}/{REPLACED}"
+    target = f"{base}/set={max(folder_numbers(spark, base, 'set'), default=0) + 1}"
+    for name, schema in schemas.STORED_TABLES.items():
+        typed = rows[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        typed.repartitionByRange(*SORT_KEYS[name]).sortWithinPartitions(*SORT_KEYS[name]).write.parquet(
+            table_path(target, name))
+    spark.range(1).write.parquet(f"{target}/{COMPLETE}")
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Scan ``{root}/{name}.parquet`` with its declared schema."""
     schema = schema or schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(stored_path(spark, root, name))
 
 
 def open_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -43,7 +87,7 @@ def open_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """
     opened = {}
     for name, schema in schemas.STORED_TABLES.items():
-        path = table_path(root, name)
+        path = stored_path(spark, root, name)
         if not path_exists(spark, path):
             spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
         opened[name] = spark.read.schema(schema).parquet(path)
@@ -54,7 +98,7 @@ def describe_tables(spark: SparkSession, root: str) -> DataFrame:
     """One row per stored table and declared column, with the type that the stored files hold."""
     rows = []
     for name, declared in schemas.STORED_TABLES.items():
-        held = {f.name.lower(): f.dataType.simpleString() for f in spark.read.parquet(table_path(root, name)).schema}
+        held = {f.name.lower(): f.dataType.simpleString() for f in spark.read.parquet(stored_path(spark, root, name)).schema}
         rows += [(name, pos, column, held.get(column)) for pos, column in enumerate(declared.fieldNames(), start=1)]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string")
@@ -76,7 +120,7 @@ def append(df: DataFrame, root: str, name: str) -> None:
     if rows.isEmpty():
         return
     rows.sortWithinPartitions(*SORT_KEYS[name]).write.mode("append").parquet(
-        table_path(root, name))
+        stored_path(df.sparkSession, root, name))
 
 
 def workspace(spark: SparkSession) -> str:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterlens.sources.tables import path_exists
+from quarterlens.sources.tables import folder_numbers as _numbers
 
 VERSION = "version"
 UPTO = "upto"
@@ -30,20 +30,6 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")
 
 
-def _numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{prefix}="):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers present under ``path`` (a folder listing, no data read)."""
     return _numbers(spark, path, VERSION)
