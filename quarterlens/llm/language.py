@@ -205,7 +205,7 @@ def label_texts(texts: list[str | None], model: LanguageModel,
     total = np.bincount(text, length, len(clean))
     top = letters.argmax(axis=1)
     share = letters[np.arange(len(clean)), top] / np.maximum(total, 1)
-    names = [model.languages[i] if n else UNKNOWN for i, n in zip(top, letters.max(axis=1))]
+    names = [model.languages[i] if n else UNKNOWN for i, n in zip(top, total)]
     path = np.where(fitting, path, -1)
     opens = (np.diff(text, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0)
     first = np.flatnonzero(opens)
@@ -232,8 +232,9 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 8.0, id_col
     ``spans`` lists the stretches of one language in order, as character
     offsets; ``lang_pred`` is the language with most letters and ``score`` its
     share of all letters. Words in a script that no language of the model uses
-    belong to none. A text without any other word (null and empty ones too), and
-    any text under a model without languages, gives "und", score 0 and no span.
+    belong to none; a text of such words alone gets the first language with score 0 and no span.
+    A text without words (null and empty ones too), and any text under a
+    model without languages, gives "und", score 0 and no span.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -35,15 +35,12 @@ LINKS = "block int, node long, other long, near float"
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(id, vector) without rows that have no direction.
 
-    Left out: null ids and vectors, vectors of another length than the most
-    frequent one, zero vectors and those with a null or non-finite component.
+    Left out: null ids and vectors, zero vectors and those with a null or non-finite component.
     """
     vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     good = vectors.where("id is not null and vector is not null").where(
         ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
-    good = good.where(F.exists("vector", lambda x: x != 0))
-    common = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("vector") == (common["n"] if common else 0))
+    return good.where(F.exists("vector", lambda x: x != 0))
 
 
 def _dot(a, b):
@@ -202,8 +199,11 @@ def _search(key: tuple, nodes: pa.Table, links: pa.Table, count: int) -> pa.Tabl
 
 
 def greedy_search(graph: DataFrame, nodes: DataFrame, asked: DataFrame, blocks: int, count: int) -> DataFrame:
-    """(node, other, near): the ``count`` nearest nodes, and ties, that greedy walks find for each row of ``asked``."""
-    everywhere = asked.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "id", "vector",
+    """(node, other, near): the ``count`` nearest nodes, and ties, that greedy walks find for each row of ``asked``.
+
+    Each is searched in its own blocks, ``first`` to ``last``.
+    """
+    everywhere = asked.select(F.explode(F.sequence("first", "last")).alias("block"), "id", "vector",
                               F.lit(True).alias("asked"))
     rows = nodes.select("block", "id", "vector", F.lit(False).alias("asked")).unionByName(everywhere)
     found = _dealt(rows, blocks).groupBy("block").cogroup(
@@ -222,23 +222,29 @@ def nearest(rows: DataFrame, is_query, count: int = 5, id_col: str = "vec_id",
 
     ``is_query`` is a condition on ``id``. The score is the cosine in double
     precision; ties go to the smaller id. Rows without a direction take no
-    part (see ``usable_vectors``), and an id that repeats counts once. Rows with the same vector are one node of
+    part (see ``usable_vectors``), and an id that repeats counts once. Vectors are compared with those of
+    their own length only, as others have no cosine. Rows with the same vector are one node of
     the graph, for which the ``count + 1`` smallest ids stand: no more can be among the nearest.
     """
     vectors = stored(usable_vectors(rows, id_col, vector_col).withColumn(
-        "same", F.struct(F.xxhash64("vector"), F.xxhash64("vector", F.lit(1)))), "vectors")
+        "same", F.struct(F.size("vector").alias("length"), F.xxhash64("vector"), F.xxhash64("vector", F.lit(1)))), "vectors")
     known = vectors.groupBy("id").agg(F.min("same").alias("same"))
     first = Window.partitionBy("same").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     members = stored(known.withColumn("place", F.row_number().over(first)).withColumn("node", F.first("id").over(first))
                      .where(F.col("place") <= count + 1), "members")
     heads = members.where("place = 1").select("id", "same")
-    blocks = max(1, -(-heads.count() // BLOCK))
-    nodes = stored(vectors.join(heads, ["id", "same"], "left_semi").dropDuplicates(["id"]).select(
-        F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id", "vector"), "nodes")
+    own = F.ceil(F.count(F.lit(1)) / BLOCK).cast("int")
+    last = F.sum("own").over(Window.orderBy("length")).cast("int") - 1  # one row a length
+    spans = stored(heads.groupBy("same.length").agg(own.alias("own")).select(
+        "length", "own", (last - F.col("own") + 1).alias("first"), last.alias("last")), "spans")
+    blocks = (spans.agg(F.max("last")).first()[0] or 0) + 1
+    nodes = stored(vectors.join(heads, ["id", "same"], "left_semi").dropDuplicates(["id"])
+                   .withColumn("length", F.size("vector")).join(spans, "length").select(
+        (F.col("first") + F.pmod(F.xxhash64("id"), "own")).cast("int").alias("block"), "id", "vector", "first", "last"), "nodes")
     queries = stored(known.where(is_query).join(heads.withColumnRenamed("id", "node"), "same")
                      .select(F.col("id").alias("query_id"), "node"), "queries")
     asked = nodes.join(queries.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-    found = stored(greedy_search(neighbour_graph(nodes, blocks), nodes, asked, blocks, count + 1), "found")
+    found = stored(greedy_search(neighbour_graph(nodes.select("block", "id", "vector"), blocks), nodes, asked, blocks, count + 1), "found")
     head = nodes.select("id", "vector")
     scored = stored(found.join(head.toDF("node", "_own"), "node").join(head.toDF("other", "_there"), "other")
                     .select("node", "other", cosine(F.col("_own"), F.col("_there")).alias("score")), "scores")

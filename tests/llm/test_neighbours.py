@@ -26,3 +26,14 @@ def test_few_or_no_vectors(spark):
     one = spark.createDataFrame([(0, [1.0, 2.0])], "vec_id long, embedding array<float>")
     assert neighbours.nearest(one, "id % 10 = 0").count() == 0
     assert neighbours.nearest(one.where("vec_id > 0"), "id % 10 = 0").count() == 0
+
+
+def test_each_length_is_searched_by_itself(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.normal(size=3 if i % 4 else 7).tolist()) for i in range(120)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id % 10 = 0").collect()
+    units = {i: np.array(v) / np.linalg.norm(v) for i, v in rows}
+    for query in range(0, 120, 10):
+        alike = [i for i in units if i != query and len(units[i]) == len(units[query])]
+        best = sorted(alike, key=lambda i: -units[i] @ units[query])[:5]
+        assert [r.vec_id for r in sorted(found) if r.query_id == query] == best
