@@ -30,7 +30,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = language.train(docs)
     if not model.languages:
         return docs.where(r"text rlike '\\p{L}'")
-    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
+    found = language.identify(docs, model).where("score > 0")
     decided = found.groupBy("doc_id").agg(F.min("lang_pred").alias("_lang"))
     return (_attach(docs, decided).where(r"text rlike '\\p{L}'")
             .withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns))
