@@ -2,89 +2,121 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Notices by SPDX identifier: the sentences that projects and web pages quote.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. "
-                   "You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-or-later", "either version 2 of the License, or (at your option) any later version."),
-    ("GPL-3.0-or-later", "either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
-                     "are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-]
+from quarterlens.llm.notices import known_notices
+from quarterlens.llm.scratch import stored
+
 WIDTH = 5
-CONTAINMENT = 0.8
-# One MinHash value is a band. A template that makes up a tenth of the known
-# shingles in its window is then missed with a probability of 0.9 ** 64, about 0.1 %.
+# One MinHash value is a band. A window has at most five times as many shingles as a
+# notice that it holds whole, and seven times as many as are shared if a fifth of the notice
+# differs. Such a notice is missed with a probability of (6/7) ** 64, one in 20,000.
 BANDS = 64
 
 
-def _hashes(text):
-    """XXH64 of each run of ``WIDTH`` words: letters and digits, in lower case."""
+def _hashes(text) -> Column:
+    """XXH64 of each word: letters and digits, in lower case."""
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _shingles(hashes):
-    count = F.size(hashes) - WIDTH + 1
-    return F.when(count > 0, F.transform(
-        F.slice(hashes, 1, count),
-        lambda _, i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WIDTH)])))
+def _shingles(words: Column, width: int = WIDTH) -> Column:
+    """XXH64 of each run of ``width`` words; an empty list if there are fewer words."""
+    count = F.greatest(F.size(words) - width + 1, F.lit(0))
+    return F.transform(F.slice(words, 1, count),
+                       lambda _, i: F.xxhash64(*[F.get(words, i + k) for k in range(width)]))
 
 
-def _bands(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per group and band with the smallest of the group's shingles under that band's hash."""
-    least = [F.min(F.xxhash64("shingle", F.lit(i))).alias(f"b{i}") for i in range(BANDS)]
-    values = F.array(*[f"b{i}" for i in range(BANDS)])
-    return rows.groupBy(*keys).agg(*least).select(*keys, F.posexplode(values).alias("band", "value"))
+def _least(shingles: Column) -> Column:
+    """For each band the smallest (hash, shingle) under that band's hash function."""
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.array_min(F.transform(
+        shingles, lambda s: F.struct(F.xxhash64(s, band).alias("value"), s.alias("shingle")))))
 
 
 def notices(spark) -> DataFrame:
-    """The known notices: (template_id, license, notice)."""
-    return spark.createDataFrame([(i, *n) for i, n in enumerate(NOTICES)],
-                                 "template_id int, license string, notice string")
+    """The known notices: (template_id, license, notice, share)."""
+    return spark.createDataFrame([(i, *n) for i, n in enumerate(known_notices())],
+                                 "template_id int, license string, notice string, share double")
+
+
+def _shaped(templates: DataFrame) -> DataFrame:
+    """Templates with their different shingles, and half the length of the windows they are sought in.
+
+    A notice under ``WIDTH`` words is one shingle of all its words, sought in windows of one shingle (0).
+    """
+    words = F.col("words")
+    short = F.size(words) < WIDTH
+    shingles = F.when(~short, _shingles(words))
+    for width in range(1, WIDTH):
+        shingles = shingles.when(F.size(words) == width, _shingles(words, width))
+    room = F.pow(F.lit(2), F.ceil(F.log2(F.size("wanted") * 1.25))).cast("int")
+    return (templates.withColumn("words", _hashes("notice")).where(F.size(words) > 0)
+            .withColumn("wanted", F.array_distinct(shingles))
+            .select("template_id", "license", "share", "wanted", F.least(F.size(words), F.lit(WIDTH)).alias("width"),
+                    F.when(short, 0).otherwise(room).alias("half"), _least(F.col("wanted")).alias("least")))
+
+
+def _places(shingles: Column, known: list[int]) -> Column:
+    return F.filter(F.transform(shingles, lambda s, i: F.when(s.isin(known), i)), lambda i: i.isNotNull())
+
+
+def _window(half: int, start: Column, shingles: Column) -> Column:
+    return F.struct(F.lit(half).alias("half"), start.cast("int").alias("start"), shingles.alias("shingles"))
+
+
+def _windows(half: int, places: Column, known: list[int]) -> Column:
+    """The windows of 2 * ``half`` shingles, one every ``half``, that hold one of ``known``."""
+    shingles = F.col("shingles")
+    own = F.filter(places, lambda i: F.get(shingles, i).isin(known))
+    numbers = F.flatten(F.transform(own, lambda i: F.array(F.floor(i / half) - 1, F.floor(i / half))))
+    return F.transform(F.array_distinct(F.filter(numbers, lambda k: k >= 0)), lambda k: _window(
+        half, k * half, F.slice(shingles, (k * half + 1).cast("int"), 2 * half)))
 
 
 def scan(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, template_id, license, containment, first_word) for each notice that a text holds.
 
-    Windows are twice as long as the longest template and overlap by half, so
-    every notice lies whole in one of them. A window is reduced to the
-    shingles that some template has: others can't count towards containment,
-    and without them a short notice is a large share of its window. ``templates`` is a
-    small table that is broadcast; a notice under five words can't match. A text
-    matches if it holds at least ``CONTAINMENT`` of a notice's different
-    shingles; ``first_word`` is the place of the first one. Texts without a match,
-    null and empty ones too, give no row; rows that repeat an id count as one text.
+    Texts are cut into overlapping windows of a few lengths, each for the
+    notices of about a fifth to two fifths of it, so that a notice lies whole in one of them. A window and
+    a template are compared if their smallest shingles agree in a band. As the templates' smallest
+    shingles are known, only windows with one of them can agree in any band, and
+    only these are written down and hashed; each text is split once. A
+    candidate is a match if the window holds at least the template's ``share`` of
+    its different shingles; ``first_word`` is the place of the first shared one.
+
+    ``templates`` is a small table (template_id, license, notice, share) that is broadcast.
+    Texts without a match, null and empty ones too, give no row; rows that
+    repeat an id count as one text. Long texts are read whole, in time proportional to their length.
     """
-    wanted = templates.select("template_id", "license", F.explode(_shingles(_hashes("notice"))).alias("shingle"))
-    wanted = wanted.distinct()
-    longest = templates.select(F.max(F.size(_hashes("notice")))).first()[0] or 1
-    known = [r[0] for r in wanted.select("shingle").distinct().collect()]
-    rows = docs.select(F.col(id_col).alias("doc_id"), _hashes(F.col(text_col)).alias("words"))
-    hits = F.filter(F.transform(_shingles(F.col("words")), lambda h, i: F.struct(h.alias("shingle"), i.alias("at"))),
-                    lambda x: x["shingle"].isin(known))
-    found = rows.select("doc_id", F.inline(hits))
-    half = F.floor(F.col("at") / longest)
-    windows = found.select("doc_id", "shingle", "at", F.explode(F.array(half - 1, half)).alias("window"))
-    candidates = (_bands(windows, "doc_id", "window")
-                  .join(F.broadcast(_bands(wanted, "template_id")), ["band", "value"])
-                  .select("doc_id", "window", "template_id").distinct())
-    sizes = wanted.groupBy("template_id", "license").agg(F.count("*").alias("of"))
-    shared = (windows.join(F.broadcast(wanted.select("template_id", "shingle")), "shingle")
-              .groupBy("doc_id", "window", "template_id")
-              .agg(F.count_distinct("shingle").alias("n"), F.min("at").alias("at")))
-    return (shared.join(candidates, ["doc_id", "window", "template_id"], "left_semi")
-            .join(F.broadcast(sizes), "template_id").where(F.col("n") >= CONTAINMENT * F.col("of"))
-            .groupBy("doc_id", "template_id", "license")
-            .agg(F.max(F.col("n") / F.col("of")).alias("containment"), F.min("at").alias("first_word")))
+    shaped = _shaped(templates)
+    known: dict[tuple[int, int], list[int]] = {}
+    for row in shaped.select("width", "half", F.explode(F.array_distinct("least.shingle"))).collect():
+        known.setdefault((row[0], row[1]), []).append(row[2])
+    long = {half: values for (width, half), values in known.items() if half}
+    every = [value for values in long.values() for value in values]
+    rows = (docs.select(F.col(id_col).alias("doc_id"), _hashes(F.col(text_col)).alias("words"))
+            .where(F.size("words") > 0).withColumn("shingles", _shingles(F.col("words")))
+            .withColumn("places", _places(F.col("shingles"), every)))
+    found = [_windows(half, F.col("places"), values) for half, values in long.items()]
+    for (width, half), values in known.items():
+        if not half:
+            runs = F.transform(_shingles(F.col("words"), width), lambda s, i: F.when(
+                s.isin(values), _window(0, i, F.array(s))))
+            found.append(F.filter(runs, lambda window: window.isNotNull()))
+    if not found:
+        found = [F.array(_window(0, F.lit(0), F.col("shingles")))]
+    windows = stored(rows.select("doc_id", F.inline(F.concat(*found)))
+                     .withColumn("window", F.monotonically_increasing_id()), "license-windows")
+    keys = ["half", "band", "value"]
+    bands = shaped.select("template_id", "half", F.posexplode("least.value").alias("band", "value"))
+    candidates = (windows.select("window", "half", F.posexplode(_least(F.col("shingles"))["value"]).alias("band", "value"))
+                  .join(F.broadcast(bands), keys).select("window", "template_id").distinct())
+    shared = F.array_intersect("shingles", "wanted")
+    return (windows.join(candidates, "window")
+            .join(F.broadcast(shaped.select("template_id", "license", "share", "wanted")), "template_id")
+            .withColumn("shared", shared).withColumn("part", F.size("shared") / F.size("wanted"))
+            .where("part >= share").groupBy("doc_id", "template_id", "license")
+            .agg(F.max("part").alias("containment"),
+                 F.min(F.col("start") + F.array_position("shingles", F.get("shared", F.lit(0))).cast("int") - 1)
+                 .alias("first_word")))
