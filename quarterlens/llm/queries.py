@@ -20,6 +20,7 @@ from quarterlens.llm import (
     urls,
     walks,
 )
+from quarterlens.llm.scratch import stored
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,8 +83,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited form of it, and how alike they are."""
-    return walks.edit_test(documents(spark, sf_dir))
+    """Fingerprints of every document and of an edited form of it, how alike they are, and its class of near copies."""
+    return walks.near_copies(stored(walks.edit_test(documents(spark, sf_dir)), "edit-fingerprints"))
 
 
 def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
