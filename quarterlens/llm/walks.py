@@ -11,10 +11,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -25,9 +27,10 @@ from quarterlens.llm.scratch import stored
 SYMBOLS = 128
 BAND = 4
 LIKENESS = 0.6
-# Near copies among all documents: wider bands, as 32 bits keep unlike texts of a large corpus apart.
+# Near copies among all documents are alike in this share of symbols, so they differ in at most FAR.
 NEAR = 0.8
-NEAR_BAND = 8
+FAR = int((1 - NEAR) * SYMBOLS)
+PIECE_ROWS = 1 << 15
 PERIOD = 4096
 CHUNK = 64
 BLOCK_CHARS = 1 << 22
@@ -158,88 +161,133 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         _fingerprint_batches, "doc_id long, fingerprint string")
 
 
-def _follow(ids: np.ndarray, prints: np.ndarray, leaders: list[tuple[int, np.ndarray]]) -> list[pa.RecordBatch]:
-    """Links of a band's members to all leaders that they are like; a member without one leads itself."""
-    free, links, known = np.ones(len(ids), bool), [], len(leaders)
-    at = 0
-    while at < known or free.any():
-        if at >= known:
-            first = int(free.argmax())
-            leaders.append((int(ids[first]), prints[first].copy()))
-        leader, symbols = leaders[at]
-        differ = prints ^ symbols
-        near = (differ < 16).sum(axis=1) + (differ & 15 == 0).sum(axis=1) >= NEAR * SYMBOLS
-        free &= ~near
-        found = ids[near & (ids != leader)]
-        if len(found):
-            links.append(_linked(found, leader))
-        at += 1
-    return links
-
-
-def _linked(ids: np.ndarray, leader: int) -> pa.RecordBatch:
-    none = pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.full(len(ids), leader)), *none],
-                                      names=["u", "v", "band", "symbols"])
-
-
-def _open(band: int, leaders: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([
-        pa.array([i for i, _ in leaders], pa.int64()), pa.nulls(len(leaders), pa.int64()),
-        pa.array([band] * len(leaders), pa.int64()), pa.array([s.tobytes() for _, s in leaders], pa.binary())],
-        names=["u", "v", "band", "symbols"])
+def _planes(symbols: np.ndarray) -> np.ndarray:
+    """Bit by bit of the symbols: (bit of 4, half of the symbols, row), 64 symbols a number."""
+    bits = np.unpackbits(symbols, axis=1).reshape(len(symbols), SYMBOLS, 4)
+    packed = np.ascontiguousarray(np.packbits(bits.transpose(2, 0, 1), axis=2))
+    return np.ascontiguousarray(packed.view(np.uint64).transpose(0, 2, 1))
+
+
+def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many symbols each row of one half differs."""
+    differ = a[0] ^ b[0]
+    for one, other in zip(a[1:], b[1:]):
+        differ |= one ^ other
+    return np.bitwise_count(differ)
+
 
+def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels (each the smallest row of its class) after the classes of each a and b became one."""
+    while (label[a] != label[b]).any():
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(label, np.maximum(label[a], label[b]), low)
+        while (label[label] != label).any():
+            label = label[label]
+    return label
 
-def _link_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within sorted rows (band, id, symbols), and the leaders of the first and last band.
 
-    Only those two bands can go on in another task.
+def connect(groups: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that link all alike rows of each group, a run of equal ``groups``.
+
+    Every two rows of a group are compared, until links join the whole group:
+    each row with the next one, then with the one after that, and so on.
     """
-    current, leaders, is_first = None, [], True
-    for batch in batches:
-        if not len(batch):
+    starts = np.concatenate(([0], np.flatnonzero(np.diff(groups)) + 1))
+    ends = np.append(starts[1:], len(groups))
+    (first, second), label = _planes(symbols).transpose(1, 0, 2), np.arange(len(groups))
+    found, ahead, live = [(label[:0], label[:0])], 1, np.flatnonzero(ends - starts > 1)
+    while len(live):
+        lo, hi = starts[live[0]], ends[live[-1]]
+        differ = _differing(first[:, lo:hi - ahead], first[:, lo + ahead:hi])
+        a = np.flatnonzero(differ <= FAR) + lo
+        a = a[(groups[a] == groups[a + ahead]) & (label[a] != label[a + ahead])]
+        a = a[differ[a - lo] + _differing(second[:, a], second[:, a + ahead]) <= FAR]
+        if len(a):
+            found.append((a, a + ahead))
+            label = _join(label, a, a + ahead)
+            live = live[np.maximum.reduceat(label, starts)[live] != starts[live]]
+        ahead += 1
+        live = live[ends[live] - starts[live] > ahead]
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def _rows(u: np.ndarray, v: np.ndarray | None, **cut: pa.Array) -> pa.RecordBatch:
+    columns = {"u": pa.array(u, pa.int64()), "v": pa.nulls(len(u), pa.int64()) if v is None else pa.array(v, pa.int64())}
+    for name, kind in (("band", pa.int64()), ("piece", pa.int64()), ("symbols", pa.binary())):
+        columns[name] = cut.get(name, pa.nulls(len(u), kind))
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _link_bands(batches: Iterator[pa.RecordBatch], piece_rows: int | None) -> Iterator[pa.RecordBatch]:
+    """Links within sorted rows (band, id, symbols), and the members of bands that are not whole here.
+
+    Those are the first and last band, which can go on in another task, and
+    bands of more than ``piece_rows`` rows, which are compared piece by piece. Without ``piece_rows``
+    every band is taken as whole.
+    """
+    piece, before, held = TaskContext.get().partitionId() << 32, None, None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            if not len(batch):
+                continue
+            rows = [batch.column(0).to_numpy(), batch.column(1).to_numpy(),
+                    np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(len(batch), -1)]
+            held = rows if held is None else [np.concatenate(both) for both in zip(held, rows)]
+        if held is None:
+            return
+        bands, ids, symbols = held
+        at = int(np.searchsorted(bands, bands[-1]))
+        split = batch is None or (piece_rows is not None and len(bands) - at >= piece_rows)
+        if split:
+            at = len(bands)
+        if not at:
             continue
-        bands, ids = (batch.column(i).to_numpy() for i in (0, 1))
-        prints = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(len(ids), -1)
-        starts = np.concatenate(([0], np.flatnonzero(np.diff(bands)) + 1))
-        ends = np.append(starts[1:], len(ids))
-        needed = ends - starts > 1
-        needed[[0, -1]] = True
-        for lo, hi in zip(starts[needed], ends[needed]):
-            if bands[lo] != current:
-                if current is not None and is_first:
-                    yield _open(current, leaders)
-                    is_first = False
-                current, leaders = int(bands[lo]), []
-            yield from _follow(ids[lo:hi], prints[lo:hi], leaders)
-    if current is not None:
-        yield _open(current, leaders)
+        held = None if split else [side[at:] for side in held]
+        bands, ids, symbols = bands[:at], ids[:at], symbols[:at]
+        a, b = connect(bands, symbols)
+        if len(a):
+            yield _rows(ids[a], ids[b])
+        if piece_rows is not None:
+            opened = before is None or before == bands[0]
+            cut = ((bands == bands[0]) & opened) | ((bands == bands[-1]) & split)
+            # A band that ends with an earlier piece is whole here; one that starts a task may not be.
+            if cut.any():
+                yield _rows(ids[cut], None, band=pa.array(bands[cut]), piece=pa.array(np.full(cut.sum(), piece)),
+                            symbols=pa.array([row.tobytes() for row in symbols[cut]], pa.binary()))
+            piece += 1
+        before = bands[-1]
 
 
 def _near_links(distinct: DataFrame) -> DataFrame:
-    """Links (u, v) between different fingerprints (id, fingerprint) that share a band and are alike.
+    """Links (u, v) that join all fingerprints (id, fingerprint) that are alike.
 
-    A band's members are compared with its leaders, one for each kind of text
-    in it, and never all with each other. Rows are dealt by ranges of band and id, so a large
-    band is spread over tasks, whose leaders are then compared in a second step.
+    Alike fingerprints differ in at most ``FAR`` symbols, so at least one of
+    ``FAR + 1`` bands is equal in both. Rows are dealt by ranges of band and id; a band that is spread
+    over tasks, or too large for one comparison, is cut into pieces, and each two of
+    them are compared in a second step.
     """
-    keys = F.array(*[F.xxhash64(F.lit(at), F.substring("fingerprint", at + 1, NEAR_BAND))
-                     for at in range(0, SYMBOLS, NEAR_BAND)])
-    schema = "u long, v long, band long, symbols binary"
+    cuts = [i * SYMBOLS // (FAR + 1) for i in range(FAR + 2)]
+    keys = F.array(*[F.xxhash64(F.lit(lo), F.substring("fingerprint", lo + 1, hi - lo)) for lo, hi in pairwise(cuts)])
+    schema = "u long, v long, band long, piece long, symbols binary"
     members = distinct.select(F.explode(keys).alias("band"), "id", F.unhex("fingerprint").alias("symbols"))
     found = stored(members.repartitionByRange("band", "id").sortWithinPartitions("band", "id")
-                   .mapInArrow(_link_bands, schema), "band-links")
-    across = (found.where("v is null").select("band", F.col("u").alias("id"), "symbols")
-              .repartition("band").sortWithinPartitions("band", "id").mapInArrow(_link_bands, schema))
+                   .mapInArrow(partial(_link_bands, piece_rows=PIECE_ROWS), schema), "band-links")
+    cut = found.where("v is null").select("band", "piece", F.col("u").alias("id"), "symbols")
+    pieces = cut.select("band", "piece").distinct()
+    others = pieces.select("band", F.col("piece").alias("other"))
+    both = F.xxhash64("band", F.least("piece", "other"), F.greatest("piece", "other"))
+    across = (cut.join(pieces.join(others, "band").where("piece != other"), ["band", "piece"])
+              .select(both.alias("band"), "id", "symbols")
+              .repartition("band").sortWithinPartitions("band", "id")
+              .mapInArrow(partial(_link_bands, piece_rows=None), schema))
     return found.unionByName(across).where("v is not null").select("u", "v")
 
 
 def near_copies(prints: DataFrame) -> DataFrame:
     """The rows of ``prints`` (doc_id, fingerprint, ...) with ``class_id``, the smallest id of their class.
 
-    A class joins documents over fingerprints that are alike in ``NEAR`` of
-    their symbols. Such a pair shares one of 16 bands with a probability of 0.95, and nearly always
-    if nine tenths are equal. Equal fingerprints are one member of the index, so copies cost no
+    A class joins all documents over fingerprints that are alike in ``NEAR`` of
+    their symbols. Equal fingerprints are one member of the index, so copies cost no
     more than a single text. Rows without an id take the class of their
     fingerprint, which is null if no row with an id has it.
     """

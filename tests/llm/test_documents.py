@@ -280,12 +280,33 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
                  for i in range(len(texts))]
     found = {r.doc_id: r.class_id for r in walks.near_copies(walks.fingerprints(docs)).collect()}
     assert sorted(found) == list(range(len(texts)))
-    assert all(label[i] == label[c] for i, c in found.items())
-    linked = [i for i, first in enumerate(label) if i != first]
-    assert len(linked) > 30 and sum(found[i] == label[i] for i in linked) >= 0.95 * len(linked)
+    assert found == dict(enumerate(label))
+    assert sum(i != first for i, first in enumerate(label)) > 30
     assert walks.near_copies(walks.fingerprints(docs.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("piece_rows", [walks.PIECE_ROWS, 7])
+def test_near_copies_lose_no_link_at_the_threshold(spark, monkeypatch, piece_rows):
+    """Chains whose links differ in as many symbols as allowed, spread so that few of them stand together."""
+    monkeypatch.setattr(walks, "PIECE_ROWS", piece_rows)
+    draw = np.random.default_rng(5)
+    prints = []
+    for _ in range(60):
+        symbols = draw.integers(0, 16, walks.SYMBOLS)
+        symbols[:5] = 3  # one band that all of them share
+        for _ in range(4):
+            prints.append("".join(f"{s:x}" for s in symbols))
+            at = draw.choice(np.arange(5, walks.SYMBOLS), walks.FAR, replace=False)
+            symbols[at] = (symbols[at] + draw.integers(1, 16, walks.FAR)) % 16
+    order = draw.permutation(len(prints)).tolist()
+    rows = spark.createDataFrame([(i, prints[k]) for i, k in enumerate(order)], "doc_id long, fingerprint string")
+    first = {}
+    for i, k in enumerate(order):
+        first.setdefault(k // 4, i)
+    found = {r.doc_id: r.class_id for r in walks.near_copies(rows).collect()}
+    assert found == {i: first[k // 4] for i, k in enumerate(order)}
+
+
 def test_shards_are_even_and_gapless(docs, nothing):
     rows = sharding.reshard(docs.withColumn("old_shard", F.col("doc_id").cast("int") % 3), 4).collect()
     assert len(rows) == docs.count()
