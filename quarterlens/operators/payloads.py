@@ -258,6 +258,22 @@ def duplicate_period_points(pts: DataFrame) -> DataFrame:
                     "first_value"))
 
 
+def _distinct_metric_responses(responses: DataFrame) -> DataFrame:
+    """The distinct status-200 metric responses; only rows whose id repeats are compared, and cross a shuffle."""
+    rows = responses.where((F.col("endpoint") == METRIC) & (F.col("status") == 200))
+    ids = rows.groupBy(F.col("response_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = F.broadcast(ids.where("_n > 1").select("_id"))
+    same = F.col("response_id").eqNullSafe(F.col("_id"))
+    return (rows.join(repeated, same, "left_anti")
+            .unionByName(distinct_responses(rows.join(repeated, same, "left_semi"))))
+
+
+def response_points(responses: DataFrame) -> DataFrame:
+    """``metric_points`` of landed responses; copies go before they are flattened, so no point is shuffled."""
+    return list_points(metric_sections(_distinct_metric_responses(responses))).select(
+        "response_id", "symbol", "fetched_at", "metric", "pos", "period_text", "value")
+
+
 def period_spine(usable: DataFrame) -> DataFrame:
     """One row per usable response and distinct eps period text, with the text read as a date.
 

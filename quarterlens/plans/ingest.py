@@ -63,7 +63,7 @@ def metric_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per listed quarterly point, with its list position."""
-    return pl.metric_points(usable_metrics(spark, tables_dir))
+    return pl.response_points(responses(spark, tables_dir))
 
 
 def duplicate_period_points(spark: SparkSession, tables_dir: str) -> DataFrame:

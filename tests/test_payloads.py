@@ -137,6 +137,20 @@ def test_points_match_python(spark, landed):
     assert_same_rows(got, want, ["response_id", "metric", "pos"])
 
 
+def test_points_of_single_responses_are_not_shuffled(spark):
+    """Made-up responses: one landed twice, one lists a period twice."""
+    body = '{"series": {"quarterly": {"eps": [{"period": "2020-03-31", "v": 1.5}, {"period": "%s", "v": 2}]}}}'
+    rows = [(1, "A", "metric", 200, body % "2020-06-30"), (1, "A", "metric", 200, body % "2020-06-30"),
+            (2, "B", "metric", 200, body % "2020-03-31"), (3, "C", "metric", 500, body % "2020-03-31")]
+    landed = (spark.createDataFrame(rows, "response_id long, symbol string, endpoint string, status int, body string")
+              .selectExpr("response_id", "symbol", "endpoint", "status", "body", "timestamp'2024-01-01' as fetched_at"))
+    points = pl.response_points(landed)
+    assert sorted((r.response_id, r.pos, r.value) for r in points.collect()) == [
+        (1, 0, 1.5), (1, 1, 2.0), (2, 0, 1.5), (2, 1, 2.0)]
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Aggregate" in line and "period_text" in line for line in plan.splitlines())
+
+
 def test_payload_facts_match_python(spark, landed):
     _, r, raw = landed
     got = pl.payload_facts(pl.metric_sections(r)).toPandas()
