@@ -274,6 +274,16 @@ def response_points(responses: DataFrame) -> DataFrame:
         "response_id", "symbol", "fetched_at", "metric", "pos", "period_text", "value")
 
 
+def response_duplicates(responses: DataFrame) -> DataFrame:
+    """``duplicate_period_points`` of landed responses; only lists that repeat a period are flattened."""
+    def periods(lst):
+        return F.transform(as_list(lst), lambda el: F.try_variant_get(el, "$.period", "string"))
+
+    sections = metric_sections(_distinct_metric_responses(responses))
+    return duplicate_period_points(list_points(sections.withColumn("quarterly", F.map_filter(
+        "quarterly", lambda _, lst: F.size(F.array_distinct(periods(lst))) < F.size(as_list(lst))))))
+
+
 def period_spine(usable: DataFrame) -> DataFrame:
     """One row per usable response and distinct eps period text, with the text read as a date.
 

@@ -68,7 +68,7 @@ def metric_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_period_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period texts repeated within one metric list, with the value a load keeps."""
-    return pl.duplicate_period_points(pl.metric_points(usable_metrics(spark, tables_dir)))
+    return pl.response_duplicates(responses(spark, tables_dir))
 
 
 def period_spine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,6 +149,7 @@ def test_points_of_single_responses_are_not_shuffled(spark):
         (1, 0, 1.5), (1, 1, 2.0), (2, 0, 1.5), (2, 1, 2.0)]
     plan = points._jdf.queryExecution().optimizedPlan().toString()
     assert not any("Aggregate" in line and "period_text" in line for line in plan.splitlines())
+    assert [tuple(r) for r in pl.response_duplicates(landed).collect()] == [(2, "B", "eps", "2020-03-31", 2, 0, 1.5)]
 
 
 def test_payload_facts_match_python(spark, landed):
