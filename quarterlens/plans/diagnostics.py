@@ -68,7 +68,7 @@ def gaps(stored: DataFrame, max_gap_days: int = MAX_QUARTER_GAP) -> DataFrame:
                     F.greatest(missing, F.lit(1)).alias("missing_quarters")))
 
 
-def coverage(usable: DataFrame) -> DataFrame:
+def coverage(usable: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """Per symbol and metric of its latest usable fetch: points, numeric values, spine matches.
 
     The latest fetch per symbol is the max of (fetched_at, response_id) over
@@ -76,17 +76,15 @@ def coverage(usable: DataFrame) -> DataFrame:
     it names is listed, an empty one with 0 points; its distinct points (a
     redelivered copy counts once) are counted per metric, and a point is on
     the spine when its period text is one of the same response's eps texts
-    (a keyed join on response and text).
+    (a keyed join on response and text). ``points`` are the distinct points of
+    ``usable``, if given.
     """
-    # A null before the names keeps usable responses without any series.
-    names = F.concat(F.array(F.lit(None).cast("string")), F.map_keys("quarterly"))
-    listed = (usable.select("response_id", "fetched_at", "symbol", F.posexplode_outer(names).alias("place", "metric"))
-              .where(F.col("place").isNotNull()))
-    latest = (listed.groupBy("symbol").agg(F.max(F.struct("fetched_at", "response_id")).alias("l"))
-              .select(F.col("l.response_id").alias("response_id")))
-    series = (listed.where(F.col("metric").isNotNull()).join(latest, "response_id", "left_semi")
-              .select("symbol", "response_id", "metric").distinct())
-    mine = pl.metric_points(usable).join(latest, "response_id", "left_semi")
+    fetch = F.struct("fetched_at", "response_id", F.map_keys("quarterly").alias("metrics"))
+    latest = usable.groupBy("symbol").agg(F.max(F.when(F.col("quarterly").isNotNull(), fetch)).alias("l"))
+    series = latest.select("symbol", "l.response_id", F.explode("l.metrics").alias("metric"))
+    # One id for each symbol, sent to all tasks.
+    latest = F.broadcast(latest.select("l.response_id"))
+    mine = (pl.metric_points(usable) if points is None else points).join(latest, "response_id", "left_semi")
     spine = (mine.where(F.col("metric") == pl.SPINE_METRIC)
              .select("response_id", "period_text", F.lit(True).alias("on_spine")).distinct())
     marked = mine.join(spine, ["response_id", "period_text"], "left")
@@ -100,7 +98,8 @@ def coverage(usable: DataFrame) -> DataFrame:
 
 def metric_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each quarterly series the latest usable fetch of every symbol carries."""
-    return coverage(pl.metric_sections(read_responses(spark, tables_dir)))
+    responses = read_responses(spark, tables_dir)
+    return coverage(pl.metric_sections(responses), pl.response_points(responses))
 
 
 def restated_values(spark: SparkSession, tables_dir: str) -> DataFrame:
