@@ -34,7 +34,8 @@ BUCKETS = 1 << 16
 # A language is a candidate for a script that holds at least this share of its training letters.
 SCRIPT_SHARE = 0.01
 OUT_OF_SCRIPT = np.float32(-50.0)
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 21
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
 
 @cache
@@ -187,24 +188,32 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndar
 
 def label_texts(texts: list[str | None], model: LanguageModel,
                 penalty: float) -> tuple[list[str], np.ndarray, pa.ListArray]:
-    """Language, share of letters in that language, and labelled spans of each text."""
+    """Language, share of letters in that language, and labelled spans of each text.
+
+    The scores of a text's words take far more memory than the text, so texts are labelled in
+    blocks. Those of a block are of similar length, as each step of the path takes one word of each.
+    """
     clean = [t or "" for t in texts]
+    if not model.languages or not clean:
+        return [UNKNOWN] * len(clean), np.zeros(len(clean)), pa.array([[]] * len(clean), SPANS)
+    order = np.argsort([len(t) for t in clean], kind="stable")
+    ordered = [clean[i] for i in order]
+    parts = [_label_block(ordered[lo:hi], model, penalty) for lo, hi in _blocks(ordered)]
+    names = [name for part in parts for name in part[0]]
+    back = np.argsort(order)
+    return ([names[i] for i in back], np.concatenate([part[1] for part in parts])[back],
+            pa.concat_arrays([part[2] for part in parts]).take(pa.array(back)))
+
+
+def _label_block(texts: list[str], model: LanguageModel, penalty: float) -> tuple[list[str], np.ndarray, pa.ListArray]:
     known = len(model.languages)
-    if not known:
-        spans = pa.array([[]] * len(clean), pa.list_(pa.struct(
-            [("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))
-        return [UNKNOWN] * len(clean), np.zeros(len(clean)), spans
-    parts = [(lo, *_word_scores(clean[lo:hi], model)) for lo, hi in _blocks(clean)]
-    scores = np.concatenate([p[1] for p in parts] or [np.empty((0, known), np.float32)])
-    length, begin, text = (np.concatenate([p[i] + (p[0] if i == 4 else 0) for p in parts]
-                                          or [np.empty(0, np.int64)]) for i in (2, 3, 4))
-    fitting = np.concatenate([p[5] for p in parts] or [np.empty(0, bool)])
-    counts = np.bincount(text, minlength=len(clean))
+    scores, length, begin, text, fitting = _word_scores(texts, model)
+    counts = np.bincount(text, minlength=len(texts))
     path = best_path(scores, counts, penalty)
-    letters = np.bincount(text * known + path, length * fitting, len(clean) * known).reshape(len(clean), known)
-    total = np.bincount(text, length, len(clean))
+    letters = np.bincount(text * known + path, length * fitting, len(texts) * known).reshape(len(texts), known)
+    total = np.bincount(text, length, len(texts))
     top = letters.argmax(axis=1)
-    share = letters[np.arange(len(clean)), top] / np.maximum(total, 1)
+    share = letters[np.arange(len(texts)), top] / np.maximum(total, 1)
     names = [model.languages[i] if n else UNKNOWN for i, n in zip(top, total)]
     path = np.where(fitting, path, -1)
     opens = (np.diff(text, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0)
@@ -214,7 +223,7 @@ def label_texts(texts: list[str | None], model: LanguageModel,
     spans = pa.StructArray.from_arrays(
         [pa.array(begin[first], pa.int32()), pa.array(begin[last] + length[last], pa.int32()),
          pa.array(model.languages, pa.string()).take(pa.array(path[first]))], ["start", "end", "lang"])
-    offsets = np.concatenate(([0], np.cumsum(np.bincount(text[first], minlength=len(clean)))))
+    offsets = np.concatenate(([0], np.cumsum(np.bincount(text[first], minlength=len(texts)))))
     return names, share, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
 
 

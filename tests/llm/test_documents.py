@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,28 @@ def test_language_path_is_the_best_one():
     assert tuple(language.best_path(scores, np.array([7]), 0.7)) == best
 
 
+def test_labelling_memory_follows_a_block_and_not_the_batch(monkeypatch):
+    rng = random.Random(3)
+    texts = [sentence(rng, rng.randint(1, 1500)) for _ in range(160)]
+    counts = np.random.default_rng(3).random((language.BUCKETS, 5)).astype(np.float32)
+    model = language.LanguageModel(list("abcde"), counts, np.ones((len(language.SCRIPTS) + 1, 5), bool))
+    alone = [language.label_texts([t], model, 1.0) for t in texts]
+    monkeypatch.setattr(language, "BLOCK_CHARS", 1 << 14)
+
+    def peak(some: list[str]) -> int:
+        tracemalloc.start()
+        try:
+            language.label_texts(some, model, 1.0)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(texts) < 2 * peak(texts[:20])
+    names, share, spans = language.label_texts(texts, model, 1.0)
+    assert (names, share.tolist(), spans.to_pylist()) == (
+        [n[0] for n, _, _ in alone], [s[0] for _, s, _ in alone], [p.to_pylist()[0] for _, _, p in alone])
+
+
 def test_unlabelled_corpus_has_no_language(nothing, docs):
     found = language.identify(docs, language.train(nothing)).select("lang_pred").distinct().collect()
     assert [r[0] for r in found] == ["und"]
