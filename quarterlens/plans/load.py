@@ -1,7 +1,7 @@
 """The load job: one batch of landed responses into the stored tables, insert-if-absent.
 
-``plan_load`` states every result over the raw batch (numbering new facts decodes it once and writes their ranges to a
-scratch folder); ``load`` materialises the new rows
+``plan_load`` states every result over the batch, which it decodes once into a
+scratch folder; ``load`` materialises the new rows
 and the per-symbol report (Parquet written under the shared checkpoint
 folder) *before* anything is written to the store, then appends. Because the new rows are an anti
 join against what is stored, a load is idempotent and restartable: a run that
@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlens.functions.columns import parse_period
 from quarterlens.operators import keys
 from quarterlens.operators import payloads as pl
 from quarterlens.plans.fetching import keep_fetch_queue
@@ -36,20 +35,18 @@ class LoadPlan:
     quarantine: DataFrame
 
 
-def batch_summary(decoded: DataFrame) -> DataFrame:
+def batch_summary(decoded: DataFrame, merged: DataFrame) -> DataFrame:
     """Per symbol in a decoded batch: has a valid profile, has a usable metric body, eps dates.
 
-    Flags reduce per symbol and eps dates per (symbol, date) then per symbol,
-    all with partial aggregation, so a heavily refreshed symbol never gathers
-    in one task.
+    ``merged`` are the facts of the batch, one row per symbol and eps date, so
+    the dates are counted there and the series aren't flattened again. Both
+    reduce per symbol with partial aggregation, so a heavily refreshed symbol
+    never gathers in one task.
     """
     flags = decoded.groupBy("symbol").agg(
         F.max(F.coalesce("valid", F.lit(False))).alias("valid_profile"),
         F.max(F.col("quarterly").isNotNull()).alias("usable_metric"))
-    eps = pl.list_points(pl.sections_of(decoded), [pl.SPINE_METRIC])
-    dates = (eps.select("symbol", parse_period("period_text").alias("period"))
-             .where(F.col("period").isNotNull()).distinct()
-             .groupBy("symbol").agg(F.count(F.lit(1)).alias("n_periods")))
+    dates = merged.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_periods"))
     return flags.join(dates, "symbol", "left").select(
         "symbol", "valid_profile", "usable_metric",
         F.coalesce("n_periods", F.lit(0)).cast("bigint").alias("n_periods"))
@@ -71,10 +68,12 @@ def plan_load(batch: DataFrame, companies: DataFrame, facts: DataFrame,
               base_id: int | None = None) -> LoadPlan:
     """Everything a load would write and report, without writing to the store.
 
-    Numbering the new facts runs at once and leaves a folder of their ranges,
-    which the returned DataFrames read, in the shared scratch space.
+    Decoding the batch and numbering the new facts run at once. Both leave a
+    folder in the shared scratch space, which the returned DataFrames read, so
+    that using several of them parses no body again.
     """
-    return _plan(pl.decode_batch(batch, list(METRIC_COLUMNS)), companies, facts, base_id)
+    decoded = materialize(pl.decode_batch(batch, list(METRIC_COLUMNS)), new_folder(batch.sparkSession, "plan"), "decoded")
+    return _plan(decoded, companies, facts, base_id)
 
 
 def _plan(decoded: DataFrame, companies: DataFrame, facts: DataFrame,
@@ -83,7 +82,7 @@ def _plan(decoded: DataFrame, companies: DataFrame, facts: DataFrame,
     new_companies = keys.unstored_companies(pl.company_rows(profiles), companies)
     merged = keys.batch_facts(pl.payload_fact_rows(pl.sections_of(decoded)))
     new_facts = keys.new_facts(merged, facts, base_id)
-    report = load_report(batch_summary(decoded), companies, new_facts)
+    report = load_report(batch_summary(decoded, merged), companies, new_facts)
     return LoadPlan(new_companies, new_facts, report, pl.quarantine_of(decoded))
 
 
@@ -105,8 +104,8 @@ def load(spark: SparkSession, batch: DataFrame, store_root: str) -> DataFrame:
 def load_decoded(spark: SparkSession, decoded: DataFrame, store_root: str) -> DataFrame:
     """Load responses that are decoded and stored already.
 
-    New facts are materialised first (an eps period that is not a date fails
-    the job here, before any write to the store), then the report; only then
+    The facts of the batch are materialised first (an eps period that is not a date
+    fails the job here, before any write to the store), then the new ones and the report; only then
     are the stored tables appended. Quarantined responses are kept apart in
     their own table, and so are the calls that were rate limited and have no answer yet.
     """
@@ -114,8 +113,9 @@ def load_decoded(spark: SparkSession, decoded: DataFrame, store_root: str) -> Da
     run = new_folder(spark, "load")
     try:
         companies = materialize(new_company_rows(decoded, tables["companies"]), run, "new_companies")
-        new_facts = materialize(new_fact_rows(decoded, tables["financial_metrics"], run), run, "new_facts")
-        report = materialize(load_report(batch_summary(decoded), tables["companies"], new_facts),
+        merged = materialize(keys.batch_facts(pl.payload_fact_rows(pl.sections_of(decoded))), run, "merged")
+        new_facts = materialize(new_fact_rows(merged, tables["financial_metrics"], run), run, "new_facts")
+        report = materialize(load_report(batch_summary(decoded, merged), tables["companies"], new_facts),
                              new_folder(spark, "load-report"), "report")
         keep_quarantine(spark, pl.quarantine_of(decoded), store_root)
         keep_fetch_queue(spark, decoded, store_root)
@@ -131,9 +131,8 @@ def new_company_rows(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     return keys.unstored_companies(pl.company_rows(pl.profiles_of(decoded)), stored)
 
 
-def new_fact_rows(decoded: DataFrame, stored: DataFrame, folder: str) -> DataFrame:
-    """Numbered fact rows of a decoded batch whose key is not stored yet; ranges are written under ``folder``."""
-    merged = keys.batch_facts(pl.payload_fact_rows(pl.sections_of(decoded)))
+def new_fact_rows(merged: DataFrame, stored: DataFrame, folder: str) -> DataFrame:
+    """Numbered facts of a batch whose key is not stored yet; ranges are written under ``folder``."""
     return keys.numbered(keys.unstored_facts(merged, stored), keys.max_id(stored), folder)
 
 

@@ -54,6 +54,17 @@ def test_load_twice_adds_once(spark, store):
     assert read_table(spark, store, "companies").count() == 1
 
 
+def test_a_planned_load_parses_no_body_again(spark, store, capsys):
+    batch = _batch(spark, [("AAA", "profile", 200, json.dumps(PROFILE)), ("AAA", "metric", 200, json.dumps(FIRST))])
+    tables = open_tables(spark, store)
+    planned = plan_load(batch, tables["companies"], tables["financial_metrics"])
+    capsys.readouterr()
+    for rows in (planned.new_companies, planned.new_facts, planned.report, planned.quarantine):
+        rows.explain()
+    assert "parse_json" not in capsys.readouterr().out.lower().replace("parsejson", "parse_json")
+    assert [(r.n_periods, r.n_new) for r in planned.report.collect()] == [(3, 3)]
+
+
 def test_restated_values_are_ignored(spark, store):
     load(spark, _batch(spark, [("AAA", "metric", 200, json.dumps(FIRST))]), store)
     load(spark, _batch(spark, [("AAA", "metric", 200, json.dumps(RESTATED))], start=10), store)
