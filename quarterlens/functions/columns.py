@@ -47,7 +47,7 @@ def all_present(cols: list[str]) -> Column:
 
 def json_type(v: Column, path: str) -> Column:
     """Type name of the JSON value at ``path`` in a VARIANT (e.g. STRING, BIGINT, OBJECT<...>)."""
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    return F.schema_of_variant(v if path == "$" else F.try_variant_get(v, path, "variant"))
 
 
 def json_string(v: Column, path: str) -> Column:

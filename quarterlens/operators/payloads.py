@@ -88,6 +88,17 @@ def quarterly_section(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.series.quarterly", "map<string,variant>")
 
 
+def _named_lists(listed: str, metrics: list[str]) -> Column:
+    """``quarterly_section`` of the first element of a list, with only the named metrics.
+
+    Each value is read by its own path, as every VARIANT taken out of another is a copy.
+    """
+    section = "$[0].series.quarterly"
+    values = [F.try_variant_get(listed, f"{section}['{m}']", "variant") for m in metrics]
+    named = F.map_from_arrays(F.array(*[F.lit(m) for m in metrics]), F.array(*values))
+    return F.when(is_object(F.col(listed), section), F.map_filter(named, lambda _, v: v.isNotNull()))
+
+
 def as_list(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
@@ -122,10 +133,7 @@ def decode_batch(responses: DataFrame, metrics: list[str] | None = None) -> Data
     ok = F.col("status") == 200
     is_profile = ok & (F.col("endpoint") == PROFILE)
     is_metric = ok & (F.col("endpoint") == METRIC)
-    quarterly = quarterly_section(doc)
-    if metrics is not None:
-        wanted = F.array(*[F.lit(m) for m in metrics])
-        quarterly = F.map_filter(quarterly, lambda k, _: F.array_contains(wanted, k))
+    quarterly = quarterly_section(doc) if metrics is None else F.when(whole, _named_lists("listed", metrics))
     reason = (F.when(~is_object(doc), "not_json")
               .when(is_profile & ~has_key(doc, "name"), "no_name")
               .when(is_metric & ~is_object(doc, "$.series"), "no_series")
@@ -233,9 +241,10 @@ def list_points(sections: DataFrame, metrics: list[str] | None = None) -> DataFr
                                F.posexplode_outer(as_list(F.col("lst"))).alias("pos", "el"))
     typed = elements.select(*RESPONSE_KEYS, "metric", "pos",
                             F.try_variant_get("el", "$", POINT).alias("pt"))
-    out = typed.select(*RESPONSE_KEYS, "metric", F.col("pos").cast("int").alias("pos"),
-                       json_string(F.col("pt.period"), "$").alias("period_text"),
-                       json_number(F.col("pt.v"), "$").alias("value"))
+    fields = F.struct(json_string(F.col("pt.period"), "$").alias("period_text"),
+                      json_number(F.col("pt.v"), "$").alias("value"))
+    # Generated, so that the filter stays above and no element is read again for it.
+    out = typed.select(*RESPONSE_KEYS, "metric", F.col("pos").cast("int").alias("pos"), F.inline(F.array(fields)))
     return out.where(F.col("period_text").isNotNull())
 
 

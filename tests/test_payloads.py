@@ -152,6 +152,16 @@ def test_points_of_single_responses_are_not_shuffled(spark):
     assert [tuple(r) for r in pl.response_duplicates(landed).collect()] == [(2, "B", "eps", "2020-03-31", 2, 0, 1.5)]
 
 
+def test_points_read_each_element_once(spark):
+    """The filter on period texts only asks whether they are there; it doesn't read the elements again."""
+    body = json.dumps({"series": {"quarterly": {"eps": [{"period": "2020-03-31", "v": 1.5}, {"v": 2}], "it's": []}}})
+    points = pl.list_points(pl.metric_sections(_responses(spark, [("A", "metric", 200, body)]), ["eps", "netMargin"]))
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("variant" in line.lower() for line in filters)
+    assert [(r.metric, r.pos, r.period_text, r.value) for r in points.collect()] == [("eps", 0, "2020-03-31", 1.5)]
+
+
 def test_payload_facts_match_python(spark, landed):
     _, r, raw = landed
     got = pl.payload_facts(pl.metric_sections(r)).toPandas()
