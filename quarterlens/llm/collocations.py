@@ -7,6 +7,9 @@ multiple of ``PERIOD``, and the next chunk opens with that window. Windows are o
 than the longest phrase, so each occurrence lies whole in the chunk that holds its first word
 outside the closing window, and is counted there alone. Each distinct chunk is then read once,
 with the number of times it occurs.
+
+Frequent words get numbers. The phrases from each position on are dealt out as numbers by their first
+two words, so all occurrences of a phrase meet in one place, which names it once if it is frequent.
 """
 
 from __future__ import annotations
@@ -23,7 +26,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from quarterlens.llm.scratch import stored
 
@@ -34,6 +36,8 @@ PIECES_A_CHUNK = 8
 STEP_CHARS = 1 << 23
 BLOCK_WORDS = 3 << 19
 UNKNOWN = "und"
+SLICE_WORDS = 1 << 20
+MOST_SLICES = 1024
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Stops and line breaks end a piece, which no phrase crosses; spaces and tabs part its words.
 PIECES = str.maketrans(dict.fromkeys(".,;:!?\v\f\r", "\n") | {"\t": " "} | dict(zip(ascii_uppercase, ascii_lowercase)))
@@ -104,57 +108,49 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[
 class Block:
     """Pieces of one language as arrays, for counting phrases of any length.
 
-    ``left`` is the number of words from each position to the end of its
-    piece, ``times`` how often the position counts: not at all in closing
-    words. Line breaks between pieces have a position too.
+    ``codes`` numbers the words in ``vocabulary``, where line breaks between
+    pieces have code 0. ``times`` is how often a position counts: not at all
+    in closing words.
     """
 
-    def __init__(self, lang: str, text: str, shared: np.ndarray, times: np.ndarray, overlap: int):
-        self.words = text.replace("\n", " \n ").split(" ")
+    def __init__(self, text: str, shared: np.ndarray, times: np.ndarray, overlap: int):
         vocabulary: dict[str, int] = {"\n": 0}
-        self.codes = np.array([vocabulary.setdefault(w, len(vocabulary)) for w in self.words], np.int64)
+        self.codes = np.array([vocabulary.setdefault(w, len(vocabulary)) for w in text.replace("\n", " \n ").split(" ")],
+                              np.int64)
+        self.vocabulary = list(vocabulary)
         breaks = self.codes == 0
         piece = np.minimum(np.cumsum(breaks), len(times) - 1)
-        self.left = np.append(np.flatnonzero(breaks), len(self.codes))[piece] - np.arange(len(self.codes))
-        self.left[breaks] = 0
-        self.times = np.where(self.left > np.where(shared, overlap, 0)[piece], times[piece], 0)
-        seed = crc32(lang.encode())
-        hashes = np.array([xxh64_intdigest(w.encode(), seed) for w in vocabulary], np.uint64)[self.codes]
-        self.word_hashes = hashes.view(np.int64)
-        self.pair_hashes = (hashes * FACTOR + np.append(hashes[1:], np.uint64(0))).view(np.int64)
-        self.size = len(vocabulary)
-
-    def sums(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A position of each different key at the positions ``at``, and how often the key counts."""
-        order = at[np.argsort(keys[at])]
-        starts = np.flatnonzero(np.diff(keys[order], prepend=0) | (np.arange(len(order)) == 0))
-        return order[starts], np.add.reduceat(self.times[order], starts) if len(starts) else starts
-
-
-BLOCK_SCHEMA = ("block long, lang string, text string, shared array<boolean>, times array<long>, words long, "
-                "hash long, n long")
+        left = np.append(np.flatnonzero(breaks), len(self.codes))[piece] - np.arange(len(self.codes))
+        left[breaks] = 0
+        self.times = np.where(left > np.where(shared, overlap, 0)[piece], times[piece], 0)
+
+
+BLOCK_SCHEMA = ("block long, lang string, text string, shared array<boolean>, times array<long>, "
+                "word string, code int, n long")
 ARROW_BLOCK = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("text", pa.string()),
-                         ("shared", pa.list_(pa.bool_())), ("times", pa.list_(pa.int64())), ("words", pa.int64()),
-                         ("hash", pa.int64()), ("n", pa.int64())])
+                         ("shared", pa.list_(pa.bool_())), ("times", pa.list_(pa.int64())), ("word", pa.string()),
+                         ("code", pa.int32()), ("n", pa.int64())])
 
 
 def _close(number: int, lang: str, rows: list[tuple], overlap: int) -> Iterator[pa.RecordBatch]:
-    """One row that holds the block's chunks, then the hashes of its words and word pairs with their occurrences."""
+    """One row that holds the block's chunks, then its different words with their codes and occurrences."""
     found, closing, n = zip(*rows)
     text = "\n".join(found)
     pieces = np.array([chunk.count("\n") + 1 for chunk in found])
     times = np.repeat(n, pieces)
     shared = np.zeros(len(times), bool)
     shared[np.cumsum(pieces) - 1] = closing
-    block = Block(lang, text, shared, times, overlap)
-    row = (number, lang, text, shared, times, int(block.times.sum()), None, None)
+    block = Block(text, shared, times, overlap)
+    row = (number, lang, text, shared, times, None, None, None)
     yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, ARROW_BLOCK)], schema=ARROW_BLOCK)
-    # Pairs in closing words count elsewhere, but longer phrases of this block need to know them too.
-    for keys, at in ((block.word_hashes, block.times > 0), (block.pair_hashes, block.left > 1)):
-        first, n = block.sums(keys, np.flatnonzero(at))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(n), number)), *[pa.nulls(len(n), f.type) for f in list(ARROW_BLOCK)[1:6]],
-             pa.array(keys[first]), pa.array(n)], schema=ARROW_BLOCK)
+    # Words found only in closing words count elsewhere, but phrases of this block need their numbers too.
+    counts = np.zeros(len(block.vocabulary), np.int64)
+    np.add.at(counts, block.codes, block.times)
+    size = len(counts) - 1
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.full(size, number)), pa.array([lang] * size, pa.string()),
+         *[pa.nulls(size, f.type) for f in list(ARROW_BLOCK)[2:5]], pa.array(block.vocabulary[1:], pa.string()),
+         pa.array(np.arange(1, size + 1, dtype=np.int32)), pa.array(counts[1:])], schema=ARROW_BLOCK)
 
 
 def _block_batches(batches: Iterator[pa.RecordBatch], overlap: int, block_words: int) -> Iterator[pa.RecordBatch]:
@@ -174,30 +170,66 @@ def _block_batches(batches: Iterator[pa.RecordBatch], overlap: int, block_words:
         number += 1
 
 
-PHRASE_SCHEMA = "lang string, phrase string, n long"
+SLICE_SCHEMA = "lang string, slice int, ids binary, times binary"
 
 
-def _frequent_phrases(chunk_rows: pa.Table, frequent: pa.Table, longest: int) -> pa.Table:
-    """The phrases of one block whose words and word pairs are all frequent, with their occurrences."""
+def _slices(chunk_rows: pa.Table, numbers: pa.Table, longest: int, parts: int) -> pa.Table:
+    """The first ``longest`` words from each position of a block, up to the first rare word, dealt out by the first two.
+
+    Words are given by number, 0 after the end. A slice holds all lowest bytes of
+    the first words, then all their next bytes and so on, which compresses well.
+    """
     row = {c: chunk_rows[c][0].as_py() for c in ("lang", "text", "shared", "times")}
-    block = Block(row["lang"], row["text"], np.array(row["shared"]), np.array(row["times"]), longest - 1)
-    known = frequent["hash"].to_numpy()
-    follows = (block.left > 1) & np.isin(block.pair_hashes, known)
-    going = (block.left > 0) & np.isin(block.word_hashes, known)
-    keys, phrases, counts = block.codes, [], []
-    for length in range(1, longest + 1):
-        if length > 1:
-            # A phrase goes on where its last two words are a frequent pair.
-            going = going & (block.left >= length) & np.append(follows[length - 2:], np.zeros(length - 2, bool))[:len(going)]
-            at = np.flatnonzero(going)
-            _, place = np.unique(keys[at], return_inverse=True)
-            keys = np.zeros_like(keys)
-            keys[at] = place * block.size + block.codes[at + length - 1]
-        starts, n = block.sums(keys, np.flatnonzero(going & (block.times > 0)))
-        phrases += [" ".join(block.words[i:i + length]) for i in starts.tolist()]
-        counts.append(n)
-    return pa.table({"lang": pa.array([row["lang"]] * len(phrases), pa.string()),
-                     "phrase": pa.array(phrases, pa.string()), "n": pa.array(np.concatenate(counts), pa.int64())})
+    block = Block(row["text"], np.array(row["shared"]), np.array(row["times"]), longest - 1)
+    ids = np.zeros(len(block.vocabulary), np.int32)
+    ids[numbers["code"].to_numpy()] = numbers["id"].to_numpy()
+    ahead = np.append(ids[block.codes], np.zeros(longest, np.int32))
+    size = len(block.codes)
+    places = [ahead[:size]]
+    for i in range(1, longest):
+        places.append(np.where(places[-1] > 0, ahead[i:i + size], 0))
+    second = places[min(1, longest - 1)]
+    at = np.flatnonzero((block.times > 0) & (second > 0))
+    pairs = places[0][at].astype(np.uint64) << np.uint64(32) | second[at].astype(np.uint64)
+    slices = ((pairs * FACTOR >> np.uint64(32)) % np.uint64(parts)).astype(np.uint16)
+    order = np.argsort(slices, kind="stable")
+    at, slices = at[order], slices[order]
+    planes = np.stack([p[at] for p in places]).view(np.uint8).reshape(longest, len(at), 4).transpose(0, 2, 1)
+    times = block.times[at]
+    starts = np.flatnonzero(np.diff(slices.astype(np.int64), prepend=-1))
+    spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(at)]))
+    return pa.table({"lang": pa.array([row["lang"]] * len(starts), pa.string()),
+                     "slice": pa.array(slices[starts].astype(np.int32)),
+                     "ids": pa.array([planes[:, :, i:j].tobytes() for i, j in spans], pa.binary()),
+                     "times": pa.array([times[i:j].tobytes() for i, j in spans], pa.binary())})
+
+
+def _frequent_phrases(rows: pa.Table, minimum: int, longest: int) -> pa.Table:
+    """The phrases of two words or more in one slice of a language that occur ``minimum`` times or more."""
+    planes = [np.frombuffer(b.as_buffer(), np.uint8).reshape(longest, 4, -1) for b in rows["ids"]]
+    ids = np.ascontiguousarray(np.concatenate(planes, axis=2).transpose(0, 2, 1)).view(np.int32)[:, :, 0]
+    times = np.concatenate([np.frombuffer(b.as_buffer(), np.int64) for b in rows["times"]])
+    group, phrases, counts = ids[0].astype(np.int64), [], []
+    for last in range(1, longest):
+        # Only what follows a frequent phrase can be part of a longer one.
+        at = np.flatnonzero(ids[last])
+        keys = group[at] << 32 | ids[last][at]
+        order = np.argsort(keys)
+        at, keys = at[order], keys[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        if not len(starts):
+            break
+        n = np.add.reduceat(times[at], starts)
+        enough = n >= minimum
+        phrases += ids[:last + 1, at[starts[enough]]].T.tolist()
+        counts.append(n[enough])
+        sizes = np.diff(starts, append=len(at))
+        at = at[np.repeat(enough, sizes)]
+        group = np.repeat(np.arange(enough.sum()), sizes[enough])
+        ids, times = ids[:, at], times[at]
+    return pa.table({"lang": pa.array([rows["lang"][0].as_py()] * len(phrases), pa.string()),
+                     "ids": pa.array(phrases, pa.list_(pa.int32())),
+                     "a": pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))})
 
 
 def phrase_counts(docs: DataFrame, minimum: int, longest: int = LONGEST, text_col: str = "text",
@@ -205,25 +237,37 @@ def phrase_counts(docs: DataFrame, minimum: int, longest: int = LONGEST, text_co
     """(lang, phrase, a) of all phrases of 1 to ``longest`` words that occur ``minimum`` times or more
     in a language, and (lang, n) with the number of all its words.
 
-    Hashes of words and word pairs are counted first. A longer phrase can only
-    be frequent if all its pairs are, so each block gets the frequent hashes
-    back and counts no other phrases. Equal hashes of different pairs cost
-    time only: what is returned is counted by the words themselves.
+    Words are counted first, and the frequent ones numbered. Each position of
+    the distinct chunks is then handed on once, with the words that follow it,
+    so what is moved grows with the text and not with the number of frequent phrases.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
     dictionary = (texts.mapInArrow(partial(_parse_batches, overlap=longest - 1), CHUNK_SCHEMA)
                   .groupBy("lang", "chunk", "shared").agg(F.sum("n").alias("n")))
     into_blocks = partial(_block_batches, overlap=longest - 1, block_words=BLOCK_WORDS)
     blocks = stored(dictionary.mapInArrow(into_blocks, BLOCK_SCHEMA), "chunk-blocks")
-    total = F.sum("n").over(Window.partitionBy("hash"))
-    frequent = (blocks.where("hash is not null").select("block", "hash", total.alias("total"))
-                .where(F.col("total") >= minimum).select("block", "hash"))
-    texts_of_blocks = blocks.where("hash is null").select("block", "lang", "text", "shared", "times")
-    counts = (texts_of_blocks.groupBy("block").cogroup(frequent.groupBy("block"))
-              .applyInArrow(lambda left, right: _frequent_phrases(left, right, longest), PHRASE_SCHEMA)
-              .groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= minimum))
-    words = blocks.where("hash is null").groupBy("lang").agg(F.sum("words").alias("n"))
-    return stored(counts, "phrase-counts"), stored(words, "word-totals")
+    # Words are numbered within 256 parts of a language, so that no task numbers all of them.
+    used = (blocks.where("word is not null").select("block", "lang", "word", "code", "n")
+            .withColumn("part", F.pmod(F.xxhash64("word"), F.lit(256))))
+    total = F.sum("n").over(Window.partitionBy("lang", "part", "word"))
+    number = F.dense_rank().over(Window.partitionBy("lang", "part").orderBy("word"))
+    numbers = stored(used.withColumn("a", total).where(F.col("a") >= minimum).select(
+        F.col("block").alias("user"), "code", "lang", "word", "a", (number * 256 + F.col("part")).cast("int").alias("id")),
+        "frequent-words")
+    vocabulary = numbers.select("lang", "word", "a", "id").distinct()
+    words = stored(used.groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
+    parts = min(MOST_SLICES, 1 + (words.agg(F.sum("n")).first()[0] or 0) // SLICE_WORDS)
+    texts_of_blocks = blocks.where("text is not null").select("block", "lang", "text", "shared", "times")
+    found = (texts_of_blocks.groupBy("block").cogroup(numbers.select("user", "code", "id").groupBy("user"))
+             .applyInArrow(lambda left, right: _slices(left, right, longest, parts), SLICE_SCHEMA)
+             .groupBy("lang", "slice")
+             .applyInArrow(lambda rows: _frequent_phrases(rows, minimum, longest), "lang string, ids array<int>, a long"))
+    spelled = (found.select("lang", "ids", "a", F.posexplode("ids").alias("place", "id"))
+               .join(vocabulary.select("lang", "id", "word"), ["lang", "id"])
+               .groupBy("lang", "ids", "a").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
+               .select("lang", F.array_join("words.word", " ").alias("phrase"), "a"))
+    counts = vocabulary.select("lang", F.col("word").alias("phrase"), "a").unionByName(spelled)
+    return stored(counts, "phrase-counts"), words
 
 
 def _best_first(*keys: str):

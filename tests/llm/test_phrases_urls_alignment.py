@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,12 +53,33 @@ def phrases(spark):
 @pytest.mark.parametrize("block_words", [50, 1 << 20])
 def test_collocations_equal_plain_counts(spark, phrases, nothing, monkeypatch, block_words):
     monkeypatch.setattr(collocations, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(collocations, "SLICE_WORDS", 20 * block_words)
     docs = spark.createDataFrame([(*r, 7, "x") for r in phrases], "text string, lang string, n int, phrase string")
     found = collocations.collocations(docs.repartition(5), minimum=10, top=60).collect()
     assert sorted(tuple(r) for r in found) == plain_collocations(phrases, 10, 60)
     assert collocations.collocations(nothing).count() == 0
 
 
+def test_what_a_block_hands_on_does_not_grow_with_its_frequent_phrases():
+    rng = random.Random(4)
+    text = "\n".join(sentence(rng, 12).strip(".").lower() for _ in range(300))
+    pieces = [line.split() for line in text.split("\n")]
+    words = list(dict.fromkeys(w for piece in pieces for w in piece))
+    block = pa.table({"lang": ["en"], "text": [text], "shared": [[False] * 300], "times": [[2] * 300]})
+    numbers = pa.table({"code": range(1, len(words) + 1), "id": range(1, len(words) + 1)})
+    slices = collocations._slices(block, numbers, 5, 7)
+    assert slices.num_rows == len(set(slices["slice"].to_pylist())) == 7
+    # One row of numbers for each position that another word follows, not one for each phrase.
+    assert sum(len(t) // 8 for t in slices["times"].to_pylist()) == sum(len(piece) - 1 for piece in pieces)
+    count = Counter(tuple(p[i:i + m]) for p in pieces for m in range(2, 6) for i in range(len(p) - m + 1))
+    for minimum in (1, 6):
+        found = [row for i in range(slices.num_rows)
+                 for row in collocations._frequent_phrases(slices.slice(i, 1), minimum, 5).to_pylist()]
+        named = {tuple(words[i - 1] for i in row["ids"]): row["a"] for row in found}
+        assert len(named) == len(found) > 0
+        assert named == {p: 2 * n for p, n in count.items() if 2 * n >= minimum}
+
+
 def test_chunks_share_only_their_closing_words():
     rng = random.Random(1)
     text = ". ".join(sentence(rng, n) for n in (500, 3, 8, 2000, 1, 1, 4, 9, 33))
